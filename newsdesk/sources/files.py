@@ -1,0 +1,81 @@
+"""Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def fingerprint(spark: SparkSession, path: str) -> dict:
+    """Cheap facts that change when a table is replaced or appended to."""
+    file_system, location = _locate(spark, path)
+    summary, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return {
+        "path": status.getPath().toString(),
+        "files": summary.getFileCount(),
+        "bytes": summary.getLength(),
+        "modified": status.getModificationTime(),
+    }
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see either whole or not at all."""
+    unfinished = f"{path}.unfinished"
+    file_system, location = _locate(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    move(spark, unfinished, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file. An existing target is never replaced."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+class OwnFolder:
+    """A folder that this object created. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
