@@ -55,5 +55,5 @@ def length_band(n_tokens: Column, bands: Sequence[int] = LENGTH_BANDS) -> Column
 
 def _lower_and_delete(text: Column | str) -> Column:
     # Under this collation lower() follows the Unicode rules whatever the executor's locale is.
-    lowered = F.lower(F.collate(text, "UTF8_LCASE")).cast("string collate UTF8_BINARY")
+    lowered = F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
     return F.regexp_replace(lowered, _UNWANTED, "")

@@ -11,6 +11,7 @@ from newsdesk.kernels.layers import (
     Shapes,
     Tensors,
     backpropagate_output,
+    distinct_tokens,
     output_layer,
     rows_reaching,
 )
@@ -30,7 +31,7 @@ def shapes(n_tokens: int, embed_dim: int, hidden: int, n_classes: int) -> Shapes
 
 
 def logits(weights: Tensors, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    tokens, slots = np.unique(ids, return_inverse=True)
+    tokens, slots = distinct_tokens(ids)
     features, _ = _pool(weights, tokens, slots, lengths)
     return output_layer(weights, features)
 
@@ -38,7 +39,7 @@ def logits(weights: Tensors, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray
 def backpropagate(
     weights: Tensors, ids: np.ndarray, lengths: np.ndarray, labels: np.ndarray, gradient: Tensors
 ) -> float:
-    tokens, slots = np.unique(ids, return_inverse=True)
+    tokens, slots = distinct_tokens(ids)
     features, starts = _pool(weights, tokens, slots, lengths)
     loss, slope = backpropagate_output(weights, features, labels, gradient)
     slope *= features > 0

@@ -19,6 +19,12 @@ def as_tensors(vector: np.ndarray, shapes: Shapes) -> Tensors:
     return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
 
+def distinct_tokens(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that occur, and for each cell of ``ids`` its slot among them."""
+    occurs = np.bincount(ids.ravel()) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[ids]
+
+
 def rows_reaching(lengths: np.ndarray, steps: int) -> np.ndarray:
     """How many rows are longer than each step. Longest rows come first, so they form a prefix."""
     return np.searchsorted(-lengths, -np.arange(steps))

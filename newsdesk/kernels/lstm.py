@@ -4,7 +4,7 @@ Batches are padded id matrices with the longest rows first. The state normally r
 padding; with ``masked`` it stops at each row's last real token.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +12,7 @@ from newsdesk.kernels.layers import (
     Shapes,
     Tensors,
     backpropagate_output,
+    distinct_tokens,
     output_layer,
     rows_reaching,
 )
@@ -20,7 +21,17 @@ CHUNK_ROWS = 256
 
 # Gradients fade over long padding. Below this size they cannot move a weight, and left alone they
 # would become subnormal numbers, which processors handle about a hundred times more slowly.
-NEGLIGIBLE = 1e-20
+NEGLIGIBLE = 1e-14
+STEPS_PER_FLUSH = 8
+
+
+class _Step(NamedTuple):
+    """What the backward pass needs to know about one time step."""
+
+    gates: np.ndarray
+    cell_before: np.ndarray
+    state_before: np.ndarray
+    squashed_cell: np.ndarray
 
 
 def shapes(n_tokens: int, embed_dim: int, hidden: int, n_classes: int) -> Shapes:
@@ -39,7 +50,7 @@ def shapes(n_tokens: int, embed_dim: int, hidden: int, n_classes: int) -> Shapes
 def logits(
     weights: Tensors, ids: np.ndarray, lengths: np.ndarray, masked: bool = False
 ) -> np.ndarray:
-    return output_layer(weights, _unroll(weights, ids, lengths, masked))
+    return output_layer(weights, _unroll(weights, *distinct_tokens(ids), lengths, masked))
 
 
 def backpropagate(
@@ -50,79 +61,84 @@ def backpropagate(
     gradient: Tensors,
     masked: bool = False,
 ) -> float:
-    tape = []
-    state = _unroll(weights, ids, lengths, masked, tape)
+    (tokens, slots), tape = distinct_tokens(ids), []
+    state = _unroll(weights, tokens, slots, lengths, masked, tape)
     loss, state_slope = backpropagate_output(weights, state, labels, gradient)
     cell_slope = np.zeros_like(state_slope)
-    hidden = state.shape[1]
+    per_token = np.zeros((len(tokens), len(weights["bias_ih"])), state.dtype)
     n_real = rows_reaching(lengths, len(tape))
-    token_ids, token_slopes = [], []
-    for step in reversed(range(len(tape))):
-        gates, cell_before, state_before, squashed = tape.pop()
-        enter, forget, candidate, emit = gates
-        n = len(squashed)
-        d_state, d_cell = state_slope[:n], cell_slope[:n]
-        d_cell += d_state * emit * (1 - squashed * squashed)
-        slope = np.empty((n, 4, hidden), state.dtype)
-        np.multiply(d_cell * candidate, enter * (1 - enter), out=slope[:, 0])
-        np.multiply(d_cell * cell_before, forget * (1 - forget), out=slope[:, 1])
-        np.multiply(d_cell * enter, 1 - candidate * candidate, out=slope[:, 2])
-        np.multiply(d_state * squashed, emit * (1 - emit), out=slope[:, 3])
-        slope = slope.reshape(n, -1)
-        gradient["weight_hh"] += slope.T @ state_before
-        np.matmul(slope, weights["weight_hh"], out=d_state)
-        d_cell *= forget
-        if step % 8 == 0:
-            d_cell *= np.abs(d_cell) > NEGLIGIBLE
-            d_state *= np.abs(d_state) > NEGLIGIBLE
-        real = n_real[step]
+    for time in reversed(range(len(tape))):
+        step = tape.pop()
+        n, real = len(step.state_before), n_real[time]
+        slope = _gate_slopes(step, state_slope[:n], cell_slope[:n])
+        gradient["weight_hh"] += slope.T @ step.state_before
+        np.matmul(slope, weights["weight_hh"], out=state_slope[:n])
+        for slot, row in zip(slots[:real, time].tolist(), slope):
+            per_token[slot] += row
         if real < n:
-            slope[real] = slope[real:].sum(axis=0)
-            real += 1
-        token_ids.append(ids[:real, step])
-        token_slopes.append(slope[:real].copy())
-
-    token_ids, slope = np.concatenate(token_ids), np.concatenate(token_slopes)
-    gradient["weight_ih"] += slope.T @ weights["embedding"][token_ids]
-    gradient["bias_ih"] += slope.sum(axis=0)
-    gradient["bias_hh"] += slope.sum(axis=0)
-    embed_dim = weights["embedding"].shape[1]
-    places = token_ids[:, None].astype(np.int64) * embed_dim + np.arange(embed_dim)
-    np.add.at(gradient["embedding"].ravel(), places.ravel(), (slope @ weights["weight_ih"]).ravel())
+            per_token[slots[real, time]] += slope[real:].sum(axis=0)
+        if time % STEPS_PER_FLUSH == 0:
+            for carried in (cell_slope[:n], state_slope[:n]):
+                carried *= np.abs(carried) > NEGLIGIBLE
+            if not (cell_slope.any() or state_slope.any()):
+                break
+
+    gradient["weight_ih"] += per_token.T @ weights["embedding"][tokens]
+    gradient["embedding"][tokens] += per_token @ weights["weight_ih"]
+    gradient["bias_ih"] += per_token.sum(axis=0)
+    gradient["bias_hh"] += per_token.sum(axis=0)
     return loss
 
 
+def _gate_slopes(step: _Step, state_slope: np.ndarray, cell_slope: np.ndarray) -> np.ndarray:
+    """The gradient of the gates' inputs. Moves ``cell_slope`` one step back, in place."""
+    enter, forget, candidate, emit = step.gates
+    cell_slope += state_slope * emit * (1 - step.squashed_cell * step.squashed_cell)
+    slope = np.empty((len(emit), 4, emit.shape[1]), emit.dtype)
+    np.multiply(cell_slope * candidate, enter * (1 - enter), out=slope[:, 0])
+    np.multiply(cell_slope * step.cell_before, forget * (1 - forget), out=slope[:, 1])
+    np.multiply(cell_slope * enter, 1 - candidate * candidate, out=slope[:, 2])
+    np.multiply(state_slope * step.squashed_cell, emit * (1 - emit), out=slope[:, 3])
+    cell_slope *= forget
+    return slope.reshape(len(emit), -1)
+
+
 def _unroll(
-    weights: Tensors, ids: np.ndarray, lengths: np.ndarray, masked: bool, tape: list | None = None
+    weights: Tensors,
+    tokens: np.ndarray,
+    slots: np.ndarray,
+    lengths: np.ndarray,
+    masked: bool,
+    tape: list[_Step] | None = None,
 ) -> np.ndarray:
-    """The final hidden state of each row. ``tape`` receives what the backward pass needs."""
-    hidden = weights["weight_hh"].shape[1]
-    dtype = weights["weight_hh"].dtype
-    # sigmoid(x) = (1 + tanh(x / 2)) / 2, so halving three of the blocks lets one tanh serve all four.
+    """The final hidden state of each row."""
+    hidden, dtype = weights["weight_hh"].shape[1], weights["weight_hh"].dtype
+    # sigmoid(x) = (1 + tanh(x / 2)) / 2, so with three blocks halved one tanh serves all four.
     halves = np.array([0.5, 0.5, 1, 0.5], dtype).reshape(4, 1, 1)
 
     def by_gate(tensor: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(tensor.reshape(4, hidden, -1).transpose(0, 2, 1) * halves)
 
-    tokens, slots = np.unique(ids, return_inverse=True)
     inputs = weights["embedding"][tokens] @ by_gate(weights["weight_ih"])
     inputs += by_gate(weights["bias_ih"] + weights["bias_hh"])
     recurrent = by_gate(weights["weight_hh"])
 
-    final = np.zeros((len(ids), hidden), dtype)
+    final = np.zeros((len(slots), hidden), dtype)
     state, cell = np.zeros_like(final), np.zeros_like(final)
-    active = rows_reaching(lengths, lengths[0]) if masked else [len(ids)] * ids.shape[1]
-    for step, n in enumerate(active):
+    for time, real in enumerate(rows_reaching(lengths, lengths[0] if masked else slots.shape[1])):
+        n = real if masked else len(slots)
         state_before, cell_before = state[:n], cell[:n]
         gates = state_before @ recurrent
-        gates += inputs.take(slots[:n, step], axis=1)
+        gates[:, :real] += inputs.take(slots[:real, time], axis=1)
+        if real < n:
+            gates[:, real:] += inputs[:, slots[real, time], None]
         enter, forget, candidate, emit = np.tanh(gates, out=gates)
         for gate in (enter, forget, emit):
             gate += 1
             gate *= 0.5
         cell = forget * cell_before + enter * candidate
-        squashed = np.tanh(cell)
-        final[:n] = state = emit * squashed
+        squashed_cell = np.tanh(cell)
+        final[:n] = state = emit * squashed_cell
         if tape is not None:
-            tape.append((gates, cell_before, state_before, squashed))
+            tape.append(_Step(gates, cell_before, state_before, squashed_cell))
     return final

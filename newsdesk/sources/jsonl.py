@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import concurrently
+from newsdesk.cluster import concurrently, small_table
 from newsdesk.sources import files
 
-# Fields are read as variants, which remember their JSON type: 3, "3" and 3.0 stay apart, and a
-# field of the wrong type doesn't spoil the others.
-RECORD_SCHEMA = "label: variant, title: variant, description: variant, text: variant"
+# Spark reads any JSON value into a string field, so 3 and "3" would look alike. Before parsing,
+# every JSON string in a line, field names included, therefore gets a mark in front.
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+MARK = "_"
+FIELDS = ("label", "title", "description", "text")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -23,30 +25,28 @@ def parse_records(lines: DataFrame) -> DataFrame:
     nothing but spaces. ``is_aliased``: the field ``text`` stood in for the description.
     """
     # Spark's parser ignores whatever follows the first value. So the line is read as the first of
-    # two array elements; the second, sealed with the line's hash, is only reached in that place if
-    # the line is one whole value.
-    seal = F.xxhash64("line").cast("string")
+    # two array elements. No line can supply the second, whose field name has no mark.
+    marked = F.regexp_replace("line", JSON_STRING, f'"{MARK}$1')
+    schema = ", ".join(f"{MARK}{name}: string" for name in FIELDS)
     pair = F.from_json(
-        F.concat(F.lit("["), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]')),
-        f"array<struct<{RECORD_SCHEMA}, _seal: string>>",
+        F.concat(F.lit("["), marked, F.lit(',{"closes":true}]')),
+        f"array<struct<{schema}, closes: boolean>>",
         STRICT_JSON,
     )
-    first, second = F.get("_pair", 0), F.get("_pair", 1)
-    is_object = (F.size("_pair") == 2) & first.isNotNull() & second["_seal"].eqNullSafe(seal)
     record = F.col("_record")
-    description, text = _typed(record["description"], "STRING"), _typed(record["text"], "STRING")
+    label, title, description, text = (record[MARK + name] for name in FIELDS)
     return (
         # Filters cannot sink below a generator, so each line is parsed once however it is used.
         lines.withColumn("_pair", F.explode(F.array(pair)))
-        .withColumn("_record", F.when(is_object, first))
+        .withColumn("_record", F.when(F.get("_pair", 1)["closes"], F.get("_pair", 0)))
         .select(
             *lines.columns,
             (F.trim("line") == "").alias("is_blank"),
             record.isNotNull().alias("is_object"),
-            _typed(record["label"], "BIGINT").alias("label"),
-            _typed(record["title"], "STRING").alias("title"),
-            F.coalesce(description, text).alias("description"),
-            (description.isNull() & text.isNotNull()).alias("is_aliased"),
+            F.when(label.rlike(r"\A-?\d+\z"), label.try_cast("bigint")).alias("label"),
+            _as_string(title).alias("title"),
+            F.coalesce(_as_string(description), _as_string(text)).alias("description"),
+            (_as_string(description).isNull() & _as_string(text).isNotNull()).alias("is_aliased"),
         )
     )
 
@@ -57,17 +57,12 @@ def read_jsonl(spark: SparkSession, paths: Mapping[str, str], strict: bool = Fal
     Files may be plain or gzipped. Lines that aren't one JSON object are left out; with ``strict``
     they fail the job, unless they are blank.
     """
-    if not paths:
-        lines = spark.createDataFrame([], "line string, split string")
-    else:
-        reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-        lines = reduce(
-            DataFrame.unionByName,
-            (
-                reader.text(path).select(F.col("value").alias("line"), F.lit(split).alias("split"))
-                for split, path in paths.items()
-            ),
-        )
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    line = F.rtrim("value", F.lit("\r")).alias("line")
+    per_split = [
+        reader.text(path).select(line, F.lit(split).alias("split")) for split, path in paths.items()
+    ]
+    lines = reduce(DataFrame.union, per_split, small_table(spark, [], "line string, split string"))
     wanted = F.col("is_object")
     if strict:
         complaint = F.format_string("Malformed JSON line in split %s: %s", "split", "line")
@@ -111,5 +106,5 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     staging.remove()
 
 
-def _typed(field: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(field) == sql_type, field.try_cast(sql_type))
+def _as_string(field: Column) -> Column:
+    return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))

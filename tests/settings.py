@@ -1,0 +1,14 @@
+from contextlib import contextmanager
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
