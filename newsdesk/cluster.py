@@ -51,29 +51,32 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return files.join(shared_folder(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that disappears when the application ends."""
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder that is removed when the block ends."""
     folder = files.OwnFolder(spark, new_folder(spark, "scratch"))
-    folder.remove_at_exit()
-    return folder.path
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared table that outlives any executor.
+    """Compute ``rows`` once, into a shared table that lasts as long as the application.
 
-    Spark then knows their true size, so later joins broadcast them only if they really are small.
+    The table outlives any executor. Spark also knows its true size, so later joins broadcast it
+    only if it really is small.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    folder = files.OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
+    folder.remove_at_exit()
+    return _store(rows, folder.path)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed as soon as the block ends."""
-    folder = files.OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
-    try:
-        yield _store(rows, folder.path)
-    finally:
-        folder.remove()
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _store(rows, folder)
 
 
 @contextmanager
@@ -90,17 +93,26 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which follows from file sizes and limits and reads no rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a stored table is large enough to give every core a task of its own."""
+    return estimated_bytes(scan) >= parallelism(scan.sparkSession) * SPLIT_BYTES
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Deal a table of a few files out to all cores, by a unique key, before heavy work per row.
 
     A table that has enough files or bytes to keep the cluster busy is not shuffled.
     """
-    cores = parallelism(scan.sparkSession)
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, math.ceil(size / SMALLEST_TASK_BYTES))
-    if size >= cores * SPLIT_BYTES or len(scan.inputFiles()) >= tasks:
+    if fills_cluster(scan):
         return scan
-    return scan.repartition(tasks, *key)
+    worthwhile = math.ceil(estimated_bytes(scan) / SMALLEST_TASK_BYTES)
+    tasks = min(parallelism(scan.sparkSession), worthwhile)
+    return scan if len(scan.inputFiles()) >= tasks else scan.repartition(tasks, *key)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -18,9 +18,8 @@ WHITE_SPACE = (
 # common characters, and testing only the others for white space, is some twenty times faster.
 _UNWANTED = f"[^{string.ascii_lowercase}{string.digits} ](?<![{WHITE_SPACE}])"
 
-# Once the unwanted characters are gone, whatever is outside these ranges is white space.
-_ANY_SPACE = "[^0-z]"
-_UNUSUAL_SPACE = "[^ -z]"
+# Once the unwanted characters are gone, one range tells letters and digits from white space.
+_LETTER, _SPACE = "[0-z]", "[^0-z]"
 
 
 def clean_text(text: Column | str) -> Column:
@@ -28,14 +27,15 @@ def clean_text(text: Column | str) -> Column:
 
     A deleted character leaves no gap, so a hyphen fuses two words. Inner white space is kept.
     """
-    ends = rf"\A{_ANY_SPACE}++|{_ANY_SPACE}(?<=[0-z]{_ANY_SPACE}){_ANY_SPACE}*+\z"
+    # A trailing run is only tried from its start, so a long inner run is scanned just once.
+    ends = rf"\A{_SPACE}++|{_SPACE}(?<={_LETTER}{_SPACE}){_SPACE}*+\z"
     return F.regexp_replace(_lower_and_delete(text), ends, "")
 
 
 def tokenize(text: Column | str) -> Column:
     """The words of the cleaned text, in order. A null or wordless text gives an empty list."""
-    spaced = F.regexp_replace(_lower_and_delete(F.coalesce(text, F.lit(""))), _UNUSUAL_SPACE, " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    kept = _lower_and_delete(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(kept, F.lit(f"{_LETTER}+"), 0)
 
 
 def split_words(text: Column | str) -> Column:

@@ -12,7 +12,10 @@ from newsdesk.kernels.layers import Shapes, as_tensors, count_values
 KERNELS = {"cnn": cnn, "lstm": lstm}
 
 # Every task holds all weights, and in training also their two moments and a gradient.
-MAX_PARAMETERS = 100_000_000
+MAX_PARAMETERS = 50_000_000
+
+# Logits nearer than this could swap places through single-precision error, which is about 1e-6.
+CLOSE_CALL = 5e-5
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class Network:
         return count_values(self.shapes)
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Standard normal embeddings; other tensors uniform within 1 over the root of the fan-in."""
+        """Standard normal embeddings; the other tensors uniform within 1 / sqrt(fan-in)."""
         random = np.random.default_rng(seed)
         weights = np.empty(self.n_parameters, np.float32)
         for name, tensor in as_tensors(weights, self.shapes).items():
@@ -63,10 +66,14 @@ class Network:
         return weights
 
     def logits(self, weights: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Scores per class. Close calls are settled in double precision, not by rounding."""
         kernel, tensors = KERNELS[self.kind], as_tensors(weights, self.shapes)
         scores = np.empty((len(ids), self.n_classes))
         for rows, lengths in self._chunks(ids):
             scores[rows] = kernel.logits(tensors, ids[rows], lengths, **self._options)
+        close = (scores > scores.max(axis=1, keepdims=True) - CLOSE_CALL).sum(axis=1) > 1
+        if close.any() and weights.dtype != np.float64:
+            scores[close] = self.logits(weights.astype(np.float64), ids[close])
         return scores
 
     def backpropagate(

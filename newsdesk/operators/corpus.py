@@ -1,5 +1,7 @@
 """Validating, normalizing and updating a labelled corpus."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from newsdesk.sources.jsonl import parse_records
 ACCEPTED, BLANK = "accepted", "blank"
 REJECTIONS = MALFORMED, BAD_LABEL, NO_TEXT = "malformed", "bad_label", "no_text"
 
-LINES_PER_SLICE_BITS = 18
+LINES_PER_SLICE_BITS = 16
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 
@@ -62,7 +64,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_lines(lines: DataFrame) -> DataFrame:
+def triage_lines(lines: DataFrame) -> DataFrame:
     """What is worth keeping of each line: the record if accepted, the raw line if rejected."""
     accepted = F.col("verdict") == ACCEPTED
     return (
@@ -81,10 +83,17 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(records: DataFrame) -> DataFrame:
-    """Add ``pos``, the record's place in its split by file name and line number."""
+def as_delivery(file_lines: DataFrame) -> DataFrame:
+    """Lines read straight from files, as ``file_name``, 1-based ``line_no`` and ``line``."""
+    named = file_lines.withColumn("file_name", F.concat_ws("/", "split", "file_path"))
+    numbered = number_in_slices(named, [F.col("block")], ["serial"], ["file_name"])
+    return numbered.select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
+
+
+def number_records(records: DataFrame, within: Sequence[str], name: str) -> DataFrame:
+    """Add each record's 0-based place in its group, by file name and line number."""
     slices = [F.col("file_name"), F.shiftright("line_no", LINES_PER_SLICE_BITS)]
-    return number_in_slices(records, slices, ["line_no"], ["split"]).drop("group_rows")
+    return number_in_slices(records, slices, ["line_no"], within, name).drop("group_rows")
 
 
 def profile(corpus: DataFrame) -> DataFrame:

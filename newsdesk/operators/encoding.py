@@ -10,6 +10,7 @@ from newsdesk.cluster import collect_bounded, collect_if_small, materialize
 from newsdesk.defaults import MAX_LENGTH, MAX_TOKENS, N_RESERVED, PAD, UNKNOWN
 from newsdesk.functions.text import truncate_and_pad
 from newsdesk.kernels.lookup import TokenLookup, find_tokens, list_sizes, to_lists
+from newsdesk.operators.joins import look_up
 from newsdesk.operators.vocabulary import MAX_BROADCAST_TOKENS, fit_vocabulary, occurrences
 
 
@@ -47,8 +48,7 @@ class Encoder:
         kept = documents.select("row_id", F.slice("tokens", 1, max_length).alias("tokens"))
         token_id = F.coalesce("token_id", F.lit(self.unknown_id)).alias("id")
         sequences = (
-            occurrences(kept, "row_id")
-            .join(self.vocabulary.select("token", "token_id"), "token", "left")
+            look_up(occurrences(kept, "row_id"), self.vocabulary, "token")
             .groupBy("row_id")
             .agg(F.sort_array(F.collect_list(F.struct("pos", token_id)))["id"].alias("token_ids"))
         )

@@ -37,7 +37,7 @@ _N_COUNTED = "aggregate(flatten(counts), 0L, (total, n) -> total + n)"
 
 
 def usable_predictions(scores: DataFrame, *extras: Column | str) -> DataFrame:
-    """``model, row_id, label, prediction`` and ``extras`` of the scores that can be judged."""
+    """``model, row_id, label, prediction`` and ``extras`` of the scores that are complete."""
     return scores.where(is_valid_label(base=0) & are_usable_logits()).select(
         "model", "row_id", "label", argmax("logits").alias("prediction"), *extras
     )

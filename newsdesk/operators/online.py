@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsdesk.cluster import cached
 from newsdesk.defaults import N_CLASSES
 from newsdesk.kernels import linear
 from newsdesk.kernels.layers import softmax_loss
@@ -44,11 +43,7 @@ class OnlineLogisticRegression:
         return LinearClassifier(self.tfidf, self.weights[:-1], self.weights[-1])
 
     def learn(self, documents: DataFrame) -> None:
-        """Learn from one batch of ``tokens`` and 0-based ``label``."""
-        with cached(documents.select("tokens", "label")) as examples:
-            self._fit(examples)
-
-    def _fit(self, documents: DataFrame) -> None:
+        """Learn from a stored batch of ``tokens`` and 0-based ``label``; each step reads it."""
         known, idf = self.tfidf.tokens, self.tfidf.idf
 
         def summarize(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Arrays:

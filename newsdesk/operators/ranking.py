@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize, parallelism
 from newsdesk.functions.draws import DRAW_BITS
+from newsdesk.operators.joins import join_null_safe
 
 SLICES_PER_CORE = 32
 
@@ -26,6 +27,7 @@ def top_per_group(
     """Each group's first ``k`` rows, numbered from 1.
 
     Spark applies the limit in every partition before the shuffle, so large groups cost no more.
+    For ``k`` above 1,000 that takes a higher ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)
@@ -92,13 +94,6 @@ def number_shuffled(
     return number_in_slices(rows, [leading_bits], [draw], within, name)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which null is a key like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
-
-
 def _slice_starts(
     sliced: DataFrame, within: Sequence[str], slice_keys: Sequence[str], *extras: Column
 ) -> DataFrame:

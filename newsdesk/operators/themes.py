@@ -12,6 +12,7 @@ from newsdesk.operators.tfidf import TfIdf
 
 THEME_VOCABULARY = 5_000
 NO_THEME = -1
+KMEANS_SETTINGS = {"distanceMeasure": "cosine", "maxIter": 12}
 
 
 def find_themes(
@@ -30,8 +31,7 @@ def find_themes(
     wordy = vectors.where(has_words)
     clustered, words = vectors.where(~has_words).withColumn("cluster", F.lit(NO_THEME)), []
     if not wordy.isEmpty():
-        means = KMeans(k=n_themes, seed=seed, distanceMeasure="cosine", predictionCol="cluster")
-        model = means.fit(wordy)
+        model = KMeans(k=n_themes, seed=seed, predictionCol="cluster", **KMEANS_SETTINGS).fit(wordy)
         clustered = clustered.unionByName(model.transform(wordy))
         words = _telling_words(np.array(model.clusterCenters()), tfidf.tokens, n_words)
 

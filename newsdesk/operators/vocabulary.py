@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.defaults import MAX_TOKENS, N_CLASSES, N_RESERVED, PAD, PAD_ID, UNKNOWN, UNKNOWN_ID
-from newsdesk.operators.ranking import join_null_safe, top_per_group
+from newsdesk.operators.joins import join_null_safe, look_up
+from newsdesk.operators.ranking import top_per_group
 
 # A place in the corpus is packed into one exact number, row_id * POSITIONS + position. Spark can
 # take the minimum of a number in a hash aggregate; for a pair it would have to sort every token.
 POSITIONS = 2**31
+
+# The largest vocabulary that is sent to every task.
 MAX_BROADCAST_TOKENS = 2_000_000
 
 
@@ -116,11 +119,9 @@ def coverage(documents: DataFrame, counts: DataFrame, sizes: Sequence[int]) -> D
     A smaller vocabulary is the head of a larger one, so one lookup answers for all sizes.
     """
     ranks = rank_tokens(counts, max(sizes)).select("token", "token_id")
-    if max(sizes) <= MAX_BROADCAST_TOKENS:
-        ranks = F.broadcast(ranks)
+    tokens = documents.select("row_id", "split", F.explode_outer("tokens").alias("token"))
     per_document = (
-        documents.select("row_id", "split", F.explode_outer("tokens").alias("token"))
-        .join(ranks, "token", "left")
+        look_up(tokens, ranks, "token")
         .groupBy("row_id", "split")
         .agg(
             F.count("token").alias("length"),
@@ -141,24 +142,14 @@ def coverage(documents: DataFrame, counts: DataFrame, sizes: Sequence[int]) -> D
     )
 
 
-def mark_unknown(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``is_unknown`` to rows with a ``token``; a null token is not unknown.
-
-    Spark broadcasts a vocabulary whose files are small, and otherwise splits the busy tokens.
-    """
-    known = vocabulary.select("token", F.lit(True).alias("_known"))
-    is_unknown = F.col("token").isNotNull() & F.col("_known").isNull()
-    return tokens.join(known, "token", "left").withColumn("is_unknown", is_unknown).drop("_known")
-
-
 def top_unknown_tokens(
     documents: DataFrame, vocabulary: DataFrame, group: str, k: int
 ) -> DataFrame:
     """Each group's ``k`` most frequent unknown tokens, with the group's ``unknown_share``."""
     # All known tokens are counted together under a null token, which is ranked last.
     counts = (
-        mark_unknown(occurrences(documents, group), vocabulary)
-        .groupBy(group, F.when(F.col("is_unknown"), F.col("token")).alias("token"))
+        look_up(occurrences(documents, "row_id", group), vocabulary, "token")
+        .groupBy(group, F.when(F.col("token_id").isNull(), F.col("token")).alias("token"))
         .agg(F.count("*").alias("n"))
     )
     is_known = F.col("token").isNull()

@@ -3,7 +3,8 @@
 from newsdesk.plans.inputs_sql import CLASS_NAMES, DOCUMENTS
 
 CHECKED_LINES = """
-    WITH parsed AS (SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM news_lines),
+    WITH parsed AS (
+        SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM news_lines),
     fields AS (
         SELECT file_name, line_no, line, split_part(file_name, '/', 1) AS split,
                coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
@@ -31,6 +32,13 @@ INGESTED_CORPUS = f"""
     WHERE verdict = 'accepted'
 """
 
+IMPORTED_ARTICLES = f"""
+    SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_id, split, label, title,
+           description, NULL::VARCHAR AS outlet
+    FROM ({CHECKED_LINES})
+    WHERE verdict = 'accepted'
+"""
+
 FILE_REPORT = f"""
     SELECT file_name, count(*) AS n_lines,
            count(*) FILTER (verdict = 'blank') AS n_blank,

@@ -57,14 +57,14 @@ SCORE_ALIGNMENT = f"""
 """
 
 HARD_ARTICLES = f"""
-    WITH judged AS ({PREDICTIONS}),
+    WITH scored AS ({PREDICTIONS}),
     totals AS (
         SELECT row_id, count(*)::INT AS n_models,
                count(*) FILTER (prediction <> label)::INT AS n_wrong
-        FROM judged
+        FROM scored
         GROUP BY row_id),
     commonest AS (
-        SELECT row_id, prediction FROM judged
+        SELECT row_id, prediction FROM scored
         WHERE prediction <> label
         GROUP BY row_id, prediction
         QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY count(*) DESC, prediction) = 1)

@@ -15,7 +15,7 @@ _VALIDATIONS = """
         SELECT run_id, epoch, CASE WHEN isfinite(loss) THEN loss END AS loss FROM loss_log
         WHERE phase = 'val'
         QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY entry_id DESC) = 1),
-    judged AS (
+    marked AS (
         SELECT *, loss IS NOT NULL AND NOT EXISTS (
                    FROM latest earlier
                    WHERE earlier.run_id = e.run_id AND earlier.epoch < e.epoch
@@ -23,7 +23,7 @@ _VALIDATIONS = """
         FROM latest e),
     spells AS (
         SELECT *, count(*) FILTER (improves) OVER (PARTITION BY run_id ORDER BY epoch) AS spell
-        FROM judged)
+        FROM marked)
     SELECT *,
            count(*) FILTER (NOT improves) OVER (PARTITION BY run_id, spell ORDER BY epoch) AS stale
     FROM spells

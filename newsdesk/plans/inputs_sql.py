@@ -55,7 +55,8 @@ def encoded(documents: str, vocabulary: str, key: str = "row_id") -> str:
     """``documents`` with 128 ``token_ids`` and ``n_unknown``."""
     return f"""
         WITH texts AS ({documents}), entries AS ({vocabulary}),
-        slots AS (SELECT {key}, unnest(range(128)) AS slot, unnest(tokens[:128]) AS word FROM texts),
+        slots AS (
+            SELECT {key}, unnest(range(128)) AS slot, unnest(tokens[:128]) AS word FROM texts),
         sequences AS (
             SELECT {key}, count(*) FILTER (token_id IS NULL)::INT AS n_unknown,
                    list(coalesce(token_id, (SELECT token_id FROM entries WHERE token = '<unk>'))
@@ -96,12 +97,12 @@ def quality(predictions: str, keys: str) -> str:
 
 def confusion_cells(predictions: str) -> str:
     return f"""
-        WITH judged AS ({predictions}),
-        classes AS (SELECT DISTINCT model, unnest([label, prediction]) AS class FROM judged),
+        WITH scored AS ({predictions}),
+        classes AS (SELECT DISTINCT model, unnest([label, prediction]) AS class FROM scored),
         grid AS (
             SELECT model, t.class AS label, p.class AS prediction
             FROM classes t JOIN classes p USING (model))
         SELECT model, label, prediction, count(row_id) AS n
-        FROM grid LEFT JOIN judged USING (model, label, prediction)
+        FROM grid LEFT JOIN scored USING (model, label, prediction)
         GROUP BY ALL
     """

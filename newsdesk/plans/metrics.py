@@ -1,4 +1,4 @@
-"""Jobs that judge models by their stored scores.
+"""Jobs that measure models by their stored scores.
 
 Only usable scores count: those with a true class and one finite logit per class. A score that was
 written more than once counts once.

@@ -53,14 +53,14 @@ CROSS_ENTROPY = f"""
 """
 
 MODEL_PAIRS = f"""
-    WITH judged AS (SELECT *, prediction = label AS ok FROM ({PREDICTIONS}))
+    WITH scored AS (SELECT *, prediction = label AS ok FROM ({PREDICTIONS}))
     SELECT a.model AS model_a, b.model AS model_b, count(*) AS n_shared,
            count(*) FILTER (a.ok AND b.ok) AS both_right,
            count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,
            count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right,
            count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong,
            avg((a.prediction = b.prediction)::INT) AS agreement
-    FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.model < b.model
+    FROM scored a JOIN scored b ON a.row_id = b.row_id AND a.model < b.model
     GROUP BY ALL
 """
 

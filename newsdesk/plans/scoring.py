@@ -1,9 +1,11 @@
 """Jobs that apply saved models. They load them from ``model_dir``, by default the data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import concurrently, materialize, parallelism
+from newsdesk.cluster import collect_bounded, concurrently, materialize, parallelism
 from newsdesk.defaults import N_CLASSES, SEED
 from newsdesk.functions.labels import class_name
 from newsdesk.functions.scores import argmax
@@ -35,13 +37,17 @@ def score_linear(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
 
 def evaluate_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    kinds: Sequence[str] = ("cnn", "lstm", "linear"),
 ) -> DataFrame:
     """Evaluate the saved CNN, LSTM and linear model on the labelled test articles.
 
     Writes the table ``predictions`` and a JSON document per model in ``metrics``.
     """
-    models = load_models(spark, model_dir or data_dir, ["cnn", "lstm", "linear"])
+    models = load_models(spark, model_dir or data_dir, kinds)
     test = inputs.labelled_documents(spark, data_dir, "test")
     with publishing(spark, output_dir) as folder:
         metrics = evaluate(write_table(predict_with_each(test, models), folder, "predictions"))
@@ -65,17 +71,20 @@ def misclassified_samples(
     if n_samples < 1:
         raise ValueError("n_samples must be at least 1.")
     test = inputs.articles(spark, data_dir, "test")
-    models = load_models(spark, model_dir or data_dir, [kind])
-    predictions = predict_with_each(labelled(inputs.as_documents(test)), models)
-    wrong = materialize(errors.misclassified(predictions))
-    drawn = errors.sample_per_model(wrong, n_samples, seed)
-    sample, n_errors = concurrently(
-        spark, lambda: materialize(errors.describe_errors(drawn, test)), wrong.count
-    )
+    model = load_model(spark, model_dir or data_dir, kind)
+    scored = predict(labelled(inputs.as_documents(test)), model)
+    predictions = materialize(scored.select("row_id", "label", "prediction"))
+
+    def draw() -> DataFrame:
+        drawn = errors.sample_misclassified(predictions, test, n_samples, seed)
+        return spark.createDataFrame(collect_bounded(drawn, n_samples, "the sample"))
+
+    sample, n_errors = concurrently(spark, draw, errors.misclassified(predictions).count)
     with publishing(spark, output_dir) as folder:
-        reports.write_errors_csv(sample, files.join(folder, "errors"), [kind])
+        named = sample.withColumn("model", F.lit(kind))
+        reports.write_errors_csv(named, files.join(folder, "errors"), [kind])
     return sample.select(
-        F.row_number().over(Window.partitionBy("model").orderBy("pos")).alias("sample_no"),
+        F.row_number().over(Window.orderBy("pos")).alias("sample_no"),
         F.lit(n_errors).cast("long").alias("n_errors"),
         *reports.ERROR_COLUMNS,
     )

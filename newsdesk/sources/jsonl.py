@@ -1,7 +1,9 @@
 """Corpora delivered as JSON Lines."""
 
+import re
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from newsdesk.sources import files
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 MARK = "_"
 FIELDS = ("label", "title", "description", "text")
+LINE_SCHEMA = "split string, line string, file_path string, block bigint, serial bigint"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -51,18 +54,32 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """``split`` and ``line`` from a file or folder per split, plain or gzipped.
+
+    ``file_path``, the ``block`` of the file and ``serial`` give the lines' order.
+    """
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    per_split = (
+        reader.text(path).select(
+            F.lit(split).alias("split"),
+            F.rtrim("value", F.lit("\r")).alias("line"),
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+        for split, path in paths.items()
+    )
+    return reduce(DataFrame.unionByName, per_split, small_table(spark, [], LINE_SCHEMA))
+
+
 def read_jsonl(spark: SparkSession, paths: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Load ``split, label, title, description`` from a file or folder per split.
 
-    Files may be plain or gzipped. Lines that aren't one JSON object are left out; with ``strict``
-    they fail the job, unless they are blank.
+    Lines that aren't one JSON object are left out; with ``strict`` they fail the job, unless they
+    are blank.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    line = F.rtrim("value", F.lit("\r")).alias("line")
-    per_split = [
-        reader.text(path).select(line, F.lit(split).alias("split")) for split, path in paths.items()
-    ]
-    lines = reduce(DataFrame.union, per_split, small_table(spark, [], "line string, split string"))
+    lines = read_lines(spark, paths)
     wanted = F.col("is_object")
     if strict:
         complaint = F.format_string("Malformed JSON line in split %s: %s", "split", "line")
@@ -82,7 +99,7 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     def unpack(selected: DataFrame, compression: str) -> None:
         written = files.join(staging.path, compression)
         (
-            selected.select(F.hex("file_name").alias("file"), "line_no", "line")
+            selected.select(F.col("file_name").alias("file"), "line_no", "line")
             .repartition("file")
             .sortWithinPartitions("file", "line_no")
             .drop("line_no")
@@ -93,9 +110,7 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
         for partition in files.list_names(spark, written):
             if partition.startswith("file="):
                 (part,) = files.list_names(spark, files.join(written, partition))
-                name = bytes.fromhex(partition.removeprefix("file=")).decode()
-                if ".." in name.split("/"):
-                    raise ValueError(f"The file name {name!r} leads out of the target folder.")
+                name = _loadable(unquote(partition.removeprefix("file=")))
                 files.move(spark, files.join(written, partition, part), files.join(folder, name))
 
     concurrently(
@@ -106,5 +121,10 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     staging.remove()
 
 
+def _loadable(name: str) -> str:
+    """Percent-encode what would hide a file from Spark, break its path or leave the folder."""
+    return re.sub(r"(?<![^/])[._]|:", lambda match: f"%{ord(match[0]):02X}", name)
+
+
 def _as_string(field: Column) -> Column:
     return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))

@@ -38,12 +38,13 @@ def stream_train_classifier(
         return learner, notes["batch_id"]
 
     def learn(batch: DataFrame, batch_id: int) -> None:
+        usable = batch.join(test, "row_id", "left_anti").select("label", "tokens")
         # Even a replayed batch is read to its end, which lets the stream commit its state.
-        with staged(batch.select("row_id", "label", "tokens")) as messages:
+        with staged(usable) as messages:
             learner, last_batch_id = restore()
             if batch_id <= last_batch_id:
                 return
-            learner.learn(messages.join(test, "row_id", "left_anti"))
+            learner.learn(messages)
         with versions.publish({"batch_id": batch_id, "n_learned": learner.n_learned}) as folder:
             write_arrays(spark, folder, weights=learner.weights, evidence=learner.evidence)
         versions.discard_own(keep=[versions.latest().name])

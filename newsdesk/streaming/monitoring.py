@@ -16,6 +16,10 @@ from newsdesk.sources.versions import job_folder
 from newsdesk.streaming import runner
 
 SCORE_KEY = ("model", "row_id")
+ERROR_SCHEMA = (
+    "model string, row_id bigint, scored_at timestamp, true_label string, predicted_label string,"
+    " article_found boolean, description string"
+)
 
 
 def stream_daily_metrics(
@@ -33,18 +37,27 @@ def stream_daily_metrics(
 def stream_misclassified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each arriving error once, with its article's raw text, to the table ``errors``."""
+    """Add each arriving error once, with its article's raw text, to the table ``errors``.
+
+    A join of the stream with the corpus would shuffle every text in every batch. A stored batch
+    has a known size, so Spark can send its ids to the corpus and move only the texts it needs.
+    """
+    root = job_folder(spark, output_dir)
     scores = runner.read_stream(spark, data_dir, "model_scores")
     wrong = runner.once_each(misclassified(usable_predictions(scores, "scored_at")), SCORE_KEY)
-    texts = read_corpus(spark, data_dir).select("row_id", F.lit(1).alias("found"), "description")
-    described = wrong.join(texts, "row_id", "left").select(
-        *SCORE_KEY,
-        "scored_at",
-        *outcome_names(),
-        F.col("found").isNotNull().alias("article_found"),
-        "description",
-    )
-    return runner.append_to_table(described, job_folder(spark, output_dir), "errors")
+    table = KeyedTable(spark, files.join(root, "errors"), SCORE_KEY, ERROR_SCHEMA)
+
+    def add(batch: DataFrame, _: int) -> None:
+        with staged(batch) as fresh:
+            texts = read_corpus(spark, data_dir).join(fresh, "row_id", "left_semi")
+            texts = texts.select("row_id", F.lit(True).alias("article_found"), "description")
+            described = fresh.join(texts, "row_id", "left").select(
+                *SCORE_KEY, "scored_at", *outcome_names(), "article_found", "description"
+            )
+            table.upsert(described.fillna({"article_found": False}))
+
+    runner.for_each_batch(wrong, root, add)
+    return table.read()
 
 
 def stream_early_stopping(

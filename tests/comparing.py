@@ -10,6 +10,8 @@ from urllib.parse import unquote
 import duckdb
 from pyspark.sql import DataFrame
 
+CSV_HEADER = "pos,true_label,predicted_label,row_index,description"
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -53,9 +55,9 @@ def read_csv(folder: Path) -> list[dict]:
     for part in parts:
         with part.open(newline="", encoding="utf-8") as lines:
             reader = csv.DictReader(lines, strict=True)
-            assert ",".join(reader.fieldnames) == "pos,true_label,predicted_label,row_index,description"
-            records += [r | {"pos": int(r["pos"]), "row_index": int(r["row_index"])} for r in reader]
-    return records
+            assert ",".join(reader.fieldnames) == CSV_HEADER
+            records += reader
+    return [r | {"pos": int(r["pos"]), "row_index": int(r["row_index"])} for r in records]
 
 
 def per_model(folder: Path, read) -> dict[str, list[dict]]:
@@ -75,7 +77,8 @@ def _sort_key(row: dict) -> list:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
-        return left.keys() == right.keys() and all(_close(left[k], right[k], tolerance) for k in left)
+        same_keys = left.keys() == right.keys()
+        return same_keys and all(_close(left[key], right[key], tolerance) for key in left)
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):

@@ -66,8 +66,8 @@ ODD_TEXTS = [
     'say "w1", ok',
     "w1\\w2 \\$5 \\",
     " w3\nw4 \r\n w5\r",
-    "w1\xa0w2\x1fw3　w4​w5\x85w6",
-    "Café Straße İK 東京 🙂",
+    "w1\xa0w2\x1fw3\u3000w4\u200bw5\x85w6",
+    "Café Straße \u0130\u212a 東京 🙂",
     " ".join(COMMON_WORDS * 4)[: 128 * 3],
     " ".join(["w7"] * 124),
     " ".join(["w8", "w9"] * 64),
@@ -249,7 +249,9 @@ def _loss_log(chance: random.Random) -> list[dict]:
 
 def _histories(chance: random.Random) -> list[dict]:
     def losses() -> list | None:
-        return None if chance.random() < 0.1 else [_loss(chance) for _ in range(chance.randrange(6))]
+        if chance.random() < 0.1:
+            return None
+        return [_loss(chance) for _ in range(chance.randrange(6))]
 
     models, stops = ["CNN", "CNN", "cnn", "LSTM", None], [None, 1, 3, 9]
     rows = [

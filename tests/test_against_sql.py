@@ -23,6 +23,7 @@ from tests.comparing import assert_matches_sql
 
 SQL_BY_JOB = {
     corpus.ingest_corpus: corpus_sql.INGESTED_CORPUS,
+    corpus.import_articles: corpus_sql.IMPORTED_ARTICLES,
     corpus.validate_corpus_files: corpus_sql.FILE_REPORT,
     corpus.read_jsonl_files: corpus_sql.JSON_RECORDS,
     corpus.normalize_corpus: corpus_sql.NORMALIZED_CORPUS,

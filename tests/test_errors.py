@@ -66,7 +66,7 @@ def test_publishing_again_leaves_no_earlier_model_behind(spark, odd_dir, odd_tab
     jobs.publish_results(spark, fewer, tmp_path / "out")
     folder = Path(current_folder(spark, tmp_path / "out"))
     assert {path.name for path in folder.rglob("model=*")} == {"model=cnn"}
-    assert per_model(folder / "best_model_errors", read_csv) == per_model(folder / "errors", read_csv)
+    assert read_csv(folder / "best_model_errors/model=cnn") == read_csv(folder / "errors/model=cnn")
 
 
 def test_samples_are_errors_in_id_order(spark, odd_dir, reordered_dir):
@@ -101,10 +101,10 @@ def test_no_real_limit_means_all_errors(twins, n):
 def test_errors_can_be_described_without_text(spark):
     articles = small_table(spark, [(30,), (10,), (20,)], "row_id long")
     wrong = small_table(spark, [(30, 0, 3)], "row_id long, label int, prediction int")
-    described = errors.describe_errors(wrong, articles, text=None).drop(*wrong.columns)
+    described = errors.sample_misclassified(wrong, articles, n_samples=None, text=None)
     assert rows_of(described) == [{"pos": 2, "true_label": "World", "predicted_label": "Sci/Tech"}]
     with pytest.raises(ValueError, match="description"):
-        errors.describe_errors(wrong, articles)
+        errors.sample_misclassified(wrong, articles)
 
 
 def test_alignment_needs_the_same_ids_not_just_as_many(spark):
@@ -116,7 +116,7 @@ def test_alignment_needs_the_same_ids_not_just_as_many(spark):
 
 def test_every_misclassified_article_gets_one_theme(spark, odd_dir):
     rows = jobs.discover_error_categories(spark, odd_dir, n_themes=4).collect()
-    wrong = run_sql(f"SELECT row_id FROM news_articles SEMI JOIN ({ALL_ERRORS}) USING (row_id)", odd_dir)
+    wrong = run_sql(f"FROM news_articles SEMI JOIN ({ALL_ERRORS}) USING (row_id)", odd_dir)
     assert sorted(row.row_id for row in rows) == sorted(wrong["row_id"].to_pylist())
     sizes = Counter(row.theme for row in rows)
     assert all(row.theme_articles == sizes[row.theme] for row in rows)

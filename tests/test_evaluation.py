@@ -59,7 +59,8 @@ def test_intervals_agree_with_resampling_the_rows(spark, odd_dir, reordered_dir)
     assert {row["model"] for row in rows} == {row["model"] for row in predictions}
     chance = np.random.default_rng(0)
     for row in rows:
-        pairs = sorted((p["label"], p["prediction"]) for p in predictions if p["model"] == row["model"])
+        own = (scored for scored in predictions if scored["model"] == row["model"])
+        pairs = sorted((scored["label"], scored["prediction"]) for scored in own)
         picks = chance.integers(len(pairs), size=(4000, len(pairs)))
         resampled = [brute_force.metrics([pairs[index] for index in pick]) for pick in picks]
         for name in ("accuracy", "macro_f1"):

@@ -19,7 +19,7 @@ RECORDS = {
     '{"label": 3, "title": "t", "description": " d\\u00e9\\n"}': (3, "t", " dé\n"),
     ' {"text": "stand-in", "label": -9223372036854775808}\t': (-(2**63), None, "stand-in"),
     '{"description": "", "text": "unused", "label": 9223372036854775808}': (None, None, ""),
-    '{"description": 5, "text": "stand-in", "label": "3", "title": ["t"]}': (None, None, "stand-in"),
+    '{"description": 5, "text": "_\\"", "label": "3", "title": ["t"]}': (None, None, '_"'),
     '{"label": 3.0, "description": null}': (None, None, None),
     '{"label": 1e0, "Description": "other case"}': (None, None, None),
     '{"label": 1, "label": 2, "text": "a", "text": "b", "title": "t", "title": 1}': (2, None, "b"),
@@ -71,11 +71,12 @@ def test_lines_are_unpacked_in_order_under_their_names(spark, tmp_path):
         assert content.decode().splitlines() == [f" line {n}" * (n % 3) for n in range(1, 51)]
 
 
-def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
-    lines = small_table(spark, [("train/../../x.jsonl", 1, "{}")], SCHEMAS["news_lines"])
-    with pytest.raises(ValueError, match="out of the target"):
-        jsonl.write_line_files(lines, str(tmp_path / "files"))
+def test_awkward_file_names_stay_inside_the_folder_and_get_loaded(spark, tmp_path):
+    names = ["train/../../x.jsonl", "train/_a.jsonl", "train/.b.jsonl.gz", "train/12:00 [*].jsonl"]
+    lines = small_table(spark, [(name, 1, "{}") for name in names], SCHEMAS["news_lines"])
+    jsonl.write_line_files(lines, str(tmp_path / "files"))
     assert not (tmp_path / "x.jsonl").exists()
+    assert jsonl.read_jsonl(spark, {"train": str(tmp_path / "files" / "train")}).count() == 4
 
 
 def test_strict_mode_fails_on_a_malformed_line_but_not_a_blank_one(spark, tmp_path):
@@ -119,7 +120,8 @@ def test_error_files_are_standard_csv_in_ascending_position(spark, tmp_path):
 
 def test_history_documents_keep_empty_and_null_fields(spark, tmp_path):
     schema = "model string, train_loss array<double>, val_loss array<double>, stopped_epoch int"
-    reports.write_history_json(small_table(spark, [("CNN", [0.5], [], None)], schema), f"{tmp_path}/h")
+    history = small_table(spark, [("CNN", [0.5], [], None)], schema)
+    reports.write_history_json(history, str(tmp_path / "h"))
     assert per_model(tmp_path / "h", read_json_lines) == {
         "CNN": [{"train_loss": [0.5], "val_loss": [], "stopped_epoch": None}]
     }
@@ -164,7 +166,7 @@ def test_upserts_survive_folding_and_failed_writes(spark, tmp_path):
         change = {step: "new", step // 2: None, 0: f"step {step}"}
         table.upsert(small_table(spark, [(value, key) for key, value in change.items()], schema))
         expected |= change
-        assert sorted((key, value) for value, key in table.read().collect()) == sorted(expected.items())
+        assert sorted(table.read().select("id", "value").collect()) == sorted(expected.items())
     assert len(list(Path(tmp_path).iterdir())) <= 4
     with pytest.raises(PySparkException, match="disk full"):
         table.upsert(spark.range(1).select(F.raise_error("disk full").cast("string"), "id"))

@@ -69,8 +69,9 @@ def test_topics_follow_each_articles_newest_message(spark, odd_dir, odd_tables,
     model = brute_force.StoredModel(odd_dir, "cnn")
     expected = [
         {name: message[name] for name in ("row_id", "message_id", "sent_at")}
-        | {"prediction": (topic := model.predict(message["text"])), "class_name": CLASS_NAMES[topic]}
+        | {"prediction": topic, "class_name": CLASS_NAMES[topic]}
         for message in brute_force.newest_messages(odd_tables["news_feed"])
+        for topic in [model.predict(message["text"])]
     ]
     assert_same_rows(rows_of(topics), expected)
 
