@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from newsdesk.cluster import small_table
 from newsdesk.kernels import adam
@@ -92,6 +93,19 @@ def test_the_layout_of_the_rows_changes_no_weight(examples):
     assert np.array_equal(one.kept_weights(SCHEDULE), one.weights)
 
 
+def test_a_retried_task_changes_no_weight(examples, monkeypatch):
+    undisturbed, update = train_network(NETWORK, examples, None, SCHEDULE), adam.update
+
+    def update_then_fail_once(*arguments):
+        update(*arguments)
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(adam, "update", update_then_fail_once)
+    retried = train_network(NETWORK, examples, None, SCHEDULE)
+    assert np.array_equal(retried.optimizer, undisturbed.optimizer)
+
+
 def test_the_best_epochs_weights_are_kept(examples):
     misleading = examples.withColumn("label", (examples.label + 1) % 3)
     schedule = replace(SCHEDULE, epochs=30, patience=2, sync_steps=64)
