@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 
 from newsdesk.sources import files
 
+SESSION_SETTINGS = {
+    "spark.app.name": "newsdesk",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression slows down building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SPLIT_BYTES = 128 * 2**20
 SMALLEST_TASK_BYTES = 32 * 2**10
 
@@ -24,9 +32,7 @@ _checkpoint_dir_lock = threading.Lock()
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for these jobs. Under ``spark-submit`` the master and sizing come from there."""
-    builder = SparkSession.builder.appName("newsdesk").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -93,6 +99,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Partitions for a shuffle before heavy work, which Spark would merge by their bytes alone."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which follows from file sizes and limits and reads no rows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,26 +6,35 @@ LEARNING_RATE = 0.001
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 EPSILON = 1e-8
 
+# The update makes a dozen passes, so it works on blocks that stay in the processor's cache.
+BLOCK_VALUES = 2**15
+
 
 def start(weights: np.ndarray) -> np.ndarray:
     """The optimizer's state: three rows with the weights and the two moments of the gradient."""
     return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
 
 
-def update(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Make the 1-based ``step`` in place. ``gradient`` serves as scratch space."""
-    weights, mean, square = state
-    gradient *= 1 - MEAN_DECAY
-    mean *= MEAN_DECAY
-    mean += gradient
-    gradient *= gradient
-    gradient *= (1 - SQUARE_DECAY) / (1 - MEAN_DECAY) ** 2
-    square *= SQUARE_DECAY
-    square += gradient
-
+def update(
+    state: np.ndarray, gradient_sum: np.ndarray, n_rows: int, step: int, learning_rate: float
+) -> None:
+    """Make the 1-based ``step`` in place, and clear ``gradient_sum`` for the next batch."""
     square_correction = (1 - SQUARE_DECAY**step) ** 0.5
-    move = np.sqrt(square, out=gradient)
-    move += EPSILON * square_correction
-    np.divide(mean, move, out=move)
-    move *= learning_rate * square_correction / (1 - MEAN_DECAY**step)
-    weights -= move
+    rate = learning_rate * square_correction / (1 - MEAN_DECAY**step)
+    for first in range(0, len(gradient_sum), BLOCK_VALUES):
+        block = slice(first, first + BLOCK_VALUES)
+        (weights, mean, square), scratch = state[:, block], gradient_sum[block]
+        scratch *= (1 - MEAN_DECAY) / n_rows
+        mean *= MEAN_DECAY
+        mean += scratch
+        scratch *= scratch
+        scratch *= (1 - SQUARE_DECAY) / (1 - MEAN_DECAY) ** 2
+        square *= SQUARE_DECAY
+        square += scratch
+
+        np.sqrt(square, out=scratch)
+        scratch += EPSILON * square_correction
+        np.divide(mean, scratch, out=scratch)
+        scratch *= rate
+        weights -= scratch
+        scratch.fill(0)

@@ -32,24 +32,25 @@ def shapes(n_tokens: int, embed_dim: int, hidden: int, n_classes: int) -> Shapes
 
 def logits(weights: Tensors, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     tokens, slots = distinct_tokens(ids)
-    features, _ = _pool(weights, tokens, slots, lengths)
-    return output_layer(weights, features)
+    return output_layer(weights, _pool(weights, tokens, slots, lengths))
 
 
 def backpropagate(
     weights: Tensors, ids: np.ndarray, lengths: np.ndarray, labels: np.ndarray, gradient: Tensors
 ) -> float:
     tokens, slots = distinct_tokens(ids)
-    features, starts = _pool(weights, tokens, slots, lengths)
+    hidden = len(weights["conv.bias"])
+    starts = np.zeros((len(ids), hidden), np.int32)
+    features = _pool(weights, tokens, slots, lengths, starts)
     loss, slope = backpropagate_output(weights, features, labels, gradient)
     slope *= features > 0
     gradient["conv.bias"] += slope.sum(axis=0)
 
     vectors = weights["embedding"][tokens]
     vector_slope = np.zeros_like(vectors)
-    hidden = features.shape[1]
+    first_cells = starts + np.arange(0, slots.size, slots.shape[1])[:, None]
     for offset, taps in enumerate(_taps(weights)):
-        winners = np.take_along_axis(slots, starts + offset, axis=1)
+        winners = slots.take(first_cells + offset)
         per_token = np.zeros((len(tokens), hidden), slope.dtype)
         np.add.at(per_token.ravel(), (winners * hidden + np.arange(hidden)).ravel(), slope.ravel())
         gradient["conv.weight"][:, :, offset] += per_token.T @ vectors
@@ -64,17 +65,21 @@ def _taps(weights: Tensors) -> np.ndarray:
 
 
 def _pool(
-    weights: Tensors, tokens: np.ndarray, slots: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each filter's strongest activation per row, and the first window that reaches it."""
+    weights: Tensors,
+    tokens: np.ndarray,
+    slots: np.ndarray,
+    lengths: np.ndarray,
+    starts: np.ndarray | None = None,
+) -> np.ndarray:
+    """Each filter's strongest activation per row. ``starts`` gets the first window to reach it."""
     responses = weights["embedding"][tokens] @ _taps(weights)
     best = np.full((len(slots), responses.shape[2]), -np.inf, responses.dtype)
-    starts = np.zeros(best.shape, np.int32)
     n_windows = min(slots.shape[1] - FILTER_WIDTH, lengths[0]) + 1
     for start, n in enumerate(rows_reaching(lengths + 1, n_windows)):
         window = responses[0].take(slots[:n, start], axis=0)
         for offset in range(1, FILTER_WIDTH):
             window += responses[offset].take(slots[:n, start + offset], axis=0)
-        np.maximum(starts[:n], (window > best[:n]) * np.int32(start), out=starts[:n])
+        if starts is not None:
+            np.maximum(starts[:n], (window > best[:n]) * np.int32(start), out=starts[:n])
         np.maximum(best[:n], window, out=best[:n])
-    return np.maximum(best + weights["conv.bias"], 0), starts
+    return np.maximum(best + weights["conv.bias"], 0)

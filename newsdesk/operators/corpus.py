@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdesk.cluster import shuffle_tasks
 from newsdesk.defaults import MAX_LENGTH
 from newsdesk.functions.labels import class_of, is_valid_label
 from newsdesk.functions.text import clean_text, tokenize
-from newsdesk.operators.ranking import newest, number_in_slices
+from newsdesk.operators.ranking import newest, number_in_slices, number_ranges
 from newsdesk.sources.jsonl import parse_records
 
 ACCEPTED, BLANK = "accepted", "blank"
 REJECTIONS = MALFORMED, BAD_LABEL, NO_TEXT = "malformed", "bad_label", "no_text"
 
-LINES_PER_SLICE_BITS = 16
+LINE_ORDER = ("file_name", "line_no")
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 
@@ -86,14 +87,17 @@ def triage_lines(lines: DataFrame) -> DataFrame:
 def as_delivery(file_lines: DataFrame) -> DataFrame:
     """Lines read straight from files, as ``file_name``, 1-based ``line_no`` and ``line``."""
     named = file_lines.withColumn("file_name", F.concat_ws("/", "split", "file_path"))
-    numbered = number_in_slices(named, [F.col("block")], ["serial"], ["file_name"])
+    numbered = number_in_slices(named, F.col("block"), F.col("serial"), ["file_name"])
     return numbered.select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
 
 
-def number_records(records: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Add each record's 0-based place in its group, by file name and line number."""
-    slices = [F.col("file_name"), F.shiftright("line_no", LINES_PER_SLICE_BITS)]
-    return number_in_slices(records, slices, ["line_no"], within, name).drop("group_rows")
+def number_records(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Triage lines and add ``pos``, which numbers each group's accepted records in line order.
+
+    The raw lines are cut into ranges, so that sampling the ranges doesn't parse them too.
+    """
+    ranges = triage_lines(lines.repartitionByRange(shuffle_tasks(lines.sparkSession), *LINE_ORDER))
+    return number_ranges(ranges, LINE_ORDER, ["reason", *within])
 
 
 def profile(corpus: DataFrame) -> DataFrame:

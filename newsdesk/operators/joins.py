@@ -5,12 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import estimated_bytes
+from newsdesk.cluster import collect_if_small, estimated_bytes
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROWS = 200_000
 SALTS = 64
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute an aggregate that should be small, and mark it for broadcasting if it is.
+
+    Spark would learn its size only after it has begun to shuffle the other side of the join.
+    """
+    few = collect_if_small(rows, MAX_BROADCAST_ROWS)
+    return rows if few is None else F.broadcast(rows.sparkSession.createDataFrame(few))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per key to rows in which a few keys are very frequent.
 

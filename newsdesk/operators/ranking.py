@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize, parallelism
 from newsdesk.functions.draws import DRAW_BITS
-from newsdesk.operators.joins import join_null_safe
+from newsdesk.operators.joins import broadcast_if_few, join_null_safe
 
 SLICES_PER_CORE = 32
 
@@ -45,16 +45,22 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's exact 0-based position in its group. ``order`` must not tie.
 
-    Slices are sampled ranges, so they are even for any distribution of values. The sliced rows are
-    written out because a second sample would cut elsewhere.
+    Slices are sampled ranges, so they are even for any distribution of values.
     """
-    keys = [*within, *order]
-    sliced = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    slices = _slice_starts(sliced, within, ["_slice"], F.min("_serial").alias("_first"))
+    return number_ranges(rows.repartitionByRange(*within, *order), order, within, name)
+
+
+def number_ranges(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "pos"
+) -> DataFrame:
+    """Like :func:`number_rows`, for rows whose partitions already are ascending ranges.
+
+    The rows are written out first, because computing them again could cut other ranges.
+    """
+    place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(rows.sortWithinPartitions(*within, *order).withColumns(place))
+    slices = _slice_starts(sliced, within, F.min("_serial").alias("_first"))
+    slices = broadcast_if_few(slices)
     position = F.col("_start") + (F.col("_serial") - F.col("_first"))
     return join_null_safe(sliced, slices, [*within, "_slice"]).select(
         *rows.columns, position.alias(name)
@@ -63,22 +69,21 @@ def number_rows(
 
 def number_in_slices(
     rows: DataFrame,
-    slice_by: Sequence[Column],
-    order: Sequence[Column | str],
+    slice_by: Column,
+    order: Column,
     within: Sequence[str] = (),
     name: str = "pos",
 ) -> DataFrame:
     """Like :func:`number_rows`, for rows that are ordered by ``slice_by`` and then by ``order``.
 
-    It needs no sample and no written table, but the caller vouches that no slice is large. Also
-    adds ``group_rows``, the size of the row's group.
+    It needs no sample and no written table, but the caller vouches that slices are neither large
+    nor many. Also adds ``group_rows``, the size of the row's group.
     """
-    slice_keys = {f"_slice_{index}": column for index, column in enumerate(slice_by)}
-    keys = [*within, *slice_keys]
-    sliced = rows.withColumns(slice_keys)
-    slices = _slice_starts(sliced, within, list(slice_keys))
+    keys = [*within, "_slice"]
+    sliced = rows.withColumn("_slice", slice_by)
+    slices = _slice_starts(sliced, within)
     numbered = sliced.withColumn(
-        "_serial", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        "_serial", F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     )
     return numbered.join(slices, keys).select(
         *rows.columns, (F.col("_start") + F.col("_serial") - 1).alias(name), "group_rows"
@@ -91,16 +96,14 @@ def number_shuffled(
     """Add positions in the order of a seeded draw, whose leading bits make even slices."""
     slice_bits = (SLICES_PER_CORE * parallelism(rows.sparkSession)).bit_length()
     leading_bits = F.shiftright(draw, DRAW_BITS - slice_bits)
-    return number_in_slices(rows, [leading_bits], [draw], within, name)
+    return number_in_slices(rows, leading_bits, draw, within, name)
 
 
-def _slice_starts(
-    sliced: DataFrame, within: Sequence[str], slice_keys: Sequence[str], *extras: Column
-) -> DataFrame:
+def _slice_starts(sliced: DataFrame, within: Sequence[str], *extras: Column) -> DataFrame:
     group = Window.partitionBy(*within)
-    so_far = group.orderBy(*slice_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.groupBy(*within, *slice_keys)
+        sliced.groupBy(*within, "_slice")
         .agg(F.count("*").alias("_size"), *extras)
         .withColumn("_start", F.sum("_size").over(so_far) - F.col("_size"))
         .withColumn("group_rows", F.sum("_size").over(group))

@@ -39,6 +39,12 @@ IMPORTED_ARTICLES = f"""
     WHERE verdict = 'accepted'
 """
 
+REJECTED_LINES = f"""
+    SELECT file_name, line_no, verdict AS reason, line
+    FROM ({CHECKED_LINES})
+    WHERE verdict NOT IN ('blank', 'accepted')
+"""
+
 FILE_REPORT = f"""
     SELECT file_name, count(*) AS n_lines,
            count(*) FILTER (verdict = 'blank') AS n_blank,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import collect_bounded, concurrently, materialize, parallelism
+from newsdesk.cluster import collect_bounded, concurrently, materialize, shuffle_tasks
 from newsdesk.defaults import N_CLASSES, SEED
 from newsdesk.functions.labels import class_name
 from newsdesk.functions.scores import argmax
@@ -107,9 +107,8 @@ def classify_new_articles(
     unseen = newest_messages(feed.select("row_id", "sent_at", "message_id", "description")).join(
         inputs.articles(spark, data_dir), "row_id", "left_anti"
     )
-    # Scoring costs far more than the bytes suggest, so Spark must not merge these partitions.
-    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    topics = predict(with_tokens(unseen.repartition(tasks, "row_id")), models[chosen]).select(
+    documents = with_tokens(unseen.repartition(shuffle_tasks(spark), "row_id"))
+    topics = predict(documents, models[chosen]).select(
         "row_id",
         "message_id",
         F.lit(chosen).alias("model"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import collect_bounded, parallelism
+from newsdesk.cluster import collect_bounded, shuffle_tasks
 from newsdesk.defaults import MAX_LENGTH
 from newsdesk.functions.dates import utc_date
 from newsdesk.functions.labels import class_name, class_of
@@ -50,10 +50,10 @@ def stream_classify_feed(
     """Keep the table ``topics`` at the saved CNN's prediction for each article's newest message."""
     model = load_model(spark, model_dir or data_dir, "cnn")
     feed = runner.thin_out_copies(runner.read_stream(spark, data_dir, "news_feed"), ["message_id"])
+    messages = with_tokens(feed.repartition(shuffle_tasks(spark), "message_id"), "text")
     # Scoring comes first, so that the state holds a class per article instead of its text.
-    scored = predict(with_tokens(feed.repartition(parallelism(spark), "message_id"), "text"), model)
-    topics = newest_messages(scored.select("row_id", "message_id", "sent_at", "prediction"))
-    topics = topics.withColumn("class_name", class_name("prediction"))
+    scored = predict(messages, model).select("row_id", "message_id", "sent_at", "prediction")
+    topics = newest_messages(scored).withColumn("class_name", class_name("prediction"))
     return runner.upsert_into_table(topics, job_folder(spark, output_dir), "topics", ["row_id"])
 
 

@@ -9,15 +9,12 @@ from newsdesk.operators import errors
 from newsdesk.operators.corpus import with_tokens
 from newsdesk.operators.themes import NO_THEME, find_themes
 from newsdesk.plans import errors as jobs
-from newsdesk.plans.errors_sql import TEST_ERRORS
-from newsdesk.plans.inputs_sql import PREDICTIONS
+from newsdesk.plans.errors_sql import ALL_ERRORS, TEST_ERRORS
 from newsdesk.sources.versions import current_folder
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of, run_sql
 from tests.sample_data import read_rows, write_tables
 from tests.settings import session_settings
 
-ALL_ERRORS = f"SELECT * FROM ({PREDICTIONS}) WHERE prediction <> label"
-
 
 def by_model(rows):
     grouped = defaultdict(list)
@@ -27,21 +24,21 @@ def by_model(rows):
 
 
 @pytest.fixture(scope="module")
-def test_errors(odd_dir):
+def all_listed(odd_dir):
     return by_model(run_sql(f"{TEST_ERRORS} ORDER BY pos", odd_dir).to_pylist())
 
 
-def test_exported_files_hold_each_models_errors_in_order(spark, odd_dir, test_errors, tmp_path):
+def test_exported_files_hold_each_models_errors_in_order(spark, odd_dir, all_listed, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         jobs.export_misclassified(spark, odd_dir, tmp_path)
     folder = Path(current_folder(spark, tmp_path))
     assert len(list(folder.glob("errors/model=constant/part-*"))) > 1
-    assert per_model(folder / "errors", read_csv) == test_errors
-    n_stray = len(run_sql(ALL_ERRORS, odd_dir)) - sum(map(len, test_errors.values()))
+    assert per_model(folder / "errors", read_csv) == all_listed
+    n_stray = len(run_sql(ALL_ERRORS, odd_dir)) - sum(map(len, all_listed.values()))
     assert len(read_rows(folder, "quarantine")) == n_stray > 0
 
 
-def test_published_files_agree_with_the_summary(spark, odd_dir, odd_tables, test_errors, tmp_path):
+def test_published_files_agree_with_the_summary(spark, odd_dir, odd_tables, all_listed, tmp_path):
     rows = rows_of(jobs.publish_results(spark, odd_dir, tmp_path))
     folder = Path(current_folder(spark, tmp_path))
     documents = per_model(folder / "metrics", read_json_lines)
@@ -51,7 +48,7 @@ def test_published_files_agree_with_the_summary(spark, odd_dir, odd_tables, test
         sample = samples[row["model"]]
         assert documents[row["model"]] == [figures]
         assert len(sample) == row["n_sampled"]
-        assert sample == [error for error in test_errors.get(row["model"], []) if error in sample]
+        assert sample == [error for error in all_listed.get(row["model"], []) if error in sample]
     (winner,) = (row["model"] for row in rows if row["is_best"])
     assert per_model(folder / "best_model_errors", read_csv) == {winner: samples[winner]}
     n_kept = sum(sum(map(sum, row["confusion_matrix"])) for row in rows)

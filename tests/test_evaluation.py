@@ -6,6 +6,7 @@ from newsdesk.cluster import small_table
 from newsdesk.operators import evaluation
 from newsdesk.plans import metrics
 from newsdesk.plans.inputs_sql import PREDICTIONS
+from newsdesk.plans.results import Scoreboard
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -46,6 +47,13 @@ def test_absent_classes_are_left_out_and_the_later_name_wins_a_tie(spark):
     assert best.collect() == [("LSTM", [[3, 1], [0, 2]])]
 
 
+def test_the_winner_can_be_chosen_on_other_predictions(spark):
+    good, poor = [[4, 0], [0, 4]], [[2, 2], [2, 2]]
+    on_test, on_dev = predictions_of(spark, a=poor, b=good), predictions_of(spark, a=good, b=poor)
+    summary = Scoreboard(on_test, deciding=on_dev).summary()
+    assert summary.where("is_best").select("model", "accuracy").collect() == [("a", 0.5)]
+
+
 def test_any_number_of_classes_but_none_beyond_it(spark):
     predictions = predictions_of(spark, only=np.eye(6, dtype=int))
     assert evaluation.evaluate(predictions, by=[], n_classes=6).first().macro_f1 == 1

@@ -96,7 +96,8 @@ def test_where_the_lstm_is_read(masked, state):
     assert network.logits(weights, np.array([[1, 0, 0]])).item() == pytest.approx(state, abs=1e-6)
 
 
-def test_adam_follows_the_published_rule():
+def test_adam_follows_the_published_rule(monkeypatch):
+    monkeypatch.setattr(adam, "BLOCK_VALUES", 16)
     chance = np.random.default_rng(0)
     weights, mean, square = chance.normal(size=50), 0, 0
     state = adam.start(weights)
@@ -105,7 +106,9 @@ def test_adam_follows_the_published_rule():
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
         weights = weights - 0.001 * mean / (1 - 0.9**step) / spread
-        adam.update(state, gradient, step, 0.001)
+        summed = gradient * 7
+        adam.update(state, summed, 7, step, 0.001)
+        assert not summed.any()
     np.testing.assert_allclose(state[0], weights, rtol=1e-12)
 
 

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 
 from newsdesk.defaults import CLASS_NAMES
+from newsdesk.plans.corpus_sql import REJECTED_LINES
 from newsdesk.sources.checkpoints import read_arrays
 from newsdesk.sources.versions import current_folder
 from newsdesk.streaming import feed, learning, monitoring, runner
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.sample_data import read_rows, write_tables
-from tests.test_against_sql import SQL_BY_JOB
-from tests.test_corpus import REJECTED_LINES
+from tests.sql_by_job import SQL_BY_JOB
 
 STREAMED_TABLE = {
     feed.stream_ingest_corpus: "news_lines",

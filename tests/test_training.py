@@ -70,7 +70,7 @@ def test_training_equals_a_plain_loop_over_its_batches(examples, rows, tmp_path,
                 for step, batch in enumerate(queue, steps + 1):
                     gradient = np.zeros(network.n_parameters)
                     loss = network.backpropagate(copy[0], *map(np.array, zip(*batch)), gradient)
-                    adam.update(copy, gradient / len(batch), step, 0.01)
+                    adam.update(copy, gradient, len(batch), step, 0.01)
                     losses.append(loss / len(batch))
             average = np.average(copies, axis=0, weights=[sum(map(len, q)) for q in queues])
             if steps:
