@@ -15,6 +15,7 @@ from newsdesk.sources import files
 # every JSON string in a line, field names included, therefore gets a mark in front.
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 MARK = "_"
+
 FIELDS = ("label", "title", "description", "text")
 LINE_SCHEMA = "split string, line string, file_path string, block bigint, serial bigint"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,21 +28,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
     the last counts. ``is_object``: the line is exactly one valid JSON object. ``is_blank``: it has
     nothing but spaces. ``is_aliased``: the field ``text`` stood in for the description.
     """
-    # Spark's parser ignores whatever follows the first value. So the line is read as the first of
-    # two array elements. No line can supply the second, whose field name has no mark.
-    marked = F.regexp_replace("line", JSON_STRING, f'"{MARK}$1')
-    schema = ", ".join(f"{MARK}{name}: string" for name in FIELDS)
-    pair = F.from_json(
-        F.concat(F.lit("["), marked, F.lit(',{"closes":true}]')),
-        f"array<struct<{schema}, closes: boolean>>",
-        STRICT_JSON,
-    )
-    record = F.col("_record")
+    parsed, record = F.col("_parsed"), F.col("_record")
+    is_whole = parsed["error"].isNull() & F.get(parsed["pair"], 1)["closes"]
     label, title, description, text = (record[MARK + name] for name in FIELDS)
     return (
         # Filters cannot sink below a generator, so each line is parsed once however it is used.
-        lines.withColumn("_pair", F.explode(F.array(pair)))
-        .withColumn("_record", F.when(F.get("_pair", 1)["closes"], F.get("_pair", 0)))
+        lines.withColumn("_parsed", F.explode(F.array(_parse_as_pair("line"))))
+        .withColumn("_record", F.when(is_whole, F.get(parsed["pair"], 0)))
         .select(
             *lines.columns,
             (F.trim("line") == "").alias("is_blank"),
@@ -126,5 +119,20 @@ def _loadable(name: str) -> str:
     return re.sub(r"(?<![^/])[._]|:", lambda match: f"%{ord(match[0]):02X}", name)
 
 
+def _parse_as_pair(line: str) -> Column:
+    """Parse the marked line as the first element of ``pair``; ``error`` is set on bad syntax.
+
+    Spark's parser ignores whatever follows a value. Only if the line is exactly one value is the
+    second element ours, and no line can supply that itself, as its field name has no mark.
+    """
+    marked = F.regexp_replace(line, JSON_STRING, f'"{MARK}$1')
+    fields = ", ".join(f"{MARK}{name}: string" for name in FIELDS)
+    return F.from_json(
+        F.concat(F.lit('{"pair":['), marked, F.lit(',{"closes":true}]}')),
+        f"pair array<struct<{fields}, closes: boolean>>, error string",
+        STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
+    )
+
+
 def _as_string(field: Column) -> Column:
     return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))

@@ -1,5 +1,6 @@
 """Slow, literal versions of the computations, one row at a time and in double precision."""
 
+import json
 from collections import Counter
 from string import ascii_lowercase, digits
 
@@ -18,6 +19,20 @@ def tokens(text: str | None) -> list[str]:
     return cleaned(text or "").split()
 
 
+def record(line: str) -> tuple | None:
+    """The label, title and description of a line that is one JSON object, else None."""
+    try:
+        fields = json.loads(line, parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(fields, dict):
+        return None
+    label = fields.get("label")
+    texts = {name: value for name, value in fields.items() if isinstance(value, str)}
+    label = label if type(label) is int and -(2**63) <= label < 2**63 else None
+    return label, texts.get("title"), texts.get("description", texts.get("text"))
+
+
 def labelled(articles: list[dict], split: str) -> list[dict]:
     kept = (a for a in articles if a["split"] == split and a["label"] in (1, 2, 3, 4))
     return sorted(kept, key=lambda article: article["row_id"])

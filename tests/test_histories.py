@@ -5,7 +5,7 @@ import pytest
 
 from newsdesk.cluster import small_table
 from newsdesk.operators import history
-from newsdesk.operators.training import Epoch, TrainingRun
+from newsdesk.operators.training_run import Epoch, TrainingRun
 from newsdesk.plans import histories, histories_sql
 from newsdesk.sources.versions import current_folder
 from tests.comparing import assert_same_rows, read_json_lines, run_sql

@@ -1,4 +1,5 @@
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from newsdesk.sources.files import OwnFolder
 from newsdesk.sources.keyed_table import KeyedTable
 from newsdesk.sources.tables import SCHEMAS, load_splits, with_description
 from newsdesk.sources.versions import Versions, current_folder, publishing
+from tests import brute_force
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of
 from tests.sample_data import ODD_TEXTS
 
@@ -54,10 +56,29 @@ NOT_OBJECTS = [
 ]
 
 
+def records_of(spark, lines):
+    table = small_table(spark, [(line,) for line in lines], "line string")
+    parsed = rows_of(jsonl.parse_records(table).where("is_object"))
+    return {row["line"]: (row["label"], row["title"], row["description"]) for row in parsed}
+
+
 def test_only_exact_json_objects_are_records(spark):
-    lines = small_table(spark, [(line,) for line in [*RECORDS, *NOT_OBJECTS]], "line string")
-    parsed = rows_of(jsonl.parse_records(lines).where("is_object"))
-    assert {r["line"]: (r["label"], r["title"], r["description"]) for r in parsed} == RECORDS
+    assert records_of(spark, [*RECORDS, *NOT_OBJECTS]) == RECORDS
+
+
+def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    # Made up for the test: valid lines with up to three random slips each.
+    chance, lines = random.Random(9), ['{"text": "' + 'say \\"a\\" \\u00e9 ' * 100_000 + '"}']
+    slips = [*'{}[]",:\\ \t\x00\xa0-+.e01/u', "", "null", '"closes":true', "},{", "}]"]
+    for line in chance.choices(list(RECORDS), k=60_000):
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(0, len(line))
+            line = line[:place] + chance.choice(slips) + line[place + chance.randrange(3) :]
+        lines.append(line)
+    # Half a surrogate pair has no UTF-8 form, so the two parsers cannot agree on it.
+    lines = [line for line in lines if "\\ud" not in line]
+    expected = {line: found for line in lines if (found := brute_force.record(line))}
+    assert records_of(spark, lines) == expected
 
 
 def test_lines_are_unpacked_in_order_under_their_names(spark, tmp_path):

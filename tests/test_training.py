@@ -11,7 +11,9 @@ from newsdesk.cluster import small_table
 from newsdesk.kernels import adam
 from newsdesk.kernels.network import Network
 from newsdesk.operators import summation, training
-from newsdesk.operators.training import Schedule, Sections, train_network
+from newsdesk.operators.sections import Sections, choose_workers
+from newsdesk.operators.training import train_network
+from newsdesk.operators.training_run import Schedule
 from tests import brute_force
 
 NETWORK = Network("cnn", n_tokens=12, embed_dim=4, hidden=6, n_classes=3, max_length=9)
@@ -121,6 +123,11 @@ def test_a_loss_that_is_not_finite_ends_training(examples):
         train_network(NETWORK, examples, None, replace(SCHEDULE, learning_rate=1e30))
 
 
+def test_impossible_schedules_are_rejected():
+    with pytest.raises(ValueError, match="batch_size"):
+        Schedule(batch_size=0)
+
+
 def test_training_needs_rows_with_known_classes(examples):
     with pytest.raises(ValueError, match="no rows"):
         train_network(NETWORK, examples.limit(0), None, SCHEDULE)
@@ -132,7 +139,7 @@ def test_training_needs_rows_with_known_classes(examples):
     ("n_batches", "cores", "workers"), [(1, 8, 1), (16, 8, 2), (400, 64, 10), (10**9, 4000, 4000)]
 )
 def test_workers_grow_with_the_data(n_batches, cores, workers):
-    assert training.choose_workers(n_batches, cores) == workers
+    assert choose_workers(n_batches, cores) == workers
 
 
 @pytest.mark.parametrize("inbox_bytes", [2**27, 4_000])
