@@ -24,7 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The sizes between which Spark cuts files by default, and the least text that is worth a task.
 SPLIT_BYTES = 128 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_TASK_BYTES = 32 * 2**10
 
 _checkpoint_dir_lock = threading.Lock()
@@ -115,15 +117,15 @@ def fills_cluster(scan: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a table of a few files out to all cores, by a unique key, before heavy work per row.
+    """Deal a Parquet table out to all cores, by a unique key, before heavy work per row.
 
-    A table that has enough files or bytes to keep the cluster busy is not shuffled.
+    A table that has enough bytes, files or row groups to keep the cluster busy is not shuffled.
     """
     if fills_cluster(scan):
         return scan
     worthwhile = math.ceil(estimated_bytes(scan) / SMALLEST_TASK_BYTES)
     tasks = min(parallelism(scan.sparkSession), worthwhile)
-    return scan if len(scan.inputFiles()) >= tasks else scan.repartition(tasks, *key)
+    return scan if _scan_tasks(scan) >= tasks else scan.repartition(tasks, *key)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -154,6 +156,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+def _scan_tasks(scan: DataFrame) -> int:
+    """About how many tasks of a scan get rows. Files split only between row groups."""
+    paths = scan.inputFiles()
+    splits_per_file = math.ceil(estimated_bytes(scan) / max(len(paths), 1) / SMALLEST_SPLIT_BYTES)
+    if not paths or splits_per_file <= 1:
+        return len(paths)
+    return len(paths) * min(splits_per_file, files.count_row_groups(scan.sparkSession, paths[0]))
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     path = files.join(folder, "rows")
     rows.write.parquet(path)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import collect_if_small, estimated_bytes
+from newsdesk.cluster import collect_if_small, estimated_bytes, materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 64
 
@@ -21,6 +21,17 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return rows if few is None else F.broadcast(rows.sparkSession.createDataFrame(few))
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key isn't in ``wanted`` ahead of costly work, if that needs no shuffle.
+
+    With too many keys to broadcast all rows stay, so this must be followed by the real join.
+    """
+    keys = materialize(wanted.select(key).distinct())
+    if estimated_bytes(keys) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per key to rows in which a few keys are very frequent.
 

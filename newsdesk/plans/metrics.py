@@ -12,6 +12,7 @@ from newsdesk.functions import scores
 from newsdesk.functions.labels import class_name, is_valid_label
 from newsdesk.functions.text import length_band
 from newsdesk.operators import comparison, evaluation
+from newsdesk.operators.joins import narrow_to
 from newsdesk.plans import inputs
 from newsdesk.sources.tables import read_table
 
@@ -88,10 +89,12 @@ def metrics_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model does on empty, short, long and truncated texts."""
-    lengths = inputs.documents(spark, data_dir).select("row_id", F.size("tokens").alias("length"))
+    stored = read_table(spark, data_dir, "model_scores")
+    scored = narrow_to(inputs.documents(spark, data_dir), stored, "row_id")
+    lengths = scored.select("row_id", F.size("tokens").alias("length"))
     wrong = F.col("prediction") != F.col("label")
     return (
-        inputs.predictions(spark, data_dir)
+        evaluation.stored_predictions(stored)
         .join(lengths, "row_id")
         .groupBy("model", length_band(F.col("length")).alias("min_tokens"))
         .agg(

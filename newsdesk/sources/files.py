@@ -34,6 +34,16 @@ def fingerprint(spark: SparkSession, path: str) -> dict:
     }
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """Into how many pieces a Parquet file can be split for reading."""
+    jvm = spark._jvm
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    parquet = jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:

@@ -9,7 +9,7 @@ from newsdesk.functions.dates import utc_date
 from newsdesk.functions.labels import class_name, class_of
 from newsdesk.kernels.lookup import TokenLookup
 from newsdesk.operators.classifiers import predict
-from newsdesk.operators.corpus import newest_messages, triage_lines, with_tokens
+from newsdesk.operators.corpus import LINE_ORDER, newest_messages, triage_lines, with_tokens
 from newsdesk.operators.encoding import build_lookup, count_unknown, encode_tokens
 from newsdesk.operators.vocabulary import MAX_BROADCAST_TOKENS, count_with_documents
 from newsdesk.sources.model_store import load_model
@@ -27,7 +27,9 @@ def stream_ingest_corpus(
     each rejected line and its reason. One commit covers both, so a line is never in neither.
     """
     part = F.when(F.col("reason").isNull(), "corpus").otherwise("quarantine")
-    lines = triage_lines(runner.read_stream(spark, data_dir, "news_lines")).withColumn("part", part)
+    arriving = runner.read_stream(spark, data_dir, "news_lines")
+    arriving = arriving.repartition(shuffle_tasks(spark), *LINE_ORDER)
+    lines = triage_lines(arriving).withColumn("part", part)
     table = runner.append_to_table(lines, job_folder(spark, output_dir), "lines", ["part", "split"])
     accepted = table.where(F.col("part") == "corpus")
     return accepted.select("file_name", "line_no", "split", "label", "description")

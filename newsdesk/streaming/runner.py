@@ -1,5 +1,6 @@
 """Sources, sinks and duplicate handling that the streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream with a declared schema."""
@@ -75,7 +78,7 @@ def for_each_batch(stream: DataFrame, root: str, handle: Callable[[DataFrame, in
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, root: str) -> None:
     writer = writer.option("checkpointLocation", files.join(root, "checkpoint"))
-    with _unless_set(spark, STATE_SETTINGS):
+    with _settings_lock, _unless_set(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

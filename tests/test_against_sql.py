@@ -3,11 +3,20 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.running import run_each
 from tests.sql_by_job import SQL_BY_JOB
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "reordered_dir", "empty_dir"])
-@pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), SQL_BY_JOB[job], data_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "reordered_dir", "empty_dir"])
+def comparisons(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), SQL_BY_JOB[job], data_dir)
+
+    return run_each(compare, SQL_BY_JOB)
+
+
+@pytest.mark.parametrize("job", SQL_BY_JOB)
+def test_job_agrees_with_sql(comparisons, job):
+    comparisons[job].result()

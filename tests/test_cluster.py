@@ -2,10 +2,15 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from newsdesk import cluster
+from newsdesk.operators import joins
 from newsdesk.plans import corpus, errors, inputs, metrics, preparation, scoring, vocabulary
+from tests.comparing import assert_matches_sql
+from tests.running import session_settings
+from tests.sql_by_job import SQL_BY_JOB
 
 
 @pytest.fixture
@@ -66,14 +71,39 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, job):
     assert any(line.endswith("Partial") for line in limits)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        vocabulary.vocabulary_coverage,
+        vocabulary.unknown_tokens_by_outlet,
+        metrics.accuracy_by_length,
+        errors.export_misclassified,
+        corpus.merge_corpus_updates,
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = job(spark, odd_dir)
+        assert_matches_sql(result, SQL_BY_JOB[job], odd_dir)
+        assert "Broadcast" not in final_plan(result)
+
+
 def test_lines_are_parsed_once(spark, odd_dir):
     assert final_plan(corpus.read_jsonl_files(spark, odd_dir)).count("from_json") == 1
 
 
-def test_only_a_table_of_few_files_is_spread(spark, medium_dir, monkeypatch):
+def test_only_a_table_of_few_pieces_is_spread(spark, medium_dir, tmp_path, monkeypatch):
     articles = inputs.articles(spark, medium_dir)
     monkeypatch.setattr(cluster, "parallelism", lambda _: 6)
     assert cluster.spread(articles, "row_id").rdd.getNumPartitions() == 6
+    pq.write_table(articles.toArrow(), tmp_path / "news_articles.parquet", row_group_size=500)
+    splittable = inputs.articles(spark, tmp_path)
+    assert cluster.spread(splittable, "row_id").rdd.getNumPartitions() == 6
+    monkeypatch.setattr(cluster, "SMALLEST_SPLIT_BYTES", 1000)
+    assert cluster.spread(splittable, "row_id") is splittable
+    assert cluster.spread(articles, "row_id") is not articles
     monkeypatch.setattr(cluster, "SPLIT_BYTES", 1000)
     assert cluster.spread(articles, "row_id") is articles
 

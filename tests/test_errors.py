@@ -12,8 +12,8 @@ from newsdesk.plans import errors as jobs
 from newsdesk.plans.errors_sql import ALL_ERRORS, TEST_ERRORS
 from newsdesk.sources.versions import current_folder
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of, run_sql
+from tests.running import session_settings
 from tests.sample_data import read_rows, write_tables
-from tests.settings import session_settings
 
 
 def by_model(rows):
