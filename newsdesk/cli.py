@@ -20,6 +20,7 @@ from newsdesk.plans import (
     training,
     vocabulary,
 )
+from newsdesk.plans.stages import TRAINING_SETTINGS
 from newsdesk.sources import files
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.versions import Versions
@@ -59,13 +60,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job, settings = jobs[arguments.job], dict(arguments.set)
-    signature = inspect.signature(job)
-    if "output_dir" in signature.parameters:
+    unknown = sorted(settings.keys() - _settings_of(job))
+    if unknown:
+        parser.error(f"{arguments.job} has no settings {unknown}")
+    if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = arguments.output
-    try:
-        signature.bind(None, arguments.data, **settings)
-    except TypeError as error:
-        parser.error(str(error))
 
     spark = build_session(arguments.master)
     result = job(spark, arguments.data, **settings)
@@ -91,7 +90,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
             default=[],
             type=_setting,
             metavar="NAME=VALUE",
-            help=f"a JSON value or plain text; defaults: {_defaults(job)}",
+            help=f"JSON or plain text; settings: {', '.join(_settings_of(job).values()) or 'none'}",
         )
     return parser
 
@@ -109,7 +108,12 @@ def _required_arguments(function: Callable) -> list[str]:
     return [p.name for p in parameters if p.default is p.empty and p.kind != p.VAR_KEYWORD]
 
 
-def _defaults(function: Callable) -> str:
-    parameters = inspect.signature(function).parameters.values()
-    optional = [p for p in parameters if p.default is not p.empty and p.name != "output_dir"]
-    return ", ".join(f"{p.name}={json.dumps(p.default)}" for p in optional) or "none"
+def _settings_of(job: Callable) -> dict[str, str]:
+    """Each setting's name and help. Only training jobs take further keywords."""
+    settings = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind == parameter.VAR_KEYWORD:
+            settings |= {field: field for field in TRAINING_SETTINGS}
+        elif parameter.default is not parameter.empty and name != "output_dir":
+            settings[name] = f"{name}={json.dumps(parameter.default)}"
+    return settings

@@ -2,5 +2,6 @@
 
 Each architecture module offers the same three functions: ``shapes`` names its tensors, ``logits``
 scores a batch, and ``backpropagate`` adds the gradient of the batch's summed loss to a buffer.
+The forward pass has the precision of the weights, and the backward pass that of the buffer.
 Which rows meet in a batch, and how the results combine, is decided by the operators.
 """

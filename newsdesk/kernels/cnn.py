@@ -46,10 +46,10 @@ def backpropagate(
     slope *= features > 0
     gradient["conv.bias"] += slope.sum(axis=0)
 
-    vectors = weights["embedding"][tokens]
+    vectors = weights["embedding"][tokens].astype(slope.dtype, copy=False)
     vector_slope = np.zeros_like(vectors)
     first_cells = starts + np.arange(0, slots.size, slots.shape[1])[:, None]
-    for offset, taps in enumerate(_taps(weights)):
+    for offset, taps in enumerate(_taps(weights).astype(slope.dtype, copy=False)):
         winners = slots.take(first_cells + offset)
         per_token = np.zeros((len(tokens), hidden), slope.dtype)
         np.add.at(per_token.ravel(), (winners * hidden + np.arange(hidden)).ravel(), slope.ravel())

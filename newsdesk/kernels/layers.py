@@ -51,4 +51,4 @@ def backpropagate_output(
     loss, slope = softmax_loss(output_layer(weights, features), labels)
     gradient["fc.weight"] += slope.T @ features
     gradient["fc.bias"] += slope.sum(axis=0)
-    return loss, (slope @ weights["fc.weight"]).astype(features.dtype)
+    return loss, (slope @ weights["fc.weight"]).astype(gradient["fc.weight"].dtype)

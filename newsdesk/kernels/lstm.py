@@ -4,6 +4,7 @@ Batches are padded id matrices with the longest rows first. The state normally r
 padding; with ``masked`` it stops at each row's last real token.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -61,18 +62,22 @@ def backpropagate(
     gradient: Tensors,
     masked: bool = False,
 ) -> float:
-    (tokens, slots), tape = distinct_tokens(ids), []
-    state = _unroll(weights, tokens, slots, lengths, masked, tape)
+    (tokens, slots), tape, dtype = distinct_tokens(ids), [], gradient["weight_hh"].dtype
+
+    def record(*parts: np.ndarray) -> None:
+        tape.append(_Step(*(part.astype(dtype, copy=False) for part in parts)))
+
+    state = _unroll(weights, tokens, slots, lengths, masked, record)
     loss, state_slope = backpropagate_output(weights, state, labels, gradient)
-    cell_slope = np.zeros_like(state_slope)
-    per_token = np.zeros((len(tokens), len(weights["bias_ih"])), state.dtype)
+    cell_slope, recurrent = np.zeros_like(state_slope), weights["weight_hh"].astype(dtype)
+    per_token = np.zeros((len(tokens), len(recurrent)), dtype)
     n_real = rows_reaching(lengths, len(tape))
     for time in reversed(range(len(tape))):
         step = tape.pop()
         n, real = len(step.state_before), n_real[time]
         slope = _gate_slopes(step, state_slope[:n], cell_slope[:n])
         gradient["weight_hh"] += slope.T @ step.state_before
-        np.matmul(slope, weights["weight_hh"], out=state_slope[:n])
+        np.matmul(slope, recurrent, out=state_slope[:n])
         for slot, row in zip(slots[:real, time].tolist(), slope):
             per_token[slot] += row
         if real < n:
@@ -109,9 +114,9 @@ def _unroll(
     slots: np.ndarray,
     lengths: np.ndarray,
     masked: bool,
-    tape: list[_Step] | None = None,
+    record: Callable[..., None] | None = None,
 ) -> np.ndarray:
-    """The final hidden state of each row."""
+    """The final hidden state of each row. ``record`` is shown each step's values."""
     hidden, dtype = weights["weight_hh"].shape[1], weights["weight_hh"].dtype
     # sigmoid(x) = (1 + tanh(x / 2)) / 2, so with three blocks halved one tanh serves all four.
     halves = np.array([0.5, 0.5, 1, 0.5], dtype).reshape(4, 1, 1)
@@ -139,6 +144,6 @@ def _unroll(
         cell = forget * cell_before + enter * candidate
         squashed_cell = np.tanh(cell)
         final[:n] = state = emit * squashed_cell
-        if tape is not None:
-            tape.append(_Step(gates, cell_before, state_before, squashed_cell))
+        if record:
+            record(gates, cell_before, state_before, squashed_cell)
     return final
