@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from newsdesk import files
 from newsdesk.cluster import build_session
 from newsdesk.plans import (
     baselines,
@@ -21,7 +22,6 @@ from newsdesk.plans import (
     vocabulary,
 )
 from newsdesk.plans.stages import TRAINING_SETTINGS
-from newsdesk.sources import files
 from newsdesk.sources.tables import write_table
 from newsdesk.sources.versions import Versions
 from newsdesk.streaming import feed, learning, monitoring

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsdesk.sources import files
+from newsdesk import files
 
 SESSION_SETTINGS = {
     "spark.app.name": "newsdesk",

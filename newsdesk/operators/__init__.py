@@ -1 +1 @@
-"""DataFrame operators. They know nothing about where tables are stored."""
+"""DataFrame operators. They know nothing about where a job's input and output are stored."""

@@ -10,7 +10,7 @@ from newsdesk.defaults import MAX_LENGTH
 from newsdesk.functions.labels import class_of, is_valid_label
 from newsdesk.functions.text import clean_text, tokenize
 from newsdesk.operators.ranking import newest, number_in_slices, number_ranges
-from newsdesk.sources.jsonl import parse_records
+from newsdesk.operators.records import parse_records
 
 ACCEPTED, BLANK = "accepted", "blank"
 REJECTIONS = MALFORMED, BAD_LABEL, NO_TEXT = "malformed", "bad_label", "no_text"

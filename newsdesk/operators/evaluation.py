@@ -1,7 +1,8 @@
 """Quality figures from rows with a 0-based ``label`` and ``prediction``.
 
 One aggregation counts each group's confusion matrix. Every other figure is arithmetic on that
-matrix, so the rows are read once and the same code serves streams.
+matrix, so the rows are read once and the same code serves streams. With a counter per cell, this
+suits a handful of classes, not hundreds.
 """
 
 from collections.abc import Sequence

@@ -40,7 +40,8 @@ class OnlineLogisticRegression:
         return cls(tfidf, np.zeros((n_rows, n_classes)), np.full((n_rows, 1), PRIOR_PRECISION), 0)
 
     def classifier(self) -> LinearClassifier:
-        return LinearClassifier(self.tfidf, self.weights[:-1], self.weights[-1])
+        weights = self.weights.astype(np.float32)
+        return LinearClassifier(self.tfidf, weights[:-1], weights[-1])
 
     def learn(self, documents: DataFrame) -> None:
         """Learn from a stored batch of ``tokens`` and 0-based ``label``; each step reads it."""

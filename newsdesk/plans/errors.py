@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import concurrently, materialize, spread
 from newsdesk.defaults import SEED
 from newsdesk.functions.labels import class_name, is_valid_label
@@ -13,7 +14,7 @@ from newsdesk.operators.ranking import top_per_group
 from newsdesk.operators.themes import find_themes
 from newsdesk.plans import inputs
 from newsdesk.plans.results import Scoreboard
-from newsdesk.sources import files, reports
+from newsdesk.sources import reports
 from newsdesk.sources.tables import read_table, write_table
 from newsdesk.sources.versions import publishing
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.defaults import PATIENCE
 from newsdesk.operators import history
 from newsdesk.operators.ranking import number_rows
-from newsdesk.sources import files, reports
+from newsdesk.sources import reports
 from newsdesk.sources.tables import read_table
 from newsdesk.sources.versions import publishing
 

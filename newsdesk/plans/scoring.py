@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import collect_bounded, concurrently, materialize, shuffle_tasks
 from newsdesk.defaults import N_CLASSES, SEED
 from newsdesk.functions.labels import class_name
@@ -15,7 +16,7 @@ from newsdesk.operators.classifiers import predict, predict_with_each
 from newsdesk.operators.corpus import labelled, newest_messages, with_tokens
 from newsdesk.operators.evaluation import evaluate, with_places
 from newsdesk.plans import inputs
-from newsdesk.sources import files, reports
+from newsdesk.sources import reports
 from newsdesk.sources.model_store import load_model, load_models
 from newsdesk.sources.tables import read_corpus, write_table
 from newsdesk.sources.versions import publishing

@@ -5,46 +5,14 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import concurrently, small_table
-from newsdesk.sources import files
+from newsdesk.operators.records import parse_records
 
-# Spark reads any JSON value into a string field, so 3 and "3" would look alike. Before parsing,
-# every JSON string in a line, field names included, therefore gets a mark in front.
-JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-MARK = "_"
-
-FIELDS = ("label", "title", "description", "text")
 LINE_SCHEMA = "split string, line string, file_path string, block bigint, serial bigint"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Add ``label``, ``title`` and ``description`` from ``line``, and flags on how it was read.
-
-    The label must be a 64-bit integer and the texts strings, or they are null. Of a repeated field
-    the last counts. ``is_object``: the line is exactly one valid JSON object. ``is_blank``: it has
-    nothing but spaces. ``is_aliased``: the field ``text`` stood in for the description.
-    """
-    parsed, record = F.col("_parsed"), F.col("_record")
-    is_whole = parsed["error"].isNull() & F.get(parsed["pair"], 1)["closes"]
-    label, title, description, text = (record[MARK + name] for name in FIELDS)
-    return (
-        # Filters cannot sink below a generator, so each line is parsed once however it is used.
-        lines.withColumn("_parsed", F.explode(F.array(_parse_as_pair("line"))))
-        .withColumn("_record", F.when(is_whole, F.get(parsed["pair"], 0)))
-        .select(
-            *lines.columns,
-            (F.trim("line") == "").alias("is_blank"),
-            record.isNotNull().alias("is_object"),
-            F.when(label.rlike(r"\A-?\d+\z"), label.try_cast("bigint")).alias("label"),
-            _as_string(title).alias("title"),
-            F.coalesce(_as_string(description), _as_string(text)).alias("description"),
-            (_as_string(description).isNull() & _as_string(text).isNotNull()).alias("is_aliased"),
-        )
-    )
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -117,22 +85,3 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 def _loadable(name: str) -> str:
     """Percent-encode what would hide a file from Spark, break its path or leave the folder."""
     return re.sub(r"(?<![^/])[._]|:", lambda match: f"%{ord(match[0]):02X}", name)
-
-
-def _parse_as_pair(line: str) -> Column:
-    """Parse the marked line as the first element of ``pair``; ``error`` is set on bad syntax.
-
-    Spark's parser ignores whatever follows a value. Only if the line is exactly one value is the
-    second element ours, and no line can supply that itself, as its field name has no mark.
-    """
-    marked = F.regexp_replace(line, JSON_STRING, f'"{MARK}$1')
-    fields = ", ".join(f"{MARK}{name}: string" for name in FIELDS)
-    return F.from_json(
-        F.concat(F.lit('{"pair":['), marked, F.lit(',{"closes":true}]}')),
-        f"pair array<struct<{fields}, closes: boolean>>, error string",
-        STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
-    )
-
-
-def _as_string(field: Column) -> Column:
-    return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))

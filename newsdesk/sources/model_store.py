@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from newsdesk import files
 from newsdesk.cluster import collect_bounded, concurrently
 from newsdesk.defaults import N_CLASSES, PAD, UNKNOWN
 from newsdesk.kernels.layers import Tensors, as_tensors
@@ -24,7 +25,6 @@ from newsdesk.kernels.network import KERNELS, Network
 from newsdesk.operators.classifiers import LinearClassifier, SequenceClassifier
 from newsdesk.operators.encoding import build_lookup
 from newsdesk.operators.tfidf import TfIdf
-from newsdesk.sources import files
 from newsdesk.sources.tables import read_table, write_table
 
 TOKEN_COLUMNS = {"cnn": ["cnn_vector"], "lstm": ["lstm_vector"], "linear": ["idf", "linear_coef"]}

@@ -5,7 +5,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 
-from newsdesk.sources import files
+from newsdesk import files
 
 ERROR_COLUMNS = ("pos", "true_label", "predicted_label", "row_index", "description")
 

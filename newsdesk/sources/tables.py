@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.sources import files
+from newsdesk import files
 
 # Tables with a fixed layout. Corpus tables are absent: their text column has two possible names.
 SCHEMAS = {

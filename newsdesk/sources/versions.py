@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from newsdesk import files
 from newsdesk.cluster import new_folder
-from newsdesk.sources import files
 
 MARKER = "_COMMITTED"
 RESULTS = "results"

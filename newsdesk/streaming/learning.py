@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import staged
 from newsdesk.operators.classifiers import predict
 from newsdesk.operators.corpus import labelled, with_tokens
 from newsdesk.operators.online import OnlineLogisticRegression
 from newsdesk.plans import inputs
-from newsdesk.sources import files
 from newsdesk.sources.checkpoints import read_arrays, write_arrays
-from newsdesk.sources.model_store import load_tfidf
-from newsdesk.sources.versions import Versions, job_folder
+from newsdesk.sources.model_store import load_tfidf, save_linear
+from newsdesk.sources.versions import Versions, job_folder, publishing
 from newsdesk.streaming import runner
 
 
@@ -22,7 +22,8 @@ def stream_train_classifier(
 
     Its features come from the saved vocabulary and idf values. Messages about test articles are
     not learned from. The model is committed to ``learner`` together with the number of its last
-    batch, so a batch that is replayed after a stop is not learned twice.
+    batch, so a batch that is replayed after a stop is not learned twice. The results hold it as
+    ``model``, for the scoring jobs.
     """
     root = job_folder(spark, output_dir)
     tfidf = load_tfidf(spark, model_dir or data_dir)
@@ -54,6 +55,8 @@ def stream_train_classifier(
     runner.for_each_batch(with_tokens(fresh, "text"), root, learn)
 
     learner, _ = restore()
+    with publishing(spark, root) as folder:
+        save_linear(spark, learner.classifier(), files.join(folder, "model"))
     n_learned = F.lit(learner.n_learned).cast("long").alias("n_learned")
     scored = predict(labelled(inputs.as_documents(test)), learner.classifier())
     return scored.select("row_id", "label", "prediction", n_learned)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import staged
 from newsdesk.defaults import PATIENCE
 from newsdesk.functions.dates import utc_date
 from newsdesk.operators import history
 from newsdesk.operators.errors import misclassified
 from newsdesk.operators.evaluation import evaluate, outcome_names, usable_predictions
-from newsdesk.sources import files
 from newsdesk.sources.keyed_table import KeyedTable
 from newsdesk.sources.tables import read_corpus
 from newsdesk.sources.versions import job_folder

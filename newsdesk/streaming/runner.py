@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from newsdesk.sources import files
+from newsdesk import files
 from newsdesk.sources.keyed_table import KeyedTable
 from newsdesk.sources.tables import FEED_SCHEMA, SCHEMAS
 

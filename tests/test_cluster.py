@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from newsdesk import cluster
+from newsdesk import cluster, files
 from newsdesk.operators import joins
 from newsdesk.plans import corpus, errors, inputs, metrics, preparation, scoring, vocabulary
 from tests.comparing import assert_matches_sql
@@ -118,7 +118,7 @@ def test_stored_rows_live_in_the_shared_folder(spark):
     with cluster.staged(spark.range(3)) as rows:
         paths = rows.inputFiles()
         assert all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
-    assert not any(cluster.files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -87,7 +87,11 @@ def test_the_online_classifier_learns_each_message_once(spark, medium_dir, tmp_p
         for message in tables["news_feed"]
         if message["label"] in (1, 2, 3, 4) and message["row_id"] not in held_out
     }
-    assert len(rows) == len(brute_force.labelled(tables["news_articles"], "test"))
+    model = brute_force.StoredModel(f"{current_folder(spark, output_dir)}/model", "linear")
+    assert [row[:3] for row in rows] == [
+        (article["row_id"], article["label"] - 1, model.predict(article["description"]))
+        for article in brute_force.labelled(tables["news_articles"], "test")
+    ]
     assert {row.n_learned for row in rows} == {len(usable)}
     assert np.mean([row.label == row.prediction for row in rows]) >= 0.7
 
