@@ -59,9 +59,10 @@ class OnlineLogisticRegression:
                 curvature[:, -1] += terms.n_rows
             return {"gradient": gradient, "curvature": curvature}
 
-        n_tasks, before = count_tasks(documents), self.weights
+        examples = documents.select("tokens", "label")
+        n_tasks, before = count_tasks(examples), self.weights
         for _ in range(STEPS_PER_BATCH):
-            sums = sum_over_tasks(documents, n_tasks, self.weights, summarize, 2 * before.nbytes)
+            sums = sum_over_tasks(examples, n_tasks, self.weights, summarize, 2 * before.nbytes)
             if not sums:
                 return
             own, shared = sums["curvature"].reshape(2, -1, 1)

@@ -7,6 +7,7 @@ from newsdesk import files
 from newsdesk.cluster import staged
 from newsdesk.operators.classifiers import predict
 from newsdesk.operators.corpus import labelled, with_tokens
+from newsdesk.operators.joins import look_up
 from newsdesk.operators.online import OnlineLogisticRegression
 from newsdesk.plans import inputs
 from newsdesk.sources.checkpoints import read_arrays, write_arrays
@@ -39,13 +40,15 @@ def stream_train_classifier(
         return learner, notes["batch_id"]
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.join(test, "row_id", "left_anti").select("label", "tokens")
         # Even a replayed batch is read to its end, which lets the stream commit its state.
-        with staged(usable) as messages:
+        with staged(batch.drop("text")) as messages:
             learner, last_batch_id = restore()
             if batch_id <= last_batch_id:
                 return
-            learner.learn(messages)
+            # One article may have most of the messages, so only distinct ids are shuffled.
+            subjects = messages.select("row_id").distinct()
+            with staged(subjects.join(test.select("row_id", "split"), "row_id")) as held_out:
+                learner.learn(look_up(messages, held_out, "row_id").where(F.col("split").isNull()))
         with versions.publish({"batch_id": batch_id, "n_learned": learner.n_learned}) as folder:
             write_arrays(spark, folder, weights=learner.weights, evidence=learner.evidence)
         versions.discard_own(keep=[versions.latest().name])
