@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 # Work arrays are many times larger than their text, and are fastest while they fit the cache.
 SLICE_BYTES = 2**20
 
+Built = TypeVar("Built")
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 SliceFunction = Callable[..., Sequence]
 
 
@@ -31,7 +34,7 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
+def slices(rows: Rows) -> Iterator[Rows]:
     """Halve ``rows`` until each part is a single row or at most ``SLICE_BYTES`` long."""
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
         yield from slices(rows.slice(0, len(rows) // 2))
@@ -81,6 +84,33 @@ def add_columns(
     )
 
 
+def once_per_worker(
+    spark: SparkSession, build: Callable[..., Built], *arguments
+) -> Callable[[], Built]:
+    """A function for tasks that returns ``build(*arguments)``, kept by each Python worker.
+
+    The arguments are broadcast, so they must be plain data of a bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["arguments"])
+        return held["built"]
+
+    return built
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
+
+
+def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` with all but the ``needed`` columns set aside, where no operator replaces them.
+
+    The function that comes with it takes a result back to the original columns.
+    """
+    aside = [name if name in needed else unused_name() for name in rows.columns]
+    return rows.toDF(*aside), lambda result: result.select(aside).toDF(*rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize
-from newsdesk.llm.columns import add_columns, row_by_row, unused_name, utf8
+from newsdesk.llm.columns import add_columns, once_per_worker, row_by_row, unused_name, utf8
 from newsdesk.llm.spans import character_spans, merge_spans
 
 WINDOW_WORDS = 10
@@ -80,13 +80,9 @@ def find_contamination(
 
 
 def _scan(docs: DataFrame, items: DataFrame, window_words: int, earlier: Column) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-    return add_columns(
-        docs,
-        [utf8("text"), earlier],
-        FINDINGS,
-        lambda: row_by_row(partial(_findings, _automaton(shared.value))),
-    )
+    automaton = once_per_worker(docs.sparkSession, _automaton, _windows(items, window_words))
+    inputs = [utf8("text"), earlier]
+    return add_columns(docs, inputs, FINDINGS, lambda: row_by_row(partial(_findings, automaton())))
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from newsdesk.cluster import materialize
-from newsdesk.llm.columns import add_columns, blocks_by_weight, row_by_row, utf8
+from newsdesk.llm.columns import add_columns, blocks_by_weight, row_by_row, set_aside, utf8
 from newsdesk.llm.components import LINKS, connected_components, star_links, unite
 from newsdesk.llm.shuffles import Store, intermediate_tables, join_skewed
 from newsdesk.llm.spans import expand_ranges
@@ -92,13 +92,14 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
         .agg(F.expr("min(component_id) = doc_id").alias("first"), F.count("*").alias("n_rows"))
         .where("NOT first OR n_rows > 1")
     )
+    docs, restore = set_aside(docs, "doc_id")
     kept = docs.join(surplus, "doc_id", "left_anti")
     repeated = surplus.where("first")
     if not repeated.isEmpty():
         rows = docs.join(repeated, "doc_id", "left_semi")
         chosen = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("chosen")
         kept = kept.unionByName(rows.groupBy("doc_id").agg(chosen).select("chosen.*"))
-    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return restore(kept)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
