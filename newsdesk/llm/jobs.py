@@ -1,11 +1,17 @@
 """The operators applied to the tables of a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import spread
 from newsdesk.llm.decontamination import find_contamination
+from newsdesk.llm.language import fit_language_model, identify_language
+from newsdesk.llm.passages import remove_repeated_passages
+from newsdesk.llm.pieces import decode_pieces, encode_pieces
+from newsdesk.llm.quality_classifier import fit_quality_model, score_quality
+from newsdesk.llm.quality_rules import apply_quality_rules
 from newsdesk.llm.simhash import near_duplicates
+from newsdesk.llm.style_tree import extract_main_text
 from newsdesk.sources.tables import read_table
 
 
@@ -31,3 +37,58 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its near-duplicate group."""
     groups = near_duplicates(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier one has."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without what its site's template puts around it."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are ordinary for its language and source."""
+    return apply_quality_rules(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never sees a fifth of them."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a network that never sees a third of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    weights = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, weights)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return decode_pieces(encode_pieces(read_documents(spark, data_dir))).select(
+        "doc_id",
+        "ids",
+        F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_ids"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
