@@ -57,17 +57,16 @@ def format_conversations(
     that order the rows concatenate to exactly the whole conversation's text, ids and mask.
 
     Null roles and texts are empty, and a null ``conv_id`` is a conversation like any other. Turns
-    without a number come last, and equal numbers are ordered by role and text. A repeated row is
+    without a number come first, and equal numbers are ordered by role and text. A repeated row is
     another turn. Other columns are ignored.
     """
     spark = turns.sparkSession
     ranks = read_tokenizer_file(spark, ranks_path, RANKS_FILE)
     encoding = once_per_worker(spark, build_encoding, ranks, MARKERS)
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.call_function("div", number, F.lit(turns_per_block)).alias("block"),
-        number.alias("turn"),
+        F.expr(f"greatest(bigint(turn) div {turns_per_block:d}, 0L)").alias("block"),
+        F.col("turn").cast("long"),
         *(F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
 
