@@ -127,7 +127,8 @@ class _Reader:
     def add_text(self, text: str) -> None:
         if self._open[-1][0] not in CONTROLS:
             self._texts.append(text)
-            self._link_chars += len(text) * (self.in_link and not self._n_open["h1"])
+            if self.in_link and not self._n_open["h1"]:
+                self._link_chars += sum(len(word) + 1 for word in text.split())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
