@@ -7,14 +7,21 @@ the slices before it. Only the table of slice sizes is ever ordered as a whole.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import materialize, parallelism
+from newsdesk.cluster import collect_bounded, collect_if_small, materialize
 from newsdesk.functions.draws import DRAW_BITS
-from newsdesk.operators.joins import broadcast_if_few, join_null_safe
+from newsdesk.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_null_safe
 
-SLICES_PER_CORE = 32
+# Shuffled rows are numbered in at least 2**8 slices, of at most about 2**18 rows.
+MIN_SLICE_BITS, SLICE_ROW_BITS = 8, 18
+
+# Up to this limit, Spark keeps only a group's first rows in every partition before the shuffle.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+SALTS = 256
 
 
 def top_per_group(
@@ -27,8 +34,12 @@ def top_per_group(
     """Each group's first ``k`` rows, numbered from 1.
 
     Spark applies the limit in every partition before the shuffle, so large groups cost no more.
-    For ``k`` above 1,000 that takes a higher ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    For a ``k`` too large for that, salted parts of each group are cut first.
     """
+    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        part = Window.partitionBy(*within, F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        rows = rows.withColumn(name, F.row_number().over(part.orderBy(*order)))
+        rows = rows.where(F.col(name) <= k)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
@@ -50,6 +61,29 @@ def number_rows(
     return number_ranges(rows.repartitionByRange(*within, *order), order, within, name)
 
 
+def positions_among(wanted: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The integer ``key`` and its 0-based ``pos`` in ``rows``, for at least those of ``wanted``.
+
+    For a few keys, one scan counts the rows between them; only for many are all rows numbered.
+    """
+    few = collect_if_small(wanted.select(key), MAX_BROADCAST_ROWS)
+    if few is None:
+        return number_rows(rows.select(key), [key])
+    marks = np.unique(few[key].to_numpy())
+
+    @F.arrow_udf("long")
+    def slot(keys: pa.Array) -> pa.Array:
+        """Odd for one of the marks, and even for the gaps between them."""
+        return pa.array(marks.searchsorted(keys, "left") + marks.searchsorted(keys, "right"))
+
+    sizes = rows.select(slot(key).alias("slot")).groupBy("slot").count()
+    sizes = collect_bounded(sizes, 2 * len(marks) + 1, "gaps").sort_by("slot")
+    slots, counts = sizes["slot"].to_numpy(), sizes["count"].to_numpy()
+    found = slots % 2 == 1
+    placed = {key: marks[slots[found] // 2], "pos": (np.cumsum(counts) - counts)[found]}
+    return rows.sparkSession.createDataFrame(pa.table(placed))
+
+
 def number_ranges(
     rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
@@ -58,45 +92,43 @@ def number_ranges(
     The rows are written out first, because computing them again could cut other ranges.
     """
     place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = materialize(rows.sortWithinPartitions(*within, *order).withColumns(place))
-    slices = _slice_starts(sliced, within, F.min("_serial").alias("_first"))
-    slices = broadcast_if_few(slices)
-    position = F.col("_start") + (F.col("_serial") - F.col("_first"))
-    return join_null_safe(sliced, slices, [*within, "_slice"]).select(
-        *rows.columns, position.alias(name)
-    )
+    sliced = rows.sortWithinPartitions(*within, *order).withColumns(place)
+    return number_sliced(sliced, within, name)
 
 
-def number_in_slices(
-    rows: DataFrame,
-    slice_by: Column,
-    order: Column,
-    within: Sequence[str] = (),
-    name: str = "pos",
+def with_file_place(scan: DataFrame) -> DataFrame:
+    """Note on each row of a file scan the piece of the file that holds it, and its order there."""
+    piece = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return scan.withColumns({"_slice": piece, "_serial": F.monotonically_increasing_id()})
+
+
+def number_shuffled(
+    rows: DataFrame, draw: Column, n_rows: int, within: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
-    """Like :func:`number_rows`, for rows that are ordered by ``slice_by`` and then by ``order``.
+    """Add positions in the order of a seeded draw, and ``group_rows``, the size of the group.
 
-    It needs no sample and no written table, but the caller vouches that slices are neither large
-    nor many. Also adds ``group_rows``, the size of the row's group.
+    The draw's leading bits cut a group of up to ``n_rows`` into even slices, so this needs no
+    sample and no written table.
     """
+    slice_bits = max(n_rows.bit_length() - SLICE_ROW_BITS, MIN_SLICE_BITS)
     keys = [*within, "_slice"]
-    sliced = rows.withColumn("_slice", slice_by)
-    slices = _slice_starts(sliced, within)
-    numbered = sliced.withColumn(
-        "_serial", F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    )
-    return numbered.join(slices, keys).select(
-        *rows.columns, (F.col("_start") + F.col("_serial") - 1).alias(name), "group_rows"
-    )
+    sliced = rows.withColumn("_slice", F.shiftright(draw, DRAW_BITS - slice_bits))
+    serial = F.row_number().over(Window.partitionBy(*keys).orderBy(draw))
+    position = (F.col("_start") + F.col("_serial") - 1).alias(name)
+    numbered = sliced.withColumn("_serial", serial).join(_slice_starts(sliced, within), keys)
+    return numbered.select(*rows.columns, position, "group_rows")
 
 
-def number_shuffled(
-    rows: DataFrame, draw: Column, within: Sequence[str] = (), name: str = "pos"
-) -> DataFrame:
-    """Add positions in the order of a seeded draw, whose leading bits make even slices."""
-    slice_bits = (SLICES_PER_CORE * parallelism(rows.sparkSession)).bit_length()
-    leading_bits = F.shiftright(draw, DRAW_BITS - slice_bits)
-    return number_in_slices(rows, leading_bits, draw, within, name)
+def number_sliced(sliced: DataFrame, within: Sequence[str], name: str = "pos") -> DataFrame:
+    """Store rows whose ``_serial`` counts up within each ``_slice``, and turn that into positions.
+
+    The rows are not shuffled. Those of :func:`with_file_place` get numbered by file name and place.
+    """
+    sliced = materialize(sliced)
+    slices = broadcast_if_few(_slice_starts(sliced, within, F.min("_serial").alias("_first")))
+    position = (F.col("_start") + (F.col("_serial") - F.col("_first"))).alias(name)
+    columns = sliced.drop("_slice", "_serial").columns
+    return join_null_safe(sliced, slices, [*within, "_slice"]).select(*columns, position)
 
 
 def _slice_starts(sliced: DataFrame, within: Sequence[str], *extras: Column) -> DataFrame:

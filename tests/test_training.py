@@ -5,19 +5,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
 from newsdesk.cluster import small_table
 from newsdesk.kernels import adam
+from newsdesk.kernels.combining import combine
 from newsdesk.kernels.network import Network
 from newsdesk.operators import summation, training
-from newsdesk.operators.sections import Sections, choose_workers
+from newsdesk.operators.sections import Sections
 from newsdesk.operators.training import train_network
 from newsdesk.operators.training_run import Schedule
 from tests import brute_force
+from tests.running import session_settings
 
 NETWORK = Network("cnn", n_tokens=12, embed_dim=4, hidden=6, n_classes=3, max_length=9)
-SCHEDULE = Schedule(epochs=2, batch_size=8, sync_steps=3, learning_rate=0.01, workers=2)
+SCHEDULE = Schedule(epochs=2, batch_size=8, sync_steps=3, learning_rate=0.01, shards=2)
 N_ROWS = 101
 
 
@@ -37,15 +39,15 @@ def examples(spark, rows):
 
 
 def batches_of(section):
-    """Each worker's batches, in the order in which it takes them."""
+    """Each shard's batches, in the order in which it takes them."""
     queues = defaultdict(list)
     for row in sorted(section.rows.collect(), key=lambda row: row.turn):
-        queues[row.worker].append((row.token_ids, row.label))
+        queues[row.shard].append((row.token_ids, row.label))
     return [[queue[n : n + 8] for n in range(0, len(queue), 8)] for queue in queues.values()]
 
 
 def test_each_epoch_deals_every_row_once_into_new_batches(examples, rows, tmp_path):
-    sections = Sections(examples, tmp_path, SCHEDULE, workers=2)
+    sections = Sections(examples, tmp_path, SCHEDULE)
     epochs = [sum(map(batches_of, sections.deal(epoch)), []) for epoch in (1, 2)]
     assert all(len(queue) <= SCHEDULE.sync_steps for queue in epochs[0])
     first, second = (sum(queues, []) for queues in epochs)
@@ -55,15 +57,15 @@ def test_each_epoch_deals_every_row_once_into_new_batches(examples, rows, tmp_pa
     assert not any(sorted(batch) in map(sorted, first) for batch in second)
 
 
-@pytest.mark.parametrize("workers", [1, 3])
+@pytest.mark.parametrize("shards", [1, 3])
 @pytest.mark.parametrize("kind", ["cnn", "lstm"])
-def test_training_equals_a_plain_loop_over_its_batches(examples, rows, tmp_path, kind, workers):
-    network, schedule = replace(NETWORK, kind=kind), replace(SCHEDULE, workers=workers)
+def test_training_equals_a_plain_loop_over_its_batches(examples, rows, tmp_path, kind, shards):
+    network, schedule = replace(NETWORK, kind=kind), replace(SCHEDULE, shards=shards)
     run = train_network(network, examples, examples, schedule)
 
-    sections = Sections(examples, tmp_path, schedule, workers)
+    sections = Sections(examples, tmp_path, schedule)
     state = adam.start(network.initial_weights(schedule.seed).astype(float))
-    steps, velocity, momentum = 0, 0, {1: 0, 3: 1 / 3}[workers]
+    steps = 0
     for epoch in run.history:
         losses = []
         for queues in map(batches_of, sections.deal(epoch.epoch)):
@@ -75,9 +77,9 @@ def test_training_equals_a_plain_loop_over_its_batches(examples, rows, tmp_path,
                     adam.update(copy, gradient, len(batch), step, 0.01)
                     losses.append(loss / len(batch))
             average = np.average(copies, axis=0, weights=[sum(map(len, q)) for q in queues])
-            if steps:
-                velocity = momentum * velocity + average[0] - state[0]
-                average[0] += momentum * velocity
+            if len(queues) > 1:
+                probe = map(np.array, zip(*(row for queue in queues for row in sum(queue, []))))
+                average[0] = combine(network, state[0], average[0], len(queues), *probe)
             state, steps = average, steps + max(map(len, queues))
         _, ids, labels = map(np.array, zip(*rows))
         val_losses = list(map(brute_force.loss, network.logits(state[0], ids), labels))
@@ -135,11 +137,23 @@ def test_training_needs_rows_with_known_classes(examples):
         train_network(NETWORK, examples.withColumn("label", examples.label + 1), None, SCHEDULE)
 
 
-@pytest.mark.parametrize(
-    ("n_batches", "cores", "workers"), [(1, 8, 1), (16, 8, 2), (400, 64, 10), (10**9, 4000, 4000)]
-)
-def test_workers_grow_with_the_data(n_batches, cores, workers):
-    assert choose_workers(n_batches, cores) == workers
+def test_the_size_of_the_cluster_changes_no_weight(spark, examples, monkeypatch):
+    runs = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            runs.append(train_network(NETWORK, examples, None, Schedule(batch_size=4)))
+    assert np.array_equal(runs[0].optimizer, runs[1].optimizer)
+
+
+@pytest.mark.parametrize(("rate", "length"), [(1e-4, 8), (20.0, 1)])
+def test_a_short_average_move_is_lengthened_and_an_overlong_one_is_not(rows, rate, length):
+    _, ids, labels = map(np.array, zip(*rows))
+    before, gradient = NETWORK.initial_weights(1).astype(float), np.zeros(NETWORK.n_parameters)
+    NETWORK.backpropagate(before, ids, labels, gradient)
+    move = combine(NETWORK, before, before - rate * gradient, 8, ids, labels) - before
+    but_bias = slice(-NETWORK.n_classes)
+    np.testing.assert_allclose(move[but_bias], -length * rate * gradient[but_bias], atol=1e-12)
 
 
 @pytest.mark.parametrize("inbox_bytes", [2**27, 4_000])
