@@ -20,10 +20,9 @@ from newsdesk.kernels.layers import (
 
 CHUNK_ROWS = 256
 
-# Gradients fade over long padding. Below this size they cannot move a weight, and left alone they
-# would become subnormal numbers, which processors handle about a hundred times more slowly.
-NEGLIGIBLE = 1e-14
-STEPS_PER_FLUSH = 8
+# Gradients fade over long padding and would become subnormal numbers, which processors handle about
+# a hundred times more slowly. So they are carried multiplied by a power of two, which is exact.
+STEPS_PER_RESCALING = 8
 
 
 class _Step(NamedTuple):
@@ -70,24 +69,25 @@ def backpropagate(
     state = _unroll(weights, tokens, slots, lengths, masked, record)
     loss, state_slope = backpropagate_output(weights, state, labels, gradient)
     cell_slope, recurrent = np.zeros_like(state_slope), weights["weight_hh"].astype(dtype)
-    per_token = np.zeros((len(tokens), len(recurrent)), dtype)
+    per_token, per_state = np.zeros((len(tokens), len(recurrent))), np.zeros(recurrent.shape)
+    unit = np.float64(1)
     n_real = rows_reaching(lengths, len(tape))
     for time in reversed(range(len(tape))):
         step = tape.pop()
         n, real = len(step.state_before), n_real[time]
         slope = _gate_slopes(step, state_slope[:n], cell_slope[:n])
-        gradient["weight_hh"] += slope.T @ step.state_before
+        per_state += unit * (slope.T @ step.state_before)
         np.matmul(slope, recurrent, out=state_slope[:n])
-        for slot, row in zip(slots[:real, time].tolist(), slope):
+        for slot, row in zip(slots[:real, time].tolist(), unit * slope[:real]):
             per_token[slot] += row
         if real < n:
-            per_token[slots[real, time]] += slope[real:].sum(axis=0)
-        if time % STEPS_PER_FLUSH == 0:
-            for carried in (cell_slope[:n], state_slope[:n]):
-                carried *= np.abs(carried) > NEGLIGIBLE
-            if not (cell_slope.any() or state_slope.any()):
-                break
+            per_token[slots[real, time]] += unit * slope[real:].sum(axis=0)
+        if time % STEPS_PER_RESCALING == 0:
+            _, exponent = np.frexp(max(np.abs(cell_slope).max(), np.abs(state_slope).max()))
+            cell_slope, state_slope = np.ldexp([cell_slope, state_slope], -exponent)
+            unit = np.ldexp(unit, exponent)
 
+    gradient["weight_hh"] += per_state
     gradient["weight_ih"] += per_token.T @ weights["embedding"][tokens]
     gradient["embedding"][tokens] += per_token @ weights["weight_ih"]
     gradient["bias_ih"] += per_token.sum(axis=0)

@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from newsdesk.kernels import adam
+from newsdesk.kernels import adam, lstm
 from newsdesk.kernels.layers import as_tensors
 from newsdesk.kernels.network import KERNELS, Network
 from tests import brute_force
@@ -74,6 +74,20 @@ def test_gradient_crosses_long_padding():
     assert gradient[0] == pytest.approx(slope, rel=1e-5)
 
 
+def test_a_faded_gradient_still_reaches_the_first_of_128_steps(monkeypatch):
+    network = Network("lstm", n_tokens=4, embed_dim=3, hidden=5)
+    weights, ids = network.initial_weights(0), np.array([[2] + [0] * 127])
+    steps, gate_slopes, found = [], lstm._gate_slopes, []
+    monkeypatch.setattr(lstm, "_gate_slopes", lambda *step: steps.append(1) or gate_slopes(*step))
+    for dtype in (np.float32, np.float64):
+        gradient = np.zeros(len(weights), dtype)
+        network.backpropagate(weights.astype(dtype), ids, np.array([1]), gradient)
+        found.append(as_tensors(gradient, network.shapes)["embedding"][2])
+    assert len(steps) == 2 * 128
+    assert 0 < np.abs(found[1]).max() < 1e-14
+    np.testing.assert_allclose(*found, rtol=1e-2)
+
+
 def test_the_convolution_is_not_flipped():
     network = Network("cnn", n_tokens=4, embed_dim=1, hidden=1, n_classes=2, max_length=6)
     weights = np.array([0, 1, 2, 3] + [1, 0, 0, 0, -1] + [0] + [1, -1] + [0, 1], float)
