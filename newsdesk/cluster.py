@@ -6,7 +6,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,6 +32,7 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_TASK_BYTES = 32 * 2**10
 
 _checkpoint_dir_lock = threading.Lock()
+_running_job: ContextVar[ExitStack | None] = ContextVar("running_job", default=None)
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -70,16 +73,31 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared table that lasts as long as the application.
+    """Compute ``rows`` once, into a shared table.
 
     The table outlives any executor. Spark also knows its true size, so later joins broadcast it
-    only if it really is small.
+    only if it really is small. It lasts until a job marked :func:`frees_scratch` ends, or else as
+    long as the application, since the caller's result still reads it.
     """
+    if job := _running_job.get():
+        return job.enter_context(staged(rows))
     folder = files.OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
     folder.remove_at_exit()
     return _store(rows, folder.path)
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Mark a job whose result reads only what it published, so its other tables go when it ends."""
+
+    @wraps(job)
+    def run(*arguments, **settings):
+        with ExitStack() as tables:
+            tables.callback(_running_job.reset, _running_job.set(tables))
+            return job(*arguments, **settings)
+
+    return run
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed as soon as the block ends."""
@@ -152,7 +170,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark work at the same time and return the results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 
