@@ -43,7 +43,7 @@ class OnlineLogisticRegression:
         weights = self.weights.astype(np.float32)
         return LinearClassifier(self.tfidf, weights[:-1], weights[-1])
 
-    def learn(self, documents: DataFrame) -> None:
+    def learn(self, documents: DataFrame, steps: int = STEPS_PER_BATCH) -> None:
         """Learn from a stored batch of ``tokens`` and 0-based ``label``; each step reads it."""
         known, idf = self.tfidf.tokens, self.tfidf.idf
 
@@ -61,7 +61,7 @@ class OnlineLogisticRegression:
 
         examples = documents.select("tokens", "label")
         n_tasks, before = count_tasks(examples), self.weights
-        for _ in range(STEPS_PER_BATCH):
+        for _ in range(steps):
             sums = sum_over_tasks(examples, n_tasks, self.weights, summarize, 2 * before.nbytes)
             if not sums:
                 return

@@ -8,30 +8,38 @@ from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize
 from newsdesk.defaults import SEED
+from newsdesk.operators.convergence import MAX_ITERATIONS, report_if_cut
 from newsdesk.operators.tfidf import TfIdf
+from newsdesk.operators.vocabulary import MAX_BROADCAST_TOKENS
 
-THEME_VOCABULARY = 5_000
 NO_THEME = -1
-KMEANS_SETTINGS = {"distanceMeasure": "cosine", "maxIter": 12}
 
 
 def find_themes(
-    documents: DataFrame, n_themes: int, n_words: int = 8, seed: int = SEED
+    documents: DataFrame,
+    n_themes: int,
+    n_words: int = 8,
+    seed: int = SEED,
+    max_tokens: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Cluster documents by the angle between their TF-IDF vectors, in place of their ``tokens``.
 
     Adds ``theme``, numbered from the largest, its size ``theme_articles``, and ``theme_words``,
     which weigh most in it compared with the other themes. Documents without a telling word form
-    theme -1.
+    theme -1. All words count unless ``max_tokens`` limits the vocabulary; one too large for the
+    tasks to hold fails the job.
     """
     documents = materialize(documents)
-    tfidf = TfIdf.fit(documents, THEME_VOCABULARY)
+    tfidf = TfIdf.fit(documents, max_tokens or 2 * MAX_BROADCAST_TOKENS)
     vectors = materialize(documents.withColumn("features", tfidf.vectors()).drop("tokens"))
     has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     wordy = vectors.where(has_words)
     clustered, words = vectors.where(~has_words).withColumn("cluster", F.lit(NO_THEME)), []
     if not wordy.isEmpty():
-        model = KMeans(k=n_themes, seed=seed, predictionCol="cluster", **KMEANS_SETTINGS).fit(wordy)
+        k_means = KMeans(k=n_themes, seed=seed, predictionCol="cluster", distanceMeasure="cosine")
+        model = k_means.setMaxIter(max_iterations).fit(wordy)
+        report_if_cut("K-means", model.summary.numIter, max_iterations)
         clustered = clustered.unionByName(model.transform(wordy))
         words = _telling_words(np.array(model.clusterCenters()), tfidf.tokens, n_words)
 
