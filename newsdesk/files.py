@@ -22,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each folder directly under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    paths = (entry.getPath() for entry in file_system.listStatus(location) if entry.isDirectory())
+    return {path.getName(): file_system.getContentSummary(path).getLength() for path in paths}
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict:
     """Cheap facts that change when a table is replaced or appended to."""
     file_system, location = _locate(spark, path)

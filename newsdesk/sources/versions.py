@@ -37,24 +37,33 @@ class Versions:
         self.root = root
         self._written: dict[str, files.OwnFolder] = {}
 
-    def latest(self) -> Version | None:
-        """The newest committed version. Half-written ones are passed over."""
+    def committed(self) -> Iterator[Version]:
+        """The committed versions, newest first. Half-written ones are passed over."""
         for name in reversed(self._names()):
             marker = files.join(self.root, name, MARKER)
             if files.exists(self.spark, marker):
                 notes = json.loads(files.read_bytes(self.spark, marker))
-                return Version(files.join(self.root, name), notes)
-        return None
+                yield Version(files.join(self.root, name), notes)
+
+    def latest(self) -> Version | None:
+        return next(self.committed(), None)
+
+    def begin(self) -> str:
+        """Make the next folder under ``root`` and return its name."""
+        name = f"v{max((int(name[1:]) for name in self._names()), default=0) + 1:06d}"
+        self._written[name] = files.OwnFolder(self.spark, files.join(self.root, name))
+        return name
+
+    def commit(self, name: str, notes: dict) -> None:
+        marker = files.join(self.root, name, MARKER)
+        files.write_bytes(self.spark, marker, json.dumps(notes).encode())
 
     @contextmanager
     def publish(self, notes: dict | None = None) -> Iterator[str]:
         """Give a new folder to fill, and commit it with ``notes`` if the block succeeds."""
-        name = f"v{max((int(name[1:]) for name in self._names()), default=0) + 1:06d}"
-        folder = self._written[name] = files.OwnFolder(self.spark, files.join(self.root, name))
-        yield folder.path
-        files.write_bytes(
-            self.spark, files.join(folder.path, MARKER), json.dumps(notes or {}).encode()
-        )
+        name = self.begin()
+        yield files.join(self.root, name)
+        self.commit(name, notes or {})
 
     def reuse_or_build(self, recipe: dict, build: Callable[[str], None]) -> str:
         """The current version if it was made from the same ``recipe``, else a newly built one."""

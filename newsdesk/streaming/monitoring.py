@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import files
-from newsdesk.cluster import staged
+from newsdesk.cluster import estimated_bytes, staged
 from newsdesk.defaults import PATIENCE
 from newsdesk.functions.dates import utc_date
 from newsdesk.operators import history
 from newsdesk.operators.errors import misclassified
 from newsdesk.operators.evaluation import evaluate, outcome_names, usable_predictions
 from newsdesk.sources.keyed_table import KeyedTable
-from newsdesk.sources.tables import read_corpus
-from newsdesk.sources.versions import job_folder
+from newsdesk.sources.tables import read_corpus, table_path, write_table
+from newsdesk.sources.versions import Versions, job_folder
 from newsdesk.streaming import runner
 
 SCORE_KEY = ("model", "row_id")
@@ -39,25 +39,32 @@ def stream_misclassified(
 ) -> DataFrame:
     """Add each arriving error once, with its article's raw text, to the table ``errors``.
 
-    A join of the stream with the corpus would shuffle every text in every batch. A stored batch
-    has a known size, so Spark can send its ids to the corpus and move only the texts it needs.
+    The texts are copied into buckets by id, once for each state of the corpus, so that a batch reads
+    only the buckets of its own articles. Every batch is appended as a folder of its own and
+    committed with its number, so one that is replayed after a stop is not added twice.
     """
     root = job_folder(spark, output_dir)
     scores = runner.read_stream(spark, data_dir, "model_scores")
     wrong = runner.once_each(misclassified(usable_predictions(scores, "scored_at")), SCORE_KEY)
-    table = KeyedTable(spark, files.join(root, "errors"), SCORE_KEY, ERROR_SCHEMA)
+    batches = Versions(spark, files.join(root, "errors"))
 
-    def add(batch: DataFrame, _: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch is read to its end, which lets the stream commit its state.
         with staged(batch) as fresh:
-            texts = read_corpus(spark, data_dir).join(fresh, "row_id", "left_semi")
-            texts = texts.select("row_id", F.lit(True).alias("article_found"), "description")
+            latest = batches.latest()
+            if (latest and batch_id <= latest.notes["batch_id"]) or fresh.isEmpty():
+                return
+            nearby = _texts_by_id(spark, data_dir, root).read(near=fresh)
+            texts = nearby.join(fresh, "row_id", "left_semi").withColumn("article_found", F.lit(True))
             described = fresh.join(texts, "row_id", "left").select(
                 *SCORE_KEY, "scored_at", *outcome_names(), "article_found", "description"
             )
-            table.upsert(described.fillna({"article_found": False}))
+            with batches.publish({"batch_id": batch_id}) as folder:
+                write_table(described.fillna({"article_found": False}), folder, "rows")
 
     runner.for_each_batch(wrong, root, add)
-    return table.read()
+    paths = (table_path(batch.path, "rows") for batch in batches.committed())
+    return spark.read.schema(ERROR_SCHEMA).parquet(*paths)
 
 
 def stream_early_stopping(
@@ -66,7 +73,8 @@ def stream_early_stopping(
     """Follow the logs of running training jobs and keep each run's stop in ``decisions`` current.
 
     The table ``epochs`` holds every epoch's latest validation loss. A late or re-logged epoch can
-    undo a stop, so each run that a batch touches is decided again from all its epochs.
+    undo a stop, so each run that a batch touches is decided again from all its epochs. Both tables
+    are bucketed by run, and a batch reads only the buckets of its runs.
     """
     root = job_folder(spark, output_dir)
     losses = history.validation_losses(runner.read_stream(spark, data_dir, "loss_log"))
@@ -76,8 +84,21 @@ def stream_early_stopping(
     def revise(batch: DataFrame, _: int) -> None:
         with staged(batch) as changed:
             epochs.upsert(changed)
-            touched = epochs.read().join(changed, "run_id", "left_semi")
+            touched = epochs.read(near=changed).join(changed, "run_id", "left_semi")
             decisions.upsert(history.stop_decisions(touched, patience))
 
     runner.for_each_batch(losses, root, revise)
     return decisions.read()
+
+
+def _texts_by_id(spark: SparkSession, data_dir: str, root: str) -> KeyedTable:
+    corpus = read_corpus(spark, data_dir)
+    texts = corpus.select("row_id", "description")
+
+    def table_in(folder: str) -> KeyedTable:
+        n_bytes = estimated_bytes(corpus)
+        return KeyedTable(spark, folder, ["row_id"], texts.schema, expected_bytes=n_bytes)
+
+    recipe = files.fingerprint(spark, table_path(data_dir, "news_articles"))
+    copies = Versions(spark, files.join(root, "texts"))
+    return table_in(copies.reuse_or_build(recipe, lambda folder: table_in(folder).upsert(texts)))

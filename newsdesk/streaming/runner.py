@@ -26,12 +26,15 @@ STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A table's files as a stream with a declared schema."""
     reader = spark.readStream.schema(FEED_SCHEMA if name == "news_feed" else SCHEMAS[name])
     # As a pattern, the path may match a single file as well as a folder.
     pattern = files.join(data_dir, f"{{{name}.parquet}}")
-    return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(pattern)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
+    return reader.parquet(pattern)
 
 
 def thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
