@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import shuffle_tasks
-from newsdesk.defaults import MAX_LENGTH
+from newsdesk.defaults import MAX_LENGTH, N_CLASSES
 from newsdesk.functions.labels import class_of, is_valid_label
 from newsdesk.functions.text import clean_text, tokenize
-from newsdesk.operators.ranking import newest, number_in_slices, number_ranges
+from newsdesk.operators.ranking import newest, number_ranges
 from newsdesk.operators.records import parse_records
 
 ACCEPTED, BLANK = "accepted", "blank"
@@ -38,25 +38,26 @@ def in_split(corpus: DataFrame, split: str) -> DataFrame:
     return corpus.where(F.col("split") == split)
 
 
-def labelled(corpus: DataFrame) -> DataFrame:
-    """The rows with a valid label, which becomes the 0-based class."""
+def labelled(corpus: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The rows with a label from 1 to ``n_classes``, which becomes the 0-based class."""
     require_columns(corpus, "label")
-    return corpus.where(is_valid_label()).withColumn("label", class_of())
+    valid = corpus.where(is_valid_label(n_classes=n_classes))
+    return valid.withColumn("label", class_of(n_classes=n_classes))
 
 
-def unlabelled(corpus: DataFrame) -> DataFrame:
+def unlabelled(corpus: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The rows that :func:`labelled` leaves out, with a ``reason``."""
     require_columns(corpus, "label")
     reason = F.when(F.col("label").isNull(), "missing_label").otherwise("unknown_label")
-    return corpus.where(~is_valid_label()).withColumn("reason", reason)
+    return corpus.where(~is_valid_label(n_classes=n_classes)).withColumn("reason", reason)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Parse delivered lines and add their ``split`` and a ``verdict``, the first that fits."""
     verdict = (
         F.when(F.col("is_blank"), BLANK)
         .when(~F.col("is_object"), MALFORMED)
-        .when(~is_valid_label(), BAD_LABEL)
+        .when(~is_valid_label(n_classes=n_classes), BAD_LABEL)
         .when(F.col("description").isNull(), NO_TEXT)
         .otherwise(ACCEPTED)
     )
@@ -65,11 +66,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def triage_lines(lines: DataFrame) -> DataFrame:
+def triage_lines(lines: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """What is worth keeping of each line: the record if accepted, the raw line if rejected."""
     accepted = F.col("verdict") == ACCEPTED
     return (
-        check_lines(lines)
+        check_lines(lines, n_classes)
         .where(~F.col("is_blank"))
         .select(
             "file_name",
@@ -84,23 +85,16 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_delivery(file_lines: DataFrame) -> DataFrame:
-    """Lines read straight from files, as ``file_name``, 1-based ``line_no`` and ``line``."""
-    named = file_lines.withColumn("file_name", F.concat_ws("/", "split", "file_path"))
-    numbered = number_in_slices(named, F.col("block"), F.col("serial"), ["file_name"])
-    return numbered.select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
-
-
-def number_records(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+def number_records(lines: DataFrame, within: Sequence[str], n_classes: int) -> DataFrame:
     """Triage lines and add ``pos``, which numbers each group's accepted records in line order.
 
     The raw lines are cut into ranges, so that sampling the ranges doesn't parse them too.
     """
-    ranges = triage_lines(lines.repartitionByRange(shuffle_tasks(lines.sparkSession), *LINE_ORDER))
-    return number_ranges(ranges, LINE_ORDER, ["reason", *within])
+    ranges = lines.repartitionByRange(shuffle_tasks(lines.sparkSession), *LINE_ORDER)
+    return number_ranges(triage_lines(ranges, n_classes), LINE_ORDER, ["reason", *within])
 
 
-def profile(corpus: DataFrame) -> DataFrame:
+def profile(corpus: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Size, share and text lengths of each split and raw label."""
     length = F.col("length")
     return (
@@ -117,7 +111,7 @@ def profile(corpus: DataFrame) -> DataFrame:
         .select(
             "split",
             "label",
-            is_valid_label().alias("label_valid"),
+            is_valid_label(n_classes=n_classes).alias("label_valid"),
             "n_rows",
             (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("split"))).alias("share"),
             "n_null_text",
@@ -134,9 +128,10 @@ def newest_messages(feed: DataFrame) -> DataFrame:
     return newest(feed, ["row_id"], MESSAGE_ORDER)
 
 
-def check_updates(feed: DataFrame) -> DataFrame:
+def check_updates(feed: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """Add the ``reason`` why a message cannot update the corpus; null if it can."""
-    reason = F.when(~is_valid_label(), BAD_LABEL).when(F.col("description").isNull(), NO_TEXT)
+    has_class = is_valid_label(n_classes=n_classes)
+    reason = F.when(~has_class, BAD_LABEL).when(F.col("description").isNull(), NO_TEXT)
     return feed.withColumn("reason", reason)
 
 

@@ -1,46 +1,54 @@
 """Corpora delivered as JSON Lines."""
 
+import gzip
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import files
-from newsdesk.cluster import concurrently, small_table
+from newsdesk.cluster import concurrently, shuffle_tasks, small_table
+from newsdesk.operators.ranking import number_sliced, with_file_place
 from newsdesk.operators.records import parse_records
 
-LINE_SCHEMA = "split string, line string, file_path string, block bigint, serial bigint"
+RENAMING_THREADS = 16
 
+# Joined gzip members are one valid gzip file. A member of less than 2**24 bytes ends in a zero byte,
+# so Spark's text writer can join members as rows that it ends with that byte.
+MEMBER_BYTES = 2**23
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``split`` and ``line`` from a file or folder per split, plain or gzipped.
 
-    ``file_path``, the ``block`` of the file and ``serial`` give the lines' order.
+def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """``file_name``, 1-based ``line_no`` and ``line`` from a file or folder per split.
+
+    The files are read once and their lines numbered in place, so none is shuffled to one task.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    per_split = (
-        reader.text(path).select(
-            F.lit(split).alias("split"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-        for split, path in paths.items()
-    )
-    return reduce(DataFrame.unionByName, per_split, small_table(spark, [], LINE_SCHEMA))
+    placed = _read_lines(spark, paths, with_file_place)
+    named = placed.withColumn("file_name", F.concat_ws("/", "split", "_slice.file_path"))
+    numbered = number_sliced(named.drop("split"), ["file_name"])
+    return numbered.select("file_name", (F.col("pos") + 1).alias("line_no"), "line")
 
 
 def read_jsonl(spark: SparkSession, paths: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Load ``split, label, title, description`` from a file or folder per split.
 
     Lines that aren't one JSON object are left out; with ``strict`` they fail the job, unless they
-    are blank.
+    are blank. One task has to unpack a gzipped file, so its lines are dealt out before parsing.
     """
-    lines = read_lines(spark, paths)
+
+    def spread_gzipped(scan: DataFrame) -> DataFrame:
+        gzipped = F.col("_metadata.file_name").endswith(".gz")
+        return scan.where(gzipped).repartition(shuffle_tasks(spark)).union(scan.where(~gzipped))
+
+    no_lines = small_table(spark, [], "split string, line string")
+    lines = _read_lines(spark, paths, spread_gzipped) if paths else no_lines
     wanted = F.col("is_object")
     if strict:
         complaint = F.format_string("Malformed JSON line in split %s: %s", "split", "line")
@@ -51,37 +59,70 @@ def read_jsonl(spark: SparkSession, paths: Mapping[str, str], strict: bool = Fal
 def write_line_files(lines: DataFrame, folder: str) -> None:
     """Unpack ``file_name, line_no, line`` rows into files of those names, gzipped if ``*.gz``.
 
-    Executors write the files, each one in line order, and they are then renamed into place.
+    Ranges of lines are sorted and compressed in parallel, however large a file is. One task per file
+    then only joins their bytes, and the files are renamed into place.
     """
     spark = lines.sparkSession
     staging = files.OwnFolder(spark, files.join(folder, "_unpacking"))
     gzipped = F.col("file_name").endswith(".gz")
 
-    def unpack(selected: DataFrame, compression: str) -> None:
-        written = files.join(staging.path, compression)
+    def unpack(selected: DataFrame, kind: str, last_byte: str) -> None:
+        written, order = files.join(staging.path, kind), ("file_name", "line_no")
         (
-            selected.select(F.col("file_name").alias("file"), "line_no", "line")
+            selected.select(*order, F.col("line").cast("binary"))
+            .repartitionByRange(shuffle_tasks(spark), *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_pack_lines, "file string, line_no long, start long, data binary")
             .repartition("file")
-            .sortWithinPartitions("file", "line_no")
-            .drop("line_no")
+            .sortWithinPartitions("file", "line_no", "start")
+            .select("file", F.col("data").cast("string"))
             .write.option("maxRecordsPerFile", 0)
             .partitionBy("file")
-            .text(written, compression=compression)
+            .text(written, lineSep=last_byte)
         )
-        for partition in files.list_names(spark, written):
-            if partition.startswith("file="):
-                (part,) = files.list_names(spark, files.join(written, partition))
-                name = _loadable(unquote(partition.removeprefix("file=")))
-                files.move(spark, files.join(written, partition, part), files.join(folder, name))
+
+        def move_into_place(partition: str) -> None:
+            (part,) = files.list_names(spark, files.join(written, partition))
+            name = _loadable(unquote(partition.removeprefix("file=")))
+            files.move(spark, files.join(written, partition, part), files.join(folder, name))
+
+        partitions = [name for name in files.list_names(spark, written) if name.startswith("file=")]
+        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+            list(pool.map(move_into_place, partitions))
 
     concurrently(
         spark,
-        lambda: unpack(lines.where(gzipped), "gzip"),
-        lambda: unpack(lines.where(~gzipped), "none"),
+        lambda: unpack(lines.where(gzipped), "gzipped", "\0"),
+        lambda: unpack(lines.where(~gzipped), "plain", "\n"),
     )
     staging.remove()
 
 
+def _read_lines(
+    spark: SparkSession, paths: Mapping[str, str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    scans = (prepare(reader.text(paths[split])).withColumn("split", F.lit(split)) for split in paths)
+    lines = reduce(DataFrame.unionByName, scans)
+    return lines.withColumn("line", F.rtrim("value", F.lit("\r"))).drop("value")
+
+
+def _pack_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that each run of sorted lines takes up in its file, without the last one."""
+    for batch in batches:
+        for name, rows in groupby(batch.to_pylist(), itemgetter("file_name")):
+            rows = list(rows)
+            content = b"".join(row["line"] + b"\n" for row in rows)
+            starts, packed = [0], [content]
+            if name.endswith(".gz"):
+                starts = list(range(0, len(content), MEMBER_BYTES))
+                packed = [gzip.compress(content[n : n + MEMBER_BYTES], 6, mtime=0) for n in starts]
+            place = {"file": name, "line_no": rows[0]["line_no"]}
+            yield pa.RecordBatch.from_pylist(
+                [place | {"start": start, "data": data[:-1]} for start, data in zip(starts, packed)]
+            )
+
+
 def _loadable(name: str) -> str:
     """Percent-encode what would hide a file from Spark, break its path or leave the folder."""
     return re.sub(r"(?<![^/])[._]|:", lambda match: f"%{ord(match[0]):02X}", name)

@@ -1,10 +1,8 @@
-"""Parquet tables in a data folder, and corpora in any format that Spark reads."""
+"""Parquet tables in a data folder."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsdesk import files
 
@@ -67,16 +65,3 @@ def with_description(corpus: DataFrame) -> DataFrame:
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "news_articles") -> DataFrame:
     """A table of texts, with the text in ``description``."""
     return with_description(read_table(spark, data_dir, name))
-
-
-def load_splits(
-    spark: SparkSession, paths: Mapping[str, str], file_format: str = "parquet", **options
-) -> DataFrame:
-    """One corpus from a path per split, such as ``{"train": ..., "test": ...}``."""
-    parts = (
-        with_description(spark.read.load(path, file_format, **options)).withColumn(
-            "split", F.lit(split)
-        )
-        for split, path in paths.items()
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

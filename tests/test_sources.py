@@ -1,3 +1,4 @@
+import csv
 import gzip
 import random
 from pathlib import Path
@@ -11,10 +12,12 @@ from newsdesk.files import OwnFolder
 from newsdesk.operators.records import parse_records
 from newsdesk.sources import jsonl, reports
 from newsdesk.sources.keyed_table import KeyedTable
-from newsdesk.sources.tables import SCHEMAS, load_splits, with_description
+from newsdesk.sources.split_files import load_splits
+from newsdesk.sources.tables import SCHEMAS, with_description
 from newsdesk.sources.versions import Versions, current_folder, publishing
 from tests import brute_force
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of
+from tests.running import session_settings
 from tests.sample_data import ODD_TEXTS
 
 # Made up for the test: each line with the label, title and description it should give.
@@ -93,6 +96,25 @@ def test_lines_are_unpacked_in_order_under_their_names(spark, tmp_path):
         assert content.decode().splitlines() == [f" line {n}" * (n % 3) for n in range(1, 51)]
 
 
+def test_a_hot_gzip_file_is_compressed_and_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "MEMBER_BYTES", 5000)
+    rows = [("train/hot.jsonl.gz", n, f'{{"label": {n}}}') for n in range(1, 5001)]
+    lines = small_table(spark, [*rows, ("train/cold.jsonl", 1, "{}")], SCHEMAS["news_lines"])
+    jsonl.write_line_files(lines, str(tmp_path))
+    packed = (tmp_path / "train" / "hot.jsonl.gz").read_bytes()
+    assert gzip.decompress(packed).decode().splitlines() == [line for *_, line in rows]
+    assert packed.count(packed[:10]) > 8
+
+    paths = {"train": str(tmp_path / "train")}
+    parsed = jsonl.read_jsonl(spark, paths).groupBy(F.spark_partition_id()).count()
+    sizes = [n for _, n in parsed.collect()]
+    assert sum(sizes) == 5001 and max(sizes) < 1000
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = jsonl.read_delivery(spark, paths).where("line != '{}'").drop("file_name")
+        assert sorted(numbered.collect()) == [row[1:] for row in rows]
+        assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_awkward_file_names_stay_inside_the_folder_and_get_loaded(spark, tmp_path):
     names = ["train/../../x.jsonl", "train/_a.jsonl", "train/.b.jsonl.gz", "train/12:00 [*].jsonl"]
     lines = small_table(spark, [(name, 1, "{}") for name in names], SCHEMAS["news_lines"])
@@ -123,10 +145,24 @@ def test_splits_are_loaded_from_their_own_paths(spark, tmp_path):
     (tmp_path / "a.csv").write_text("label,text\n1,x\n")
     (tmp_path / "b.csv").write_text("description,label,title\ny,2,t\n")
     paths = {"train": str(tmp_path / "a.csv"), "test": str(tmp_path / "b.csv")}
-    assert rows_of(load_splits(spark, paths, "csv", header=True, inferSchema=True)) == [
-        {"label": 1, "description": "x", "split": "train", "title": None},
-        {"label": 2, "description": "y", "split": "test", "title": "t"},
+    assert sorted(load_splits(spark, paths, "csv").collect()) == [
+        (0, "train", 0, 1, None, "x", None),
+        (1, "test", 0, 2, "t", "y", None),
     ]
+    for header, complaint in [("title,text", "label"), ("label,title", "No text column")]:
+        (tmp_path / "a.csv").write_text(f"{header}\n1,x\n")
+        with pytest.raises(ValueError, match=complaint):
+            load_splits(spark, paths, "csv")
+
+
+def test_csv_records_keep_their_texts_and_their_order(spark, tmp_path):
+    records = [(n or None, text, text) for n, text in enumerate([None, *ODD_TEXTS, "a\r\nb\r", "#"])]
+    for number, start in enumerate(range(0, len(records), 4)):
+        with (tmp_path / f"{number:02}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator="\n")
+            writer.writerows([("label", "title", "text"), *records[start : start + 4]])
+    loaded = load_splits(spark, {"train": str(tmp_path)}, "csv").orderBy("row_id")
+    assert loaded.select("label", "title", "description").collect() == records
 
 
 def test_error_files_are_standard_csv_in_ascending_position(spark, tmp_path):
