@@ -18,6 +18,12 @@ def class_of(label: str = "label", n_classes: int = N_CLASSES) -> Column:
     return F.when(is_valid_label(label, n_classes), F.col(label) - 1).cast("int")
 
 
+def numbered_names(n_classes: int) -> tuple[str, ...]:
+    """Names for the labels 1 to ``n_classes``: the four topics, then ``Class 5`` and so on."""
+    further = (f"Class {label}" for label in range(N_CLASSES + 1, n_classes + 1))
+    return (*CLASS_NAMES[:n_classes], *further)
+
+
 def class_name(class_id: str, names: Sequence[str] = CLASS_NAMES) -> Column:
     """The name of a 0-based class. Null stays null, and a class without a name fails the job."""
     complaint = F.concat(F.lit("No name for class "), F.col(class_id).cast("string"))

@@ -15,7 +15,7 @@ WHITE_SPACE = (
 )
 
 # Java looks up a class of listed characters in a table but tries ranges one by one. Listing the
-# common characters, and testing only the others for white space, is some twenty times faster.
+# common characters, and testing only the others for white space, is two to four times faster.
 _UNWANTED = f"[^{string.ascii_lowercase}{string.digits} ](?<![{WHITE_SPACE}])"
 
 # Once the unwanted characters are gone, one range tells letters and digits from white space.
@@ -38,11 +38,6 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(kept, F.lit(f"{_LETTER}+"), 0)
 
 
-def split_words(text: Column | str) -> Column:
-    """Split a text on runs of white space without cleaning it. Null stays null."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
-
-
 def truncate_and_pad(ids: Column, length: int, pad_id: int) -> Column:
     """The first ``length`` ids, filled up on the right with ``pad_id``."""
     return F.concat(F.slice(ids, 1, length), F.array_repeat(F.lit(pad_id), length - F.size(ids)))

@@ -13,8 +13,9 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.functions.labels import numbered_names
 from newsdesk.functions.scores import argmax
-from newsdesk.kernels import linear
+from newsdesk.kernels import cnn, linear
 from newsdesk.kernels.lookup import TokenLookup, to_lists, to_matrix
 from newsdesk.kernels.network import Network
 from newsdesk.operators.tfidf import TfIdf
@@ -37,6 +38,7 @@ class SequenceClassifier:
     weights: np.ndarray
     lookup: TokenLookup
     row_token_ids: np.ndarray
+    class_names: tuple[str, ...]
 
     def logits(self, spark: SparkSession) -> Column:
         network, lookup = self.network, self.lookup
@@ -61,6 +63,10 @@ class LinearClassifier:
     coefficients: np.ndarray
     bias: np.ndarray
 
+    @property
+    def class_names(self) -> tuple[str, ...]:
+        return numbered_names(len(self.bias))
+
     def logits(self, spark: SparkSession) -> Column:
         model = spark.sparkContext.broadcast(
             (self.tfidf.tokens, self.tfidf.idf, self.coefficients, self.bias)
@@ -111,6 +117,26 @@ def predict_encoded(rows: DataFrame, model: SequenceClassifier) -> DataFrame:
     return scored.withColumn("prediction", argmax("logits"))
 
 
+def explain_errors(errors: DataFrame, model: SequenceClassifier) -> DataFrame:
+    """Add a CNN's ``margin`` of ``prediction`` over ``label``, and the phrase that adds most to it.
+
+    The ``phrase`` of ``tokens`` begins at ``start_pos``, and ``push`` is its part of the margin.
+    """
+    network, lookup = model.network, model.lookup
+    weights = errors.sparkSession.sparkContext.broadcast(model.weights)
+
+    @F.arrow_udf("margin double, start_pos int, push double")
+    def strongest_window(tokens: pa.Array, predictions: pa.Array, labels: pa.Array) -> pa.Array:
+        ids = lookup.encode(tokens, network.max_length)
+        found = network.explain(weights.value, ids, predictions.to_numpy(), labels.to_numpy())
+        return pa.StructArray.from_arrays(found, ["margin", "start_pos", "push"])
+
+    window = strongest_window(F.slice("tokens", 1, network.max_length), "prediction", "label")
+    phrase = F.array_join(F.slice("tokens", F.col("_window.start_pos") + 1, cnn.FILTER_WIDTH), " ")
+    explained = errors.withColumn("_window", window)
+    return explained.select(*errors.columns, "_window.*", phrase.alias("phrase"))
+
+
 def predict_with_each(documents: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """``model, row_id, label, prediction`` for several models, from one pass over the texts."""
     spark = documents.sparkSession

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.cluster import spread
+from newsdesk.defaults import N_CLASSES
 from newsdesk.operators.corpus import in_split, labelled, with_tokens
 from newsdesk.operators.evaluation import stored_predictions
 from newsdesk.sources.tables import read_corpus, read_table
@@ -18,9 +19,11 @@ def documents(spark: SparkSession, data_dir: str, split: str | None = None) -> D
     return as_documents(articles(spark, data_dir, split))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+def labelled_documents(
+    spark: SparkSession, data_dir: str, split: str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Documents with a valid label, which is turned into the 0-based class."""
-    return labelled(documents(spark, data_dir, split))
+    return labelled(documents(spark, data_dir, split), n_classes)
 
 
 def as_documents(corpus: DataFrame) -> DataFrame:

@@ -6,16 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import concurrently, spread
-from newsdesk.defaults import EXPERIMENT_MAX_TOKENS, MAX_LENGTH, MAX_TOKENS, SEED, UNKNOWN_ID
-from newsdesk.functions import text
+from newsdesk.defaults import (
+    EXPERIMENT_MAX_TOKENS,
+    MAX_LENGTH,
+    MAX_TOKENS,
+    N_CLASSES,
+    SEED,
+    UNKNOWN_ID,
+)
 from newsdesk.functions.labels import is_valid_label
 from newsdesk.operators import splitting
-from newsdesk.operators.corpus import in_split, labelled, require_columns, unlabelled
+from newsdesk.operators.corpus import (
+    in_split,
+    labelled,
+    preprocess,
+    require_columns,
+    unlabelled,
+    with_tokens,
+)
 from newsdesk.operators.encoding import Encoder, featurize
 from newsdesk.operators.tfidf import TfIdf
 from newsdesk.plans import inputs
-from newsdesk.sources.tables import read_corpus, read_table, table_path, write_table
-from newsdesk.sources.versions import publishing
+from newsdesk.plans.vocabulary import build_vocabulary
+from newsdesk.sources.model_store import read_vocabulary
+from newsdesk.sources.tables import read_corpus, table_path, write_table
+from newsdesk.sources.versions import job_folder, publishing
 
 ENCODED_SCHEMA = "row_id bigint, split string, label int, n_tokens int, token_ids array<int>"
 VOCABULARY_SCHEMA = "token string, token_id int, n bigint"
@@ -52,6 +67,7 @@ def write_prepared(
     max_tokens: int = EXPERIMENT_MAX_TOKENS,
     max_length: int = MAX_LENGTH,
     seed: int = SEED,
+    n_classes: int = N_CLASSES,
     target: Column | None = None,
 ) -> None:
     """Split off dev, fit the vocabulary on the remaining train rows, and encode all three splits.
@@ -60,7 +76,7 @@ def write_prepared(
     """
     spark = articles.sparkSession
     require_columns(articles, "row_id", "split", "label", "description")
-    usable = labelled(articles)
+    usable, rejected = labelled(articles, n_classes), unlabelled(articles, n_classes)
     if target is not None:
         usable = usable.withColumn("label", target)
 
@@ -79,7 +95,7 @@ def write_prepared(
             lambda: write_table(encoder.vocabulary, folder, "vocabulary"),
         )
 
-    concurrently(spark, encode, lambda: write_table(unlabelled(articles), folder, "quarantine"))
+    concurrently(spark, encode, lambda: write_table(rejected, folder, "quarantine"))
 
 
 def prepare_training_data(
@@ -89,6 +105,7 @@ def prepare_training_data(
     max_tokens: int = EXPERIMENT_MAX_TOKENS,
     max_length: int = MAX_LENGTH,
     seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Go from the raw corpus to id sequences for train, dev and test.
 
@@ -97,7 +114,7 @@ def prepare_training_data(
     """
     articles = inputs.articles(spark, data_dir)
     with publishing(spark, output_dir) as folder:
-        write_prepared(articles, folder, max_tokens, max_length, seed)
+        write_prepared(articles, folder, max_tokens, max_length, seed, n_classes)
     return PreparedCorpus.read(spark, folder).encoded
 
 
@@ -121,7 +138,7 @@ def epoch_batches(
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case each article, keep only ASCII letters, digits and white space, and trim it."""
     articles = spread(inputs.articles(spark, data_dir), "row_id")
-    return articles.select("row_id", text.clean_text("description").alias("cleaned"))
+    return preprocess(articles).select("row_id", F.col("description").alias("cleaned"))
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +150,43 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_with_saved_vocab(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, max_length: int = MAX_LENGTH
 ) -> DataFrame:
-    """Encode every article with an existing vocabulary, and tell what was unknown or cut off."""
-    encoder = Encoder(read_table(spark, model_dir or data_dir, "saved_vocab"))
-    n_known_or_pad = F.size(F.array_remove("token_ids", F.lit(encoder.unknown_id).cast("long")))
+    """Encode every article with an existing vocabulary, and tell what was unknown or cut off.
+
+    ``model_dir`` is a saved model, or the output of a job that fitted a vocabulary.
+    """
+    encoder = Encoder(read_vocabulary(spark, model_dir or data_dir))
     return encoder.transform(inputs.documents(spark, data_dir), max_length).select(
         "row_id",
         "token_ids",
         F.least(F.size("tokens"), F.lit(max_length)).alias("n_kept"),
-        (max_length - n_known_or_pad).alias("n_unknown"),
+        _n_unknown(encoder),
         (F.size("tokens") > max_length).alias("truncated"),
     )
 
 
+def encode_with_fitted_vocab(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_dir: str | None = None,
+) -> DataFrame:
+    """Encode each feed message with a vocabulary that was fitted on the corpus and written.
+
+    That is the one in ``vocabulary_dir``; without it, one is first built in ``output_dir``.
+    """
+    if vocabulary_dir is None:
+        vocabulary_dir = job_folder(spark, output_dir)
+        build_vocabulary(spark, data_dir, vocabulary_dir)
+    encoder = Encoder(read_vocabulary(spark, vocabulary_dir))
+    feed = read_corpus(spark, data_dir, "news_feed")
+    # The encoder needs a unique row_id, which an article with several messages is not.
+    messages = feed.selectExpr("message_id AS row_id", "row_id AS article", "description").distinct()
+    encoded = encoder.transform(with_tokens(messages))
+    return encoded.select("row_id", "article", "token_ids", _n_unknown(encoder)).toDF(
+        "message_id", "row_id", "token_ids", "n_unknown"
+    )
+
+
 def featurize_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_tokens: int = MAX_TOKENS
 ) -> DataFrame:
@@ -174,6 +216,11 @@ def tfidf_vectors(
     return documents.select("row_id", F.inline(tfidf.terms()))
 
 
+def _n_unknown(encoder: Encoder) -> Column:
+    others = F.array_remove("token_ids", F.lit(encoder.unknown_id).cast("long"))
+    return (F.size("token_ids") - F.size(others)).alias("n_unknown")
+
+
 def _labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     train = inputs.articles(spark, data_dir, "train").where(is_valid_label())
     return train.select("row_id", F.col("label").cast("int"))

@@ -43,6 +43,16 @@ def refresh_vocabulary(
     Messages about test articles are not used. Each run writes the next version of ``vocabulary``;
     the saved one stays as it is.
     """
+    fitted, counts = refit_vocabulary(spark, data_dir, max_tokens)
+    with publishing(spark, output_dir) as folder:
+        new = write_table(fitted, folder, "vocabulary")
+    return vocabulary.compare_vocabularies(read_table(spark, data_dir, "saved_vocab"), new, counts)
+
+
+def refit_vocabulary(
+    spark: SparkSession, data_dir: str, max_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of each training article's newest text, and the token counts behind it."""
     articles = inputs.articles(spark, data_dir)
     feed = read_corpus(spark, data_dir, "news_feed")
     revised = newest_messages(feed.select("row_id", "sent_at", "message_id", "description")).join(
@@ -53,10 +63,7 @@ def refresh_vocabulary(
     )
     texts = unrevised.select("row_id", "description").union(revised.select("row_id", "description"))
     counts = materialize(vocabulary.count_tokens(with_tokens(texts)))
-    fitted = vocabulary.with_reserved_entries(vocabulary.rank_tokens(counts, max_tokens))
-    with publishing(spark, output_dir) as folder:
-        new = write_table(fitted, folder, "vocabulary")
-    return vocabulary.compare_vocabularies(read_table(spark, data_dir, "saved_vocab"), new, counts)
+    return vocabulary.with_reserved_entries(vocabulary.rank_tokens(counts, max_tokens)), counts
 
 
 def vocabulary_coverage(

@@ -14,29 +14,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk import files
 from newsdesk.cluster import collect_bounded, concurrently
-from newsdesk.defaults import N_CLASSES, PAD, UNKNOWN
+from newsdesk.defaults import CLASS_NAMES, PAD, UNKNOWN
 from newsdesk.kernels.layers import Tensors, as_tensors
 from newsdesk.kernels.lookup import TokenLookup, list_sizes, to_lists, to_matrix
 from newsdesk.kernels.network import KERNELS, Network
 from newsdesk.operators.classifiers import LinearClassifier, SequenceClassifier
 from newsdesk.operators.encoding import build_lookup
 from newsdesk.operators.tfidf import TfIdf
-from newsdesk.sources.tables import read_table, write_table
+from newsdesk.sources.tables import read_table, table_path, write_table
+from newsdesk.sources.versions import current_folder
 
 TOKEN_COLUMNS = {"cnn": ["cnn_vector"], "lstm": ["lstm_vector"], "linear": ["idf", "linear_coef"]}
 MAX_MODEL_TOKENS = 1_000_000
 MAX_TENSORS = 100
 
-# How a network reads its input, which its weights don't reveal. Without it the defaults hold.
+# A model's classes, and how a network reads its input. Without the file the defaults hold.
 SETTINGS_FILE = "network.json"
 
 
 def load_models(
-    spark: SparkSession, folder: str, kinds: Sequence[str], n_classes: int = N_CLASSES
+    spark: SparkSession, folder: str, kinds: Sequence[str]
 ) -> dict[str, SequenceClassifier | LinearClassifier]:
     """Load some of "cnn", "lstm" and "linear". Missing or misshapen weights raise ValueError."""
     unknown = [kind for kind in kinds if kind not in TOKEN_COLUMNS]
@@ -49,16 +50,27 @@ def load_models(
         lambda: collect_bounded(read_table(spark, folder, "layer_weights"), MAX_TENSORS, "tensors"),
         lambda: _read_settings(spark, folder),
     )
-    saved = _SavedTables(lookup, token_weights, layers, n_classes)
+    saved = _SavedTables(lookup, token_weights, layers, tuple(settings.pop("class_names")))
     return {
         kind: saved.network(kind, settings) if kind in KERNELS else saved.linear() for kind in kinds
     }
 
 
 def load_model(
-    spark: SparkSession, folder: str, kind: str, n_classes: int = N_CLASSES
+    spark: SparkSession, folder: str, kind: str
 ) -> SequenceClassifier | LinearClassifier:
-    return load_models(spark, folder, [kind], n_classes)[kind]
+    return load_models(spark, folder, [kind])[kind]
+
+
+def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """``token`` and ``token_id`` of a saved model, or as a job fitted and wrote them.
+
+    ``folder`` is a model folder, a job's output folder, or one version of that job's results.
+    """
+    for name in ("saved_vocab", "vocabulary"):
+        if files.exists(spark, table_path(folder, name)):
+            return read_table(spark, folder, name).selectExpr("token", "bigint(token_id) token_id")
+    return read_vocabulary(spark, current_folder(spark, folder))
 
 
 def load_tfidf(spark: SparkSession, folder: str) -> TfIdf:
@@ -67,18 +79,21 @@ def load_tfidf(spark: SparkSession, folder: str) -> TfIdf:
 
 
 def save_network(spark: SparkSession, model: SequenceClassifier, folder: str) -> None:
-    network = model.network
-    tensors = as_tensors(model.weights.astype(np.float32), network.shapes)
-    embedding = to_lists(tensors.pop("embedding"))
-    _write_tables(
-        spark,
-        folder,
-        {"token": model.lookup.tokens, "token_id": model.row_token_ids[model.lookup.ids]},
-        {"token_id": model.row_token_ids, f"{network.kind}_vector": embedding},
-        {f"{network.kind}.{name}": tensor for name, tensor in tensors.items()},
-    )
-    settings = {"max_length": network.max_length, "masked": network.masked}
-    files.write_bytes(spark, files.join(folder, SETTINGS_FILE), json.dumps(settings).encode())
+    save_networks(spark, [model], folder)
+
+
+def save_networks(spark: SparkSession, models: Sequence[SequenceClassifier], folder: str) -> None:
+    """Save networks of different kinds that share their vocabulary, classes and way of reading."""
+    first, embeddings, layers = models[0], {}, {}
+    for model in models:
+        kind = model.network.kind
+        tensors = as_tensors(model.weights.astype(np.float32), model.network.shapes)
+        embeddings[f"{kind}_vector"] = to_lists(tensors.pop("embedding"))
+        layers |= {f"{kind}.{name}": tensor for name, tensor in tensors.items()}
+    vocabulary = {"token": first.lookup.tokens, "token_id": first.row_token_ids[first.lookup.ids]}
+    _write_tables(spark, folder, vocabulary, {"token_id": first.row_token_ids} | embeddings, layers)
+    network = first.network
+    _write_settings(spark, folder, first, max_length=network.max_length, masked=network.masked)
 
 
 def save_linear(spark: SparkSession, model: LinearClassifier, folder: str) -> None:
@@ -100,6 +115,7 @@ def save_linear(spark: SparkSession, model: LinearClassifier, folder: str) -> No
         },
         {"linear.bias": model.bias.astype(np.float32)},
     )
+    _write_settings(spark, folder, model)
 
 
 class _SavedTables(NamedTuple):
@@ -108,13 +124,18 @@ class _SavedTables(NamedTuple):
     lookup: TokenLookup
     token_weights: pa.Table
     layers: pa.Table
-    n_classes: int
+    class_names: tuple[str, ...]
+
+    @property
+    def n_classes(self) -> int:
+        return len(self.class_names)
 
     def network(self, kind: str, settings: dict) -> SequenceClassifier:
         vectors = self.token_weights[f"{kind}_vector"]
         embed_dim = int(list_sizes(vectors).max())
         if embed_dim == 0:
             raise ValueError(f"The weights {kind}_vector are missing.")
+        self._tensor(f"{kind}.fc.bias", (self.n_classes,))
         network = Network(
             kind,
             n_tokens=len(vectors),
@@ -132,7 +153,7 @@ class _SavedTables(NamedTuple):
         ]
         weights = np.concatenate([tensor.ravel() for tensor in tensors])
         row_token_ids = self.token_weights["token_id"].to_numpy()
-        return SequenceClassifier(network, weights, self.lookup, row_token_ids)
+        return SequenceClassifier(network, weights, self.lookup, row_token_ids, self.class_names)
 
     def linear(self) -> LinearClassifier:
         coefficients = to_matrix(self.token_weights["linear_coef"], self.n_classes)
@@ -188,7 +209,15 @@ def _finite(values: np.ndarray, name: str) -> np.ndarray:
 
 def _read_settings(spark: SparkSession, folder: str) -> dict:
     path = files.join(folder, SETTINGS_FILE)
-    return json.loads(files.read_bytes(spark, path)) if files.exists(spark, path) else {}
+    stored = json.loads(files.read_bytes(spark, path)) if files.exists(spark, path) else {}
+    return {"class_names": CLASS_NAMES} | stored
+
+
+def _write_settings(
+    spark: SparkSession, folder: str, model: SequenceClassifier | LinearClassifier, **settings
+) -> None:
+    content = json.dumps({"class_names": model.class_names, **settings})
+    files.write_bytes(spark, files.join(folder, SETTINGS_FILE), content.encode())
 
 
 def _write_tables(

@@ -9,11 +9,10 @@ from newsdesk.functions.dates import utc_date
 from newsdesk.functions.labels import class_name, class_of
 from newsdesk.kernels.lookup import TokenLookup
 from newsdesk.operators.classifiers import predict
-from newsdesk.operators.corpus import LINE_ORDER, newest_messages, triage_lines, with_tokens
+from newsdesk.operators.corpus import newest_messages, triage_lines, with_tokens
 from newsdesk.operators.encoding import build_lookup, count_unknown, encode_tokens
 from newsdesk.operators.vocabulary import MAX_BROADCAST_TOKENS, count_with_documents
-from newsdesk.sources.model_store import load_model
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.model_store import load_model, read_vocabulary
 from newsdesk.sources.versions import job_folder
 from newsdesk.streaming import runner
 
@@ -28,7 +27,6 @@ def stream_ingest_corpus(
     """
     part = F.when(F.col("reason").isNull(), "corpus").otherwise("quarantine")
     arriving = runner.read_stream(spark, data_dir, "news_lines")
-    arriving = arriving.repartition(shuffle_tasks(spark), *LINE_ORDER)
     lines = triage_lines(arriving).withColumn("part", part)
     table = runner.append_to_table(lines, job_folder(spark, output_dir), "lines", ["part", "split"])
     accepted = table.where(F.col("part") == "corpus")
@@ -38,7 +36,10 @@ def stream_ingest_corpus(
 def stream_encode_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Encode each arriving message once, with the saved vocabulary, into the table ``encoded``."""
+    """Encode each arriving message once, with the saved vocabulary, into the table ``encoded``.
+
+    ``model_dir`` is a saved model, or the output of a job that fitted a vocabulary.
+    """
     token_ids = encode_tokens(_saved_lookup(spark, model_dir or data_dir), MAX_LENGTH)
     encoded = _messages(spark, data_dir, "row_id", "label").select(
         "message_id", "row_id", class_of().alias("label"), token_ids.alias("token_ids")
@@ -55,7 +56,8 @@ def stream_classify_feed(
     messages = with_tokens(feed.repartition(shuffle_tasks(spark), "message_id"), "text")
     # Scoring comes first, so that the state holds a class per article instead of its text.
     scored = predict(messages, model).select("row_id", "message_id", "sent_at", "prediction")
-    topics = newest_messages(scored).withColumn("class_name", class_name("prediction"))
+    topic = class_name("prediction", model.class_names)
+    topics = newest_messages(scored).withColumn("class_name", topic)
     return runner.upsert_into_table(topics, job_folder(spark, output_dir), "topics", ["row_id"])
 
 
@@ -100,5 +102,5 @@ def _messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _saved_lookup(spark: SparkSession, model_dir: str) -> TokenLookup:
-    saved = read_table(spark, model_dir, "saved_vocab")
-    return build_lookup(collect_bounded(saved, MAX_BROADCAST_TOKENS, "saved_vocab"))
+    saved = read_vocabulary(spark, model_dir)
+    return build_lookup(collect_bounded(saved, MAX_BROADCAST_TOKENS, "the vocabulary"))

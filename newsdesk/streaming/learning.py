@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from newsdesk import files
 from newsdesk.cluster import staged
+from newsdesk.defaults import N_CLASSES
 from newsdesk.operators.classifiers import predict
 from newsdesk.operators.corpus import labelled, with_tokens
 from newsdesk.operators.joins import look_up
-from newsdesk.operators.online import OnlineLogisticRegression
+from newsdesk.operators.online import STEPS_PER_BATCH, OnlineLogisticRegression
 from newsdesk.plans import inputs
 from newsdesk.sources.checkpoints import read_arrays, write_arrays
 from newsdesk.sources.model_store import load_tfidf, save_linear
@@ -17,14 +18,20 @@ from newsdesk.streaming import runner
 
 
 def stream_train_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_classes: int = N_CLASSES,
+    steps_per_batch: int = STEPS_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a logistic regression learning from labelled messages, and predict the test split.
 
     Its features come from the saved vocabulary and idf values. Messages about test articles are
     not learned from. The model is committed to ``learner`` together with the number of its last
     batch, so a batch that is replayed after a stop is not learned twice. The results hold it as
-    ``model``, for the scoring jobs.
+    ``model``, for the scoring jobs. Each of ``steps_per_batch`` reads all of a batch's messages.
     """
     root = job_folder(spark, output_dir)
     tfidf = load_tfidf(spark, model_dir or data_dir)
@@ -34,7 +41,7 @@ def stream_train_classifier(
     def restore() -> tuple[OnlineLogisticRegression, int]:
         latest = versions.latest()
         if latest is None:
-            return OnlineLogisticRegression.from_zero(tfidf), -1
+            return OnlineLogisticRegression.from_zero(tfidf, n_classes), -1
         arrays, notes = read_arrays(spark, latest.path), latest.notes
         learner = OnlineLogisticRegression(tfidf, **arrays, n_learned=notes["n_learned"])
         return learner, notes["batch_id"]
@@ -48,12 +55,13 @@ def stream_train_classifier(
             # One article may have most of the messages, so only distinct ids are shuffled.
             subjects = messages.select("row_id").distinct()
             with staged(subjects.join(test.select("row_id", "split"), "row_id")) as held_out:
-                learner.learn(look_up(messages, held_out, "row_id").where(F.col("split").isNull()))
+                usable = look_up(messages, held_out, "row_id").where(F.col("split").isNull())
+                learner.learn(usable, steps_per_batch)
         with versions.publish({"batch_id": batch_id, "n_learned": learner.n_learned}) as folder:
             write_arrays(spark, folder, weights=learner.weights, evidence=learner.evidence)
         versions.discard_own(keep=[versions.latest().name])
 
-    feed = labelled(runner.read_stream(spark, data_dir, "news_feed"))
+    feed = labelled(runner.read_stream(spark, data_dir, "news_feed", files_per_batch), n_classes)
     fresh = runner.once_each(feed.select("message_id", "row_id", "label", "text"), ["message_id"])
     runner.for_each_batch(with_tokens(fresh, "text"), root, learn)
 
@@ -61,5 +69,5 @@ def stream_train_classifier(
     with publishing(spark, root) as folder:
         save_linear(spark, learner.classifier(), files.join(folder, "model"))
     n_learned = F.lit(learner.n_learned).cast("long").alias("n_learned")
-    scored = predict(labelled(inputs.as_documents(test)), learner.classifier())
+    scored = predict(labelled(inputs.as_documents(test), n_classes), learner.classifier())
     return scored.select("row_id", "label", "prediction", n_learned)
