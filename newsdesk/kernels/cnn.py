@@ -59,6 +59,18 @@ def backpropagate(
     return loss
 
 
+def window_pushes(
+    weights: Tensors, ids: np.ndarray, lengths: np.ndarray, towards: np.ndarray, away: np.ndarray
+) -> np.ndarray:
+    """Per row and window, what the filters that peak there add to one class's lead over another."""
+    starts = np.zeros((len(ids), len(weights["conv.bias"])), np.int32)
+    features = _pool(weights, *distinct_tokens(ids), lengths, starts)
+    credits = (weights["fc.weight"][towards] - weights["fc.weight"][away]) * features
+    pushes = np.zeros((len(ids), ids.shape[1] - FILTER_WIDTH + 1))
+    np.add.at(pushes, (np.arange(len(ids))[:, None], starts), credits)
+    return pushes
+
+
 def _taps(weights: Tensors) -> np.ndarray:
     """The filters as one (input, filter) matrix per offset."""
     return np.ascontiguousarray(weights["conv.weight"].T)

@@ -87,6 +87,17 @@ class Network:
             for rows, lengths in self._chunks(ids)
         )
 
+    def explain(
+        self, weights: np.ndarray, ids: np.ndarray, towards: np.ndarray, away: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a CNN: each row's lead of one class, the window that adds most, and how much."""
+        tensors = as_tensors(weights.astype(np.float64), self.shapes)
+        pushes = np.empty((len(ids), self.max_length - cnn.FILTER_WIDTH + 1))
+        for rows, lengths in self._chunks(ids):
+            pushes[rows] = cnn.window_pushes(tensors, ids[rows], lengths, towards[rows], away[rows])
+        lead = pushes.sum(axis=1) + tensors["fc.bias"][towards] - tensors["fc.bias"][away]
+        return lead, pushes.argmax(axis=1).astype(np.int32), pushes.max(axis=1)
+
     @property
     def _options(self) -> dict:
         return {"masked": True} if self.masked else {}

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk import files
-from newsdesk.cluster import concurrently, materialize, spread
+from newsdesk.cluster import collect_bounded, concurrently, frees_scratch, materialize, spread
 from newsdesk.defaults import SEED
 from newsdesk.functions.labels import class_name, is_valid_label
-from newsdesk.functions.scores import are_usable_logits
+from newsdesk.functions.scores import are_usable_logits, argmax
 from newsdesk.operators import errors, evaluation
-from newsdesk.operators.corpus import with_tokens
-from newsdesk.operators.ranking import top_per_group
+from newsdesk.operators.convergence import MAX_ITERATIONS
+from newsdesk.operators.corpus import require_columns, with_tokens
+from newsdesk.operators.ranking import number_rows, top_per_group
 from newsdesk.operators.themes import find_themes
 from newsdesk.plans import inputs
-from newsdesk.plans.results import Scoreboard
+from newsdesk.plans.results import MAX_MODELS, Scoreboard
 from newsdesk.sources import reports
 from newsdesk.sources.tables import read_table, write_table
 from newsdesk.sources.versions import publishing
 
 
+@frees_scratch
 def publish_results(
     spark: SparkSession,
     data_dir: str,
@@ -41,6 +43,7 @@ def publish_results(
         )
         scoreboard.write(folder, samples)
         sizes = samples.groupBy("model").agg(F.count("*").cast("int").alias("n_sampled"))
+        sizes = spark.createDataFrame(collect_bounded(sizes, MAX_MODELS, "sample sizes"))
         return scoreboard.summary().join(sizes, "model", "left").fillna({"n_sampled": 0})
 
     with publishing(spark, output_dir) as folder:
@@ -52,19 +55,23 @@ def publish_results(
     return summary
 
 
+@frees_scratch
 def export_misclassified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every model's complete list of test errors, with class names and raw text, as CSV.
 
-    The files are in ``errors``. Errors that belong to no test article go to ``quarantine``.
+    The files are in ``errors``, a header alone for a model without any, and the same rows in the
+    table ``error_list``. Errors that belong to no test article go to ``quarantine``.
     """
     wrong = errors.misclassified(inputs.predictions(spark, data_dir))
     test = inputs.articles(spark, data_dir, "test")
 
     def export(folder: str) -> DataFrame:
-        listed = materialize(_for_export(wrong, test))
-        reports.write_errors_csv(listed, files.join(folder, "errors"))
+        models = read_table(spark, data_dir, "model_scores").select("model").distinct()
+        names = collect_bounded(models, MAX_MODELS, "models")["model"].to_pylist()
+        listed = write_table(_for_export(wrong, test), folder, "error_list")
+        reports.write_errors_csv(listed, files.join(folder, "errors"), names)
         return listed
 
     stray = wrong.join(test, "row_id", "left_anti").withColumn("reason", F.lit("no_test_article"))
@@ -75,12 +82,60 @@ def export_misclassified(
     return listed
 
 
+@frees_scratch
+def guarded_error_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_samples: int | None = None,
+    seed: int = SEED,
+    text_column: str = "title",
+    include_text: bool = True,
+    strict: bool = False,
+) -> DataFrame:
+    """Report every model's errors, with text only if its scores line up with the test split.
+
+    ``pos`` is an error's place among the model's own scores. A model that doesn't have exactly the
+    test articles is reported without text, or with ``strict`` fails the job. All errors are listed
+    unless ``n_samples`` is positive. Writes CSV files to ``errors`` and the table ``error_list``.
+    """
+    test = inputs.articles(spark, data_dir, "test")
+    if include_text:
+        require_columns(test, text_column)
+    usable = is_valid_label(base=0) & are_usable_logits()
+    prediction = F.when(usable, argmax("logits")).alias("prediction")
+    stored = read_table(spark, data_dir, "model_scores")
+    once = materialize(stored.select("model", "row_id", "label", prediction).distinct())
+    if strict:
+        errors.require_aligned(once, test)
+    models = collect_bounded(errors.id_alignment(once, test), MAX_MODELS, "models").to_pylist()
+    given = {row["model"] for row in models if row["lines_up"] and include_text}
+
+    wrong = errors.misclassified(number_rows(once, ["row_id"], ["model"]))
+    drawn = errors.sample_per_model(wrong, n_samples, seed)
+    with_text = F.col("model").isin(sorted(given)).alias("with_text")
+    shown = ["model", "pos", *evaluation.outcome_names(), with_text]
+    listed = drawn.where(~with_text).select(*shown)
+    if include_text:
+        texts = test.select(F.col("row_id").alias("row_index"), F.col(text_column).alias("_text"))
+        matched = drawn.where(with_text).join(texts, F.col("row_id") == F.col("row_index"))
+        described = matched.select(*shown, "row_index", F.col("_text").alias(text_column))
+        listed = described.unionByName(listed, allowMissingColumns=True)
+    with publishing(spark, output_dir) as folder:
+        listed, path = write_table(listed, folder, "error_list"), files.join(folder, "errors")
+        refused = [row["model"] for row in models if row["model"] not in given]
+        reports.write_errors_csv(listed.where("NOT with_text"), path, refused, text=None)
+        if given:
+            reports.write_errors_csv(listed.where("with_text"), path, given, text_column)
+    return listed
+
+
 def sample_errors(
     spark: SparkSession, data_dir: str, n_samples: int = 10, seed: int = SEED
 ) -> DataFrame:
     """Draw a repeatable uniform sample of each model's errors."""
     if n_samples < 1:
-        raise ValueError("n_samples must be at least 1.")
+        raise ValueError("n_samples must be at least 1; export_misclassified lists all errors.")
     wrong = errors.misclassified(inputs.predictions(spark, data_dir))
     totals = wrong.groupBy("model").agg(F.count("*").alias("n_errors"))
     sample_no = F.row_number().over(Window.partitionBy("model").orderBy("row_id"))
@@ -133,18 +188,25 @@ def error_category_tokens(
 
 
 def discover_error_categories(
-    spark: SparkSession, data_dir: str, n_themes: int = 12, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    n_themes: int = 12,
+    seed: int = SEED,
+    max_tokens: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Group every article that some model got wrong into themes of similar wording.
 
     A row per article gives its theme, the theme's size and telling words, how many models erred,
     the true class and the commonest wrong one. Theme -1 holds the articles without telling words.
+    All words count unless ``max_tokens`` limits them, and the themes are refined until they settle.
     """
     predictions = inputs.predictions(spark, data_dir)
     failed = materialize(errors.verdicts_per_article(predictions).where(F.col("n_wrong") > 0))
     texts = spread(inputs.articles(spark, data_dir), "row_id").select("row_id", "description")
     documents = with_tokens(texts.join(failed, "row_id")).drop("description")
-    return find_themes(documents, n_themes, seed=seed).select(
+    limits = {"max_tokens": max_tokens, "max_iterations": max_iterations}
+    return find_themes(documents, n_themes, seed=seed, **limits).select(
         "row_id",
         "theme",
         "theme_words",
@@ -157,14 +219,14 @@ def discover_error_categories(
 
 def _for_export(wrong: DataFrame, test: DataFrame) -> DataFrame:
     described = errors.describe_errors(wrong, test).fillna({"description": ""})
-    return described.select("model", *reports.ERROR_COLUMNS)
+    return described.select("model", *errors.report_columns())
 
 
 def _rejected_scores(stored: DataFrame, test: DataFrame) -> DataFrame:
-    reason = (
-        F.when(~is_valid_label(base=0), "bad_label")
-        .when(~are_usable_logits(), "bad_logits")
-        .when(F.col("split").isNull(), "no_test_article")
-    )
-    matched = stored.distinct().join(test.select("row_id", "split"), "row_id", "left")
-    return matched.withColumn("reason", reason).dropna(subset="reason").drop("split")
+    """Only ids are matched with the articles, and only rejected rows are shuffled with their logits."""
+    reason = F.when(~is_valid_label(base=0), "bad_label").when(~are_usable_logits(), "bad_logits")
+    marked = stored.withColumn("reason", reason)
+    stray_ids = materialize(stored.select("row_id").distinct().join(test, "row_id", "left_anti"))
+    stray = marked.where("reason IS NULL").join(stray_ids, "row_id", "left_semi")
+    rejected = marked.where("reason IS NOT NULL").unionByName(stray)
+    return rejected.fillna({"reason": "no_test_article"}).distinct()

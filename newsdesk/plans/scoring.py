@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import files
-from newsdesk.cluster import collect_bounded, concurrently, materialize, shuffle_tasks
-from newsdesk.defaults import N_CLASSES, SEED
+from newsdesk.cluster import concurrently, frees_scratch, materialize, shuffle_tasks
+from newsdesk.defaults import SEED
 from newsdesk.functions.labels import class_name
 from newsdesk.functions.scores import argmax
 from newsdesk.functions.text import length_band
 from newsdesk.operators import errors
-from newsdesk.operators.classifiers import predict, predict_with_each
-from newsdesk.operators.corpus import labelled, newest_messages, with_tokens
+from newsdesk.operators.classifiers import explain_errors, predict, predict_with_each
+from newsdesk.operators.corpus import labelled, newest_messages, require_columns, with_tokens
 from newsdesk.operators.evaluation import evaluate, with_places
+from newsdesk.operators.ranking import number_rows
 from newsdesk.plans import inputs
 from newsdesk.sources import reports
 from newsdesk.sources.model_store import load_model, load_models
@@ -49,46 +50,68 @@ def evaluate_saved_models(
     Writes the table ``predictions`` and a JSON document per model in ``metrics``.
     """
     models = load_models(spark, model_dir or data_dir, kinds)
-    test = inputs.labelled_documents(spark, data_dir, "test")
+    n_classes = len(models[kinds[0]].class_names)
+    test = inputs.labelled_documents(spark, data_dir, "test", n_classes)
     with publishing(spark, output_dir) as folder:
-        metrics = evaluate(write_table(predict_with_each(test, models), folder, "predictions"))
+        predictions = write_table(predict_with_each(test, models), folder, "predictions")
+        metrics = evaluate(predictions, n_classes=n_classes)
         reports.write_metrics_json(metrics, files.join(folder, "metrics"))
     return metrics.drop("classes")
 
 
+@frees_scratch
 def misclassified_samples(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
     kind: str = "cnn",
-    n_samples: int = 20,
+    n_samples: int | None = 20,
     seed: int = SEED,
+    text_column: str = "description",
+    include_text: bool = True,
 ) -> DataFrame:
     """Draw a sample of a saved model's test errors, with class names and raw text.
 
-    Writes the sample as CSV in ``errors``.
+    A null, zero or negative ``n_samples`` gives all errors. Before text is attached, the predictions
+    must line up with the labelled test articles. Writes CSV to ``errors`` and the table ``sample``.
     """
-    if n_samples < 1:
-        raise ValueError("n_samples must be at least 1.")
-    test = inputs.articles(spark, data_dir, "test")
+    test, text = inputs.articles(spark, data_dir, "test"), text_column if include_text else None
+    require_columns(test, *filter(None, [text]))
     model = load_model(spark, model_dir or data_dir, kind)
-    scored = predict(labelled(inputs.as_documents(test)), model)
+    scorable = labelled(test, len(model.class_names))
+    scored = predict(inputs.as_documents(scorable), model)
     predictions = materialize(scored.select("row_id", "label", "prediction"))
 
     def draw() -> DataFrame:
-        drawn = errors.sample_misclassified(predictions, test, n_samples, seed)
-        return spark.createDataFrame(collect_bounded(drawn, n_samples, "the sample"))
-
-    sample, n_errors = concurrently(spark, draw, errors.misclassified(predictions).count)
-    with publishing(spark, output_dir) as folder:
-        named = sample.withColumn("model", F.lit(kind))
-        reports.write_errors_csv(named, files.join(folder, "errors"), [kind])
-    return sample.select(
-        F.row_number().over(Window.orderBy("pos")).alias("sample_no"),
+        names = model.class_names
+        drawn = errors.sample_misclassified(predictions, test, n_samples, seed, text, names)
+        return number_rows(drawn, ["pos"], name="sample_no")
+
+    guards = [lambda: errors.require_aligned(predictions, scorable)] if text else []
+    sample, n_errors, *_ = concurrently(spark, draw, errors.misclassified(predictions).count, *guards)
+    sample = sample.select(
+        (F.col("sample_no") + 1).cast("int").alias("sample_no"),
         F.lit(n_errors).cast("long").alias("n_errors"),
-        *reports.ERROR_COLUMNS,
+        *errors.report_columns(text),
     )
+    with publishing(spark, output_dir) as folder:
+        sample, path = write_table(sample, folder, "sample"), files.join(folder, "errors")
+        reports.write_errors_csv(sample.withColumn("model", F.lit(kind)), path, [kind], text)
+    return sample
+
+
+def explain_cnn_errors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Show for each test error of the saved CNN the phrase that pushed it most the wrong way."""
+    model = load_model(spark, model_dir or data_dir, "cnn")
+    test = inputs.labelled_documents(spark, data_dir, "test", len(model.class_names))
+    head = F.slice("tokens", 1, model.network.max_length).alias("tokens")
+    # Filters cannot sink below a generator, so each article is scored once.
+    prediction = F.explode_outer(F.array("prediction")).alias("prediction")
+    scored = predict(test, model).select("row_id", "label", prediction, head)
+    return explain_errors(errors.misclassified(scored), model).drop("tokens")
 
 
 def classify_new_articles(
@@ -100,8 +123,10 @@ def classify_new_articles(
     when there is nothing to compare on. Writes the table ``predictions``.
     """
     models = load_models(spark, model_dir or data_dir, ["cnn", "lstm"])
-    test = inputs.labelled_documents(spark, data_dir, "test")
-    winner = with_places(evaluate(predict_with_each(test, models))).where("is_best").first()
+    names = models["cnn"].class_names
+    test = inputs.labelled_documents(spark, data_dir, "test", len(names))
+    metrics = evaluate(predict_with_each(test, models), n_classes=len(names))
+    winner = with_places(metrics).where("is_best").first()
     chosen = winner["model"] if winner else "lstm"
 
     feed = read_corpus(spark, data_dir, "news_feed")
@@ -114,7 +139,7 @@ def classify_new_articles(
         "message_id",
         F.lit(chosen).alias("model"),
         "prediction",
-        class_name("prediction").alias("class_name"),
+        class_name("prediction", names).alias("class_name"),
     )
     with publishing(spark, output_dir) as folder:
         return write_table(topics, folder, "predictions")
@@ -127,7 +152,7 @@ def lstm_padding_effect(
     model = load_model(spark, model_dir or data_dir, "lstm")
     padded, masked = argmax("padded"), argmax("masked")
     return (
-        inputs.labelled_documents(spark, data_dir, "test")
+        inputs.labelled_documents(spark, data_dir, "test", len(model.class_names))
         .select(
             "label",
             length_band(F.size("tokens")).alias("min_tokens"),
@@ -148,5 +173,5 @@ def _score_articles(
     spark: SparkSession, data_dir: str, model_dir: str | None, kind: str
 ) -> DataFrame:
     model = load_model(spark, model_dir or data_dir, kind)
-    logits = (F.get("logits", label).alias(f"logit_{label}") for label in range(N_CLASSES))
+    logits = (F.get("logits", n).alias(f"logit_{n}") for n in range(len(model.class_names)))
     return predict(inputs.documents(spark, data_dir), model).select("row_id", *logits, "prediction")

@@ -6,8 +6,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 
 from newsdesk import files
-
-ERROR_COLUMNS = ("pos", "true_label", "predicted_label", "row_index", "description")
+from newsdesk.operators.errors import report_columns
 
 # Standard CSV: doubled quotes, literal backslashes and untrimmed values.
 CSV_OPTIONS = {
@@ -37,22 +36,24 @@ def write_history_json(histories: DataFrame, path: str) -> None:
     write_json(documents, path, ["model"])
 
 
-def write_errors_csv(errors: DataFrame, path: str, models: Iterable[str] = ()) -> None:
+def write_errors_csv(
+    errors: DataFrame, path: str, models: Iterable[str], text: str | None = "description"
+) -> None:
     """CSV files in a folder per model; taken by name, they list its errors in ascending ``pos``.
 
     A long list is split into ranges, so no model depends on one task. Those of ``models`` that
-    made no error get a file with the header alone.
+    made no error get a file with the header alone. ``path`` may already hold other models.
     """
-    spark = errors.sparkSession
+    spark, columns = errors.sparkSession, report_columns(text)
     (
-        errors.select("model", *ERROR_COLUMNS)
+        errors.select("model", *columns)
         .orderBy("model", "pos")
         .write.partitionBy("model")
         .options(**CSV_OPTIONS)
-        .csv(path)
+        .csv(path, mode="append")
     )
     written = {unquote(name) for name in files.list_names(spark, path)}
     for model in models:
         if f"model={model}" not in written:
             header_only = files.join(path, f"model={quote(model, safe='')}", "part-00000.csv")
-            files.write_bytes(spark, header_only, f"{','.join(ERROR_COLUMNS)}\n".encode())
+            files.write_bytes(spark, header_only, f"{','.join(columns)}\n".encode())

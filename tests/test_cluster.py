@@ -1,5 +1,6 @@
 """Behaviour that only matters on a large cluster: plans, size limits and shared storage."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from newsdesk import cluster, files
 from newsdesk.operators import joins
 from newsdesk.plans import corpus, errors, inputs, metrics, preparation, scoring, vocabulary
+from newsdesk.streaming import feed, runner
 from tests.comparing import assert_matches_sql
 from tests.running import session_settings
 from tests.sql_by_job import SQL_BY_JOB
@@ -108,6 +110,41 @@ def test_only_a_table_of_few_pieces_is_spread(spark, medium_dir, tmp_path, monke
     assert cluster.spread(articles, "row_id") is articles
 
 
+def test_arriving_lines_are_parsed_where_they_are_read(spark, odd_dir, monkeypatch):
+    append, plans = runner.append_to_table, []
+
+    def observed(stream, *arguments):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        return append(stream, *arguments)
+
+    monkeypatch.setattr(runner, "append_to_table", observed)
+    feed.stream_ingest_corpus(spark, odd_dir)
+    assert "Repartition" not in plans[0]
+
+
+def test_scores_are_filtered_before_their_logits_are_shuffled(spark, odd_dir):
+    stored = spark.read.parquet(f"{odd_dir}/model_scores.parquet")
+    plan = final_plan(errors._rejected_scores(stored, inputs.articles(spark, odd_dir, "test")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("Filter")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        corpus.ingest_corpus,
+        errors.publish_results,
+        errors.export_misclassified,
+        scoring.misclassified_samples,
+    ],
+)
+def test_a_job_that_has_published_leaves_no_scratch_table(spark, odd_dir, tmp_path, job):
+    shared = Path(cluster.shared_folder(spark))
+    before = set(shared.iterdir())
+    assert job(spark, odd_dir, tmp_path).collect()
+    assert set(shared.iterdir()) == before
+
+
 def test_collecting_is_bounded(spark):
     assert len(cluster.collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(ValueError, match="at most 4 rows of numbers"):

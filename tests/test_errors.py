@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import small_table
-from newsdesk.operators import errors
+from newsdesk.operators import errors, ranking
+from newsdesk.operators.convergence import ConvergenceWarning
 from newsdesk.operators.corpus import with_tokens
 from newsdesk.operators.themes import NO_THEME, find_themes
 from newsdesk.plans import errors as jobs
+from newsdesk.plans import scoring
 from newsdesk.plans.errors_sql import ALL_ERRORS, TEST_ERRORS
 from newsdesk.sources.versions import current_folder
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of, run_sql
@@ -33,7 +35,8 @@ def test_exported_files_hold_each_models_errors_in_order(spark, odd_dir, all_lis
         jobs.export_misclassified(spark, odd_dir, tmp_path)
     folder = Path(current_folder(spark, tmp_path))
     assert len(list(folder.glob("errors/model=constant/part-*"))) > 1
-    assert per_model(folder / "errors", read_csv) == all_listed
+    without_errors = dict.fromkeys(["007", "perfect: two", "broken"], [])
+    assert per_model(folder / "errors", read_csv) == all_listed | without_errors
     n_stray = len(run_sql(ALL_ERRORS, odd_dir)) - sum(map(len, all_listed.values()))
     assert len(read_rows(folder, "quarantine")) == n_stray > 0
 
@@ -111,6 +114,74 @@ def test_alignment_needs_the_same_ids_not_just_as_many(spark):
         errors.require_aligned(small_table(spark, [(1,), (1,)], "row_id long"), articles)
 
 
+def headers(spark, output_dir) -> dict[str, set[str]]:
+    def first_lines(folder):
+        return {part.read_text().split("\n")[0] for part in folder.glob("part-*")}
+
+    return per_model(Path(current_folder(spark, output_dir)) / "errors", first_lines)
+
+
+def test_a_saved_models_errors_can_all_be_listed_with_any_text_or_none(spark, odd_dir, tmp_path):
+    job, short = scoring.misclassified_samples, "pos,true_label,predicted_label"
+    titled = job(spark, odd_dir, tmp_path, n_samples=None, text_column="title").collect()
+    assert sorted(row.sample_no for row in titled) == list(range(1, titled[0].n_errors + 1))
+    assert headers(spark, tmp_path) == {"cnn": {f"{short},row_index,title"}}
+    bare = job(spark, odd_dir, tmp_path, n_samples=0, text_column="none", include_text=False)
+    assert sorted(bare.collect()) == sorted(row[:5] for row in titled)
+    assert headers(spark, tmp_path) == {"cnn": {short}}
+    with pytest.raises(ValueError, match="Missing columns"):
+        job(spark, odd_dir, text_column="none")
+
+
+def test_no_text_is_attached_when_ids_repeat(spark, odd_tables, tmp_path):
+    data_dir = write_tables(tmp_path, odd_tables | {"news_articles": odd_tables["news_articles"] * 2})
+    with pytest.raises(ValueError, match="not aligned"):
+        scoring.misclassified_samples(spark, data_dir)
+
+
+def test_only_models_that_line_up_get_text(spark, odd_tables, tmp_path):
+    ids = sorted(a["row_id"] for a in odd_tables["news_articles"] if a["split"] == "test")
+    scores = [
+        odd_tables["model_scores"][0] | {"model": model, "row_id": n, "label": label}
+        for model, label, scored in [("whole", 1, ids), ("right", 0, ids), ("partial", 1, ids[1:])]
+        for n in scored
+    ]
+    scores = [score | {"logits": [1, 0, 0, 0]} for score in scores]
+    data_dir = write_tables(tmp_path / "data", odd_tables | {"model_scores": scores})
+    rows = jobs.guarded_error_report(spark, data_dir, tmp_path, n_samples=3).collect()
+    assert Counter((r.model, r.with_text) for r in rows) == {("whole", True): 3, ("partial", False): 3}
+    assert all(row.row_index == ids[row.pos] for row in rows if row.with_text)
+    short = "pos,true_label,predicted_label"
+    long = {f"{short},row_index,title"}
+    assert headers(spark, tmp_path) == {"whole": long, "right": long, "partial": {short}}
+
+    assert "title" not in jobs.guarded_error_report(spark, data_dir, include_text=False).columns
+    with pytest.raises(ValueError, match=f"{len(ids) - 1} rows of partial .* {len(ids)} articles"):
+        jobs.guarded_error_report(spark, data_dir, strict=True)
+    with pytest.raises(ValueError, match="Missing columns"):
+        jobs.guarded_error_report(spark, data_dir, text_column="none")
+
+
+@pytest.mark.parametrize("few", [100, 0])
+def test_positions_by_counting_equal_those_by_numbering(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_ROWS", few)
+    wanted = small_table(spark, [(-30,), (0,), (1,), (3,), (3,), (27,), (99,)], "id long")
+    found = ranking.positions_among(wanted, spark.range(-30, 30, 3), "id")
+    placed = found.join(wanted, "id", "left_semi")
+    assert sorted(placed.collect()) == [(-30, 0), (0, 10), (3, 11), (27, 19)]
+
+
+def test_long_top_lists_are_cut_in_parts(spark):
+    rows = spark.range(5000).withColumn("group", F.col("id") % 10 == 0)
+    top = ranking.top_per_group(rows, ["group"], ["id"], 1800)
+    assert dict(top.groupBy("group").agg(F.max("id")).collect()) == {True: 4990, False: 1999}
+
+
+def test_themes_that_have_not_settled_are_reported(spark, odd_dir):
+    with pytest.warns(ConvergenceWarning, match="K-means"):
+        jobs.discover_error_categories(spark, odd_dir, max_iterations=1)
+
+
 def test_every_misclassified_article_gets_one_theme(spark, odd_dir):
     rows = jobs.discover_error_categories(spark, odd_dir, n_themes=4).collect()
     wrong = run_sql(f"FROM news_articles SEMI JOIN ({ALL_ERRORS}) USING (row_id)", odd_dir)
