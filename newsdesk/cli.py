@@ -4,11 +4,13 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from newsdesk import files
 from newsdesk.cluster import build_session
+from newsdesk.operators.baselines import BaselineSettings
 from newsdesk.plans import (
     baselines,
     corpus,
@@ -19,6 +21,7 @@ from newsdesk.plans import (
     preparation,
     scoring,
     training,
+    upkeep,
     vocabulary,
 )
 from newsdesk.plans.stages import TRAINING_SETTINGS
@@ -33,6 +36,7 @@ JOB_MODULES = (
     vocabulary,
     training,
     baselines,
+    upkeep,
     scoring,
     metrics,
     errors,
@@ -42,6 +46,9 @@ JOB_MODULES = (
     learning,
 )
 
+# The names that a job accepts, by what it calls its further keywords.
+KEYWORDS = {"settings": TRAINING_SETTINGS, "baseline_settings": tuple(asdict(BaselineSettings()))}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need nothing but a session and a data folder."""
@@ -113,7 +120,7 @@ def _settings_of(job: Callable) -> dict[str, str]:
     settings = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind == parameter.VAR_KEYWORD:
-            settings |= {field: field for field in TRAINING_SETTINGS}
+            settings |= {field: field for field in KEYWORDS[name]}
         elif parameter.default is not parameter.empty and name != "output_dir":
             settings[name] = f"{name}={json.dumps(parameter.default)}"
     return settings
