@@ -6,18 +6,22 @@ node's range and contains its position has the node's hash as its min-hash (Peng
 Only about ``2n / width`` nodes of a text of ``n`` tokens span a passage of ``width`` tokens.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from newsdesk.llm.spans import Span, true_runs
+from newsdesk.llm.spans import Span, expand_ranges, true_runs, word_bytes
 
 # Odd multipliers: the golden ratio at two widths, and those of the SplitMix64 generator.
 GOLDEN_32, GOLDEN_64 = 0x9E3779B1, 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 LOW_HALF = np.uint64(2**32 - 1)
+LOWEST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+
+# Words lie between ASCII white space, and A-Z counts as a-z.
+NORMAL_BYTES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
 
 class Windows(NamedTuple):
@@ -28,14 +32,17 @@ class Windows(NamedTuple):
     signature: np.ndarray
 
 
-def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    """The tokens of a text: a hash for every run of ``shingle_words`` words."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+def shingle_hashes(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]:
+    """The tokens of each text: a hash for every run of ``shingle_words`` words."""
+    joined = b" ".join([*texts, b" " * 8]).translate(NORMAL_BYTES)
+    starts, ends = word_bytes(joined).T
+    words = _word_hashes(joined, starts, ends)
     hashes = np.zeros(max(len(words) - shingle_words + 1, 0), np.uint64)
     for start in range(shingle_words):
         hashes *= np.uint64(GOLDEN_64)
         hashes += words[start : start + len(hashes)]
-    return hashes
+    bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return [hashes[low : max(high - shingle_words + 1, low)] for low, high in pairwise(bounds)]
 
 
 def permute(tokens: np.ndarray, hash_no: int) -> np.ndarray:
@@ -109,6 +116,17 @@ def positions_in(values: np.ndarray, source: np.ndarray) -> np.ndarray:
     return np.where(source[nearest] == values, nearest, -1)
 
 
+def _word_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per word, the sum of its 8-byte blocks, each hashed together with its place."""
+    n_blocks = (ends - starts + 7) >> 3
+    offsets = expand_ranges(np.zeros_like(starts), n_blocks) * 8
+    places = np.repeat(starts, n_blocks) + offsets
+    from_each_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    n_bytes = np.minimum(np.repeat(ends, n_blocks) - places, 8)
+    blocks = permute(from_each_byte[places] & LOWEST_BYTES[n_bytes], 0) + offsets.view(np.uint64)
+    return np.add.reduceat(permute(blocks, 0), np.cumsum(n_blocks) - n_blocks)
+
+
 def _tree_levels(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """The nodes ``(low, center, high)`` that span ``width`` tokens, for all texts level by level."""
     # The lower half of a priority is a scrambled position. It tells where a minimum lies, and it

@@ -1,7 +1,6 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton."""
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -20,9 +19,8 @@ WINDOW_WORDS = 10
 # An automaton takes up to about 50 bytes of memory for each byte of its patterns.
 MAX_PATTERN_BYTES = 4 * 2**20
 
-# Words are runs of ASCII letters, digits and any characters beyond ASCII.
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+# Words are runs of ASCII letters, digits and any characters beyond ASCII; all else becomes a space.
+NORMAL_BYTES = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
 
 FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>,"
@@ -126,5 +124,5 @@ def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict]
         hits += [(span["start"], span["end"]) for span in part["word_spans"]]
 
     hits = merge_spans(hits)
-    spans = character_spans(text.decode(errors="replace"), WORD, hits)
+    spans = character_spans(text, NORMAL_BYTES, hits)
     return len(words), sum(end - start for start, end in hits), sorted(item_ids), hits, spans

@@ -9,7 +9,6 @@
    themselves by an exact hash, so that a merely similar first document hides no exact repeat.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from newsdesk.cluster import materialize
 from newsdesk.llm.columns import add_columns, arrow_schema, row_by_row, slices, unused_name, utf8
 from newsdesk.llm.compact_windows import (
+    NORMAL_BYTES,
     compact_windows,
     intersect,
     passage_hashes,
@@ -33,8 +33,6 @@ from newsdesk.llm.compact_windows import (
 from newsdesk.llm.shuffles import Store, intermediate_tables, join_skewed
 from newsdesk.llm.spans import character_spans, merge_spans, true_runs
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
 # Half of a shingle's hash is enough to compare two passages.
 SHORT_TOKEN = np.dtype("<u4")
 
@@ -128,7 +126,7 @@ def _windows(
     search: PassageSearch, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in slices(batch)):
-        texts = [shingle_hashes(text, search.shingle_words) for text in part["text"].to_pylist()]
+        texts = shingle_hashes(part["text"].to_pylist(), search.shingle_words)
         tokens, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
         for band in range(search.n_bands):
             hash_nos = range(band * search.band_hashes, (band + 1) * search.band_hashes)
@@ -196,13 +194,14 @@ def _needed_tokens(
     end = F.max("last") + search.width
     needed = store(sides.groupBy("doc_id").agg(F.min("first").alias("offset"), end.alias("end")))
 
-    def tokens(text: bytes, offset: int, end: int) -> tuple:
-        hashes = shingle_hashes(text, search.shingle_words)[offset:end]
-        return ((hashes >> np.uint64(32)).astype(SHORT_TOKEN).tobytes(),)
+    def tokens(column: pa.Array, offsets: pa.Array, ends: pa.Array) -> tuple:
+        hashed = shingle_hashes(column.to_pylist(), search.shingle_words)
+        ranges = zip(hashed, offsets.to_pylist(), ends.to_pylist())
+        return ([(own[start:end] >> 32).astype(SHORT_TOKEN).tobytes() for own, start, end in ranges],)
 
     inputs = [F.col("text"), F.col("offset"), F.col("end")]
     involved = texts.join(needed, "doc_id")
-    hashed = add_columns(involved, inputs, "tokens binary", lambda: row_by_row(tokens))
+    hashed = add_columns(involved, inputs, "tokens binary", lambda: tokens)
     return hashed.select("doc_id", "offset", "tokens")
 
 
@@ -236,7 +235,7 @@ def _cut(text: bytes | None, repeats: list[dict] | None) -> tuple:
         return None, 0, []
     original = text.decode(errors="replace")
     words = merge_spans((span["start"], span["end"]) for span in repeats)
-    spans = character_spans(original, WORD, words)
+    spans = character_spans(text, NORMAL_BYTES, words)
     edges = [0, *(edge for span in spans for edge in span), len(original)]
     rest = "".join(original[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return rest, sum(end - start for start, end in words), spans

@@ -1,6 +1,5 @@
 """Half-open ranges of words, bytes and characters."""
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -31,8 +30,15 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def character_spans(text: str, word: re.Pattern, word_spans: Iterable[Span]) -> list[Span]:
-    """Where ranges of words lie in ``text``, from a first word's start to a last word's end."""
-    words = np.fromiter((match.span() for match in word.finditer(text)), np.dtype((np.int64, 2)))
+def word_bytes(normalized: bytes) -> np.ndarray:
+    """A row ``(start, end)`` for each word of a text in which all separators have become spaces."""
+    return true_runs(np.frombuffer(normalized, np.uint8) != ord(" "))
+
+
+def character_spans(text: bytes, normal_bytes: bytes, word_spans: Iterable[Span]) -> list[Span]:
+    """The code points that ranges of words cover in UTF-8 ``text``, split after this translation."""
+    continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
+    words = word_bytes(text.translate(normal_bytes))
     covered = (words[start:end] for start, end in word_spans)
-    return [(int(run[0, 0]), int(run[-1, 1])) for run in covered if len(run)]
+    edges = np.array([(run[0, 0], run[-1, 1]) for run in covered if len(run)], int)
+    return list(map(tuple, (edges - continuing.searchsorted(edges)).tolist()))
