@@ -30,7 +30,7 @@ from newsdesk.llm.compact_windows import (
     shingle_hashes,
     similar_passages,
 )
-from newsdesk.llm.shuffles import Store, intermediate_tables, join_skewed
+from newsdesk.llm.shuffles import Store, broadcast_if_small, intermediate_tables, join_skewed
 from newsdesk.llm.spans import character_spans, merge_spans, true_runs
 
 # Half of a shingle's hash is enough to compare two passages.
@@ -200,7 +200,7 @@ def _needed_tokens(
         return ([(own[start:end] >> 32).astype(SHORT_TOKEN).tobytes() for own, start, end in ranges],)
 
     inputs = [F.col("text"), F.col("offset"), F.col("end")]
-    involved = texts.join(needed, "doc_id")
+    involved = texts.join(broadcast_if_small(needed), "doc_id")
     hashed = add_columns(involved, inputs, "tokens binary", lambda: tokens)
     return hashed.select("doc_id", "offset", "tokens")
 

@@ -6,7 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import staged
+from newsdesk.cluster import estimated_bytes, staged
+from newsdesk.operators.joins import MAX_BROADCAST_BYTES
 
 HOT_KEYS = 10_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,6 +29,11 @@ def intermediate_tables(rows: DataFrame) -> Iterator[Store]:
         yield lambda table: stack.enter_context(staged(table))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its files are small; a larger one is shuffled."""
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join stored ``rows`` to a stored table with one short row per key and its count ``n_rows``.
 
