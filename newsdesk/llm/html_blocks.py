@@ -8,8 +8,9 @@ content of the container around them, and inline markup is just text. Broken mar
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise, takewhile
 
 from xxhash import xxh3_64_intdigest
 
@@ -58,6 +59,7 @@ class Container:
     """``path`` is equal for the containers in the same place on different pages."""
 
     path: int
+    kind: str = ""
     parent: "Container | None" = None
     is_marked_furniture: bool = False
     in_article: bool = False
@@ -65,12 +67,20 @@ class Container:
     layout: list[str] = field(default_factory=list)
     n_children: dict[str, int] = field(default_factory=dict)
 
+    def lineage(self) -> Iterator["Container"]:
+        """This container and those around it, from the inside out."""
+        container = self
+        while container:
+            yield container
+            container = container.parent
+
 
 @dataclass(slots=True)
 class Block:
     container: Container
     text: str
     link_chars: int
+    is_headline: bool
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -90,6 +100,32 @@ def read_blocks(page: str) -> list[Block]:
     return reader.finish()
 
 
+def main_branch(blocks: Sequence[Block]) -> Sequence[Block]:
+    """The blocks of the smallest branch that holds both the headline and the longest content.
+
+    That leaves out comments and teasers which no name gives away. The branch is widened to a
+    declared article around it, or else to its siblings if they are of its kind, as sections are.
+    """
+    lengths: Counter[Container] = Counter()
+    for block in blocks:
+        lengths[block.container] += 0 if block.is_headline else len(block.text)
+    headline = next((block for block in blocks if block.is_headline), None)
+    if headline is None or len(lengths) == 1:
+        return blocks
+    above_headline = set(headline.container.lineage())
+    shared = [outer for outer in max(lengths, key=lengths.get).lineage() if outer in above_headline]
+    root = next((outer for outer in shared if outer.kind.startswith("article")), None)
+    if root is None:
+        has_its_like = len(shared) > 1 and shared[1].n_children[shared[0].kind] > 1
+        root = shared[1] if has_its_like else shared[0]
+
+    is_inside = {outer: outer is root for outer in root.lineage()}
+    for container in lengths:
+        nearest = next(outer for outer in container.lineage() if outer in is_inside)
+        is_inside[container] = is_inside[nearest]
+    return [block for block in blocks if is_inside[block.container]]
+
+
 def _tags(page: str) -> Iterator[tuple[str, str, str, str]]:
     """The text before each tag, and the tag's slash, name and attributes."""
     position = 0
@@ -132,7 +168,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self._blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self._blocks.append(Block(self._open[-1][1], text, link_chars, self._n_open["h1"] > 0))
         self._texts, self._link_chars = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -151,7 +188,7 @@ class _Reader:
             container.n_children[kind] = place = container.n_children.get(kind, 0) + 1
             path = xxh3_64_intdigest(f"{kind}#{place}".encode(), container.path)
             in_article = container.in_article or name in ("article", "main")
-            container = Container(path, container, is_marked, in_article)
+            container = Container(path, kind, container, is_marked, in_article)
             self._containers.append(container)
         if name == "main" or (name == "h1" and self._n_open["article"]):
             self._note_article_in(container)
@@ -169,17 +206,25 @@ class _Reader:
     def finish(self) -> list[Block]:
         """Furniture is what is marked so, and all outside the article if there is one with text."""
         self.end_block()
-        for container in self._containers[1:]:
-            is_marked = container.is_marked_furniture and container not in self._around_article
-            container.is_furniture = is_marked or container.parent.is_furniture
         holders = [block.container for block in self._blocks]
+        self._spread_marks()
+        if all(holder.is_furniture for holder in holders):
+            # Then a name such as "ad-free" has misled: take a headline with text under it.
+            for block, following in pairwise(self._blocks):
+                if block.is_headline and block.container in following.container.lineage():
+                    self._note_article_in(block.container)
+            self._spread_marks()
         if any(holder.in_article and not holder.is_furniture for holder in holders):
             for holder in holders:
                 holder.is_furniture |= not holder.in_article
         return self._blocks
 
-    def _note_article_in(self, container: Container | None) -> None:
+    def _spread_marks(self) -> None:
+        for container in self._containers[1:]:
+            is_marked = container.is_marked_furniture and container not in self._around_article
+            container.is_furniture = is_marked or container.parent.is_furniture
+
+    def _note_article_in(self, container: Container) -> None:
         """Whatever wraps the main content is no furniture, be it a form or a ``div.sidebar-left``."""
-        while container and container not in self._around_article:
-            self._around_article.add(container)
-            container = container.parent
+        unseen = takewhile(lambda outer: outer not in self._around_article, container.lineage())
+        self._around_article.update(outer for outer in unseen if not outer.kind.startswith("header"))

@@ -2,10 +2,11 @@
 
 The pages of a host are merged into one tree, with a node for each place in their layout. What a
 template fills is alike from page to page, and what an author writes differs, so entropy tells them
-apart. For a node that has text on ``m`` pages, in logarithms to the base ``m + 1``:
+apart. For a node that has text on ``m`` pages:
 
-- *presentation* is the entropy of the layouts that its children have on those pages;
-- *content* is one minus the entropy with which a text is spread over them, averaged over its texts.
+- *presentation* is the entropy, to the base ``m + 1``, of the layouts that its children have there;
+- *content* is ``exp(-H)``, where ``H`` is the entropy with which a text is spread over those pages,
+  averaged over the node's texts: 1 if each page has its own, and ``1 / m`` if all share them.
 
 Entropy says nothing about a host with one page, and it takes reader comments for articles. So a
 node's *importance* also counts only the share of its text that is neither a link nor furniture by
@@ -16,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,14 +26,19 @@ from xxhash import xxh3_64_intdigest
 
 from newsdesk.cluster import collect_if_small, materialize
 from newsdesk.llm.columns import add_columns, row_by_row, unused_name, valid_text
-from newsdesk.llm.html_blocks import Container, read_blocks
+from newsdesk.llm.html_blocks import Container, main_branch, read_blocks
 from newsdesk.llm.shuffles import Store, intermediate_tables, join_skewed
 
-MIN_IMPORTANCE = 0.4
+MIN_IMPORTANCE = 0.6
 PRESENTATION_WEIGHT = 0.5
 MAX_BROADCAST_NODES = 2_000_000
 
-PAGE_NODES = "nodes array<struct<node: long, layout: long, texts: array<long>, prose: double>>"
+# Text counts as prose in full while this share of it lies outside links.
+MIN_UNLINKED_SHARE = 0.5
+
+PAGE_NODES = (
+    "nodes array<struct<node: long, layout: long, texts: array<long>, length: long, prose: double>>"
+)
 
 _NUMBER = re.compile(r"[0-9]+")
 
@@ -43,9 +50,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add the main ``text`` of each page's ``html``, a block per line, and its ``n_chars``.
 
-    A node's text goes if its importance is below ``min_importance`` times that of its host's best
-    node; a branch with no better node in it thus goes whole. Up to ``max_broadcast_nodes`` such
-    nodes are broadcast, so that no page is shuffled; more are joined to their pages.
+    A node's text goes if its importance is below ``min_importance`` times that of its host's main
+    node; a branch with no better node in it thus goes whole. Of the rest, the branch under the
+    headline stays. Up to ``max_broadcast_nodes`` unimportant nodes are broadcast, so that no page is
+    shuffled; more are joined to their pages.
 
     Null, empty and textless pages give an empty text. Pages whose ``url`` is null or names no host
     form one site. Repeated rows get equal results, and a host that has only copies of one page
@@ -54,7 +62,7 @@ def extract_main_text(
     with intermediate_tables(pages) as store:
         nodes = store(page_nodes(pages))
         tree = style_tree(nodes, store)
-        is_noise = (F.col("importance") < min_importance * F.col("best")) | (F.col("best") == 0)
+        is_noise = F.col("importance") <= min_importance * F.col("main_importance")
         noise = store(tree.where(is_noise).select("node", "n_rows"))
         few = collect_if_small(noise.select("node"), max_broadcast_nodes)
         if few is not None:
@@ -77,14 +85,18 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 
 
 def style_tree(nodes: DataFrame, store: Store) -> DataFrame:
-    """Per node: its pages ``n_rows``, both entropies, its ``importance`` and its site's ``best``."""
+    """Per node: its pages ``n_rows``, both entropies, its ``importance`` and ``main_importance``.
+
+    The latter is that of the site's main node, whose importance times its amount of text is highest.
+    """
     count = F.col("count")
     layouts = (
         nodes.groupBy("site", "node", "layout")
-        .agg(F.count("*").alias("count"), F.sum("prose").alias("prose"))
+        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in ("prose", "length")))
         .groupBy("site", "node")
         .agg(
             F.sum(count).alias("n_rows"),
+            F.sum("length").alias("length"),
             (F.sum("prose") / F.sum(count)).alias("prose"),
             (F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)).alias("of_layouts"),
         )
@@ -97,21 +109,21 @@ def style_tree(nodes: DataFrame, store: Store) -> DataFrame:
         .agg(F.avg(F.log(count)).alias("of_texts"))
     )
     presentation = F.col("of_layouts") / F.log1p("n_rows")
-    content = 1 - F.col("of_texts") / F.log1p("n_rows")
+    content = F.exp(-F.col("of_texts"))
     variety = content + (1 - content) * PRESENTATION_WEIGHT * presentation
     scored = store(
         layouts.join(texts, "node").select(
             "site",
             "node",
             "n_rows",
+            "length",
             presentation.alias("presentation"),
             content.alias("content"),
             F.round(variety * F.col("prose"), 9).alias("importance"),
         )
     )
-    sites = scored.groupBy("site").agg(
-        F.max("importance").alias("best"), F.count("*").alias("n_rows")
-    )
+    main = F.max(F.struct(F.col("importance") * F.col("length"), "importance"))["importance"]
+    sites = scored.groupBy("site").agg(main.alias("main_importance"), F.count("*").alias("n_rows"))
     return join_skewed(scored, store(sites), "site")
 
 
@@ -140,9 +152,10 @@ def _describe_nodes(host: str, page: str | None) -> tuple:
     for container, blocks in blocks_in.items():
         # Templates differ from page to page in their dates and counters.
         texts = {_hash(_NUMBER.sub("0", block.text)) for block in blocks}
-        linked = sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
-        prose = 0.0 if container.is_furniture else min(2 * (1 - linked), 1.0)
-        nodes.append((_node(host, container), _hash(" ".join(container.layout)), [*texts], prose))
+        length, layout = sum(len(block.text) for block in blocks), _hash(" ".join(container.layout))
+        unlinked = 1 - sum(block.link_chars for block in blocks) / length
+        prose = 0.0 if container.is_furniture else min(unlinked / MIN_UNLINKED_SHARE, 1.0)
+        nodes.append((_node(host, container), layout, list(texts), length, prose))
     return (nodes,)
 
 
@@ -161,5 +174,5 @@ def _main_text(noise: np.ndarray, host: str, page: str | None, own: Sequence[int
     blocks = read_blocks(page or "")
     nodes = np.array([_node(host, block.container) for block in blocks], np.int64)
     is_kept = noise.searchsorted(nodes) == noise.searchsorted(nodes, "right")
-    text = "\n".join(block.text for block, keep in zip(blocks, is_kept) if keep)
+    text = "\n".join(block.text for block in main_branch(list(compress(blocks, is_kept))))
     return text, len(text)

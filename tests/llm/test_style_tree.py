@@ -24,6 +24,8 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>Tab</title><style>p{color:red}<
 <section id="comments"><article><p>A reader writes.</p></article></section></main>
 <div>Loose teaser</div></div><aside>More</aside><footer>Imprint</footer></form>"""
 ARTICLE = "Fish & chips\nOne bolder word <p>.\n1 < 2\né🙂\nFirst\nSecond"
+UNNAMED_COMMENTS = """<div class="k"><h1>Title</h1><div class="b">The whole story</div></div>
+<div class="z"><div class="c">First!</div><div class="c">Well said</div></div>"""
 
 
 def plain_page(number: int) -> tuple[str, str]:
@@ -47,6 +49,10 @@ def test_only_the_article_stays(spark, max_broadcast_nodes):
         ("http://links.test", "<div><a href=/a>A</a> <a href=/b>B</a></div>Body", "Body"),
         ("http://long.test", "<p>" + long_text.replace("\n", "</p><p>"), long_text),
         ("http://menus.test", "<nav>Only a menu</nav>", ""),
+        ("http://named.test", '<div class="ad-free"><h1>Title</h1>Body</div>', "Title\nBody"),
+        ("http://masthead.test", "<header><h1>Site</h1>Motto</header>", ""),
+        ("http://replies.test", UNNAMED_COMMENTS, "Title\nThe whole story"),
+        ("http://sections.test", "<section><h1>T</h1>Longer</section><section>End", "T\nLonger\nEnd"),
         (None, "No markup", "No markup"),
         ("no address", None, ""),
         ("", "", ""),
@@ -59,13 +65,21 @@ def test_only_the_article_stays(spark, max_broadcast_nodes):
         assert (row["text"], row["n_chars"]) == (text := cases[row["page_id"]][2], len(text))
 
 
+def test_adverts_that_rotate_are_found_by_their_entropy_alone(spark):
+    def page(n):
+        return f"<div>{prose(('advert', n % 10), 12)}</div><div>{prose(n, 12)}</div>"
+
+    pages = small_table(spark, [(n, "http://a.test", page(n)) for n in range(30)], PAGES)
+    assert all(row["text"] == prose(row["page_id"], 12) for row in rows_of(extract_main_text(pages)))
+
+
 def test_entropies_by_hand(spark):
     bodies = ["<p>same<p>one", "<p>same<p>two", "<p>same"]
     pages = small_table(spark, [(n, "http://a.test", body) for n, body in enumerate(bodies)], PAGES)
     with intermediate_tables(pages) as store:
         (node,) = rows_of(style_tree(store(page_nodes(pages)), store))
     presentation = -(2 / 3 * math.log(2 / 3, 4) + 1 / 3 * math.log(1 / 3, 4))
-    content = 1 - math.log(3, 4) / 3
+    content = math.exp(-math.log(3) / 3)
     assert (node["presentation"], node["content"]) == pytest.approx((presentation, content))
     assert node["importance"] == pytest.approx(content + (1 - content) * presentation / 2)
 
