@@ -22,7 +22,9 @@ from newsdesk.operators.summation import count_tasks, sum_over_tasks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-MIN_SCORE = 0.3
+
+# Even one word of a known language scores above this, and text in another script below it.
+MIN_SCORE = 0.2
 
 BATCH_TEXTS = 16
 PIECE_CHARS = 2**20
