@@ -8,7 +8,7 @@ repeated rows is what its operator does, and an empty corpus stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import new_folder, spread
+from newsdesk.cluster import frees_scratch, new_folder, spread
 from newsdesk.llm.columns import set_aside
 from newsdesk.llm.decontamination import find_contamination
 from newsdesk.llm.language import MIN_SCORE, fit_language_model, identify_language
@@ -68,6 +68,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, writing a table per stage into a new folder."""
     folder = output_dir or new_folder(spark, "corpus")
