@@ -34,7 +34,7 @@ Tensors = dict[str, np.ndarray]
 
 
 class Chunks:
-    """The chunks that cover some texts. A text's last chunk ends with it; short texts are padded."""
+    """The chunks that cover some texts. The last ends with its text; short texts are padded."""
 
     def __init__(self, texts: Sequence[bytes]):
         padded = [text.ljust(CHUNK_BYTES, bytes([PADDING])) for text in texts]
@@ -42,8 +42,8 @@ class Chunks:
         self.counts = -(-(lengths - CHUNK_BYTES) // STRIDE) + 1
         self.firsts = np.cumsum(self.counts) - self.counts
         offsets = expand_ranges(np.zeros_like(lengths), self.counts) * STRIDE
-        ends = np.repeat(np.cumsum(lengths), self.counts)
-        self._starts = np.minimum(ends - np.repeat(lengths, self.counts) + offsets, ends - CHUNK_BYTES)
+        offsets = np.minimum(offsets, np.repeat(lengths - CHUNK_BYTES, self.counts))
+        self._starts = np.repeat(np.cumsum(lengths) - lengths, self.counts) + offsets
         self._windows = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)
 
     def take(self, numbers: np.ndarray | slice) -> np.ndarray:
@@ -76,7 +76,7 @@ def probabilities(net: Tensors, texts: Sequence[bytes]) -> np.ndarray:
 
 
 def backpropagate(net: Tensors, chunks: np.ndarray, labels: np.ndarray, gradient: Tensors) -> float:
-    """Add the gradient of the summed log loss, and return that loss. ``chunks``: text, chunk, byte."""
+    """Add the gradient of the summed log loss, and return it. ``chunks``: text, chunk, byte."""
     n_texts, per_text, _ = chunks.shape
     chunks = chunks.reshape(-1, CHUNK_BYTES)
     responses = _responses(net, chunks)

@@ -128,7 +128,7 @@ def _word_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _tree_levels(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """The nodes ``(low, center, high)`` that span ``width`` tokens, for all texts level by level."""
+    """The nodes ``(low, center, high)`` that span ``width`` tokens, level by level."""
     # The lower half of a priority is a scrambled position. It tells where a minimum lies, and it
     # orders equal hashes so that a text which repeats one word still has a shallow tree.
     scrambled = np.arange(len(hashes), dtype=np.uint32) * np.uint32(GOLDEN_32)

@@ -88,7 +88,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _spaced(words: Sequence[bytes]) -> str:
-    """A character per byte, with a space on both sides of each word so that only whole ones match."""
+    """A character per byte, with spaces around each word so that only whole ones match."""
     return (b" %b " % b" ".join(words)).decode("latin-1")
 
 

@@ -38,8 +38,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split()) | CONTRO
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar social"
-    " sponsor sponsored subscribe".split()
+    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
+    " social sponsor sponsored subscribe".split()
 )
 
 _MARKUP = re.compile(
@@ -146,7 +146,8 @@ def _naming_words(attributes: str) -> tuple[list[str], bool]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = _DESCRIPTIVE_NAME.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
     words = re.findall(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])", names)
-    return sorted(set(words)), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    return sorted(set(words)), is_hidden
 
 
 class _Reader:
@@ -225,6 +226,6 @@ class _Reader:
             container.is_furniture = is_marked or container.parent.is_furniture
 
     def _note_article_in(self, container: Container) -> None:
-        """Whatever wraps the main content is no furniture, be it a form or a ``div.sidebar-left``."""
+        """Whatever wraps the article is no furniture, be it a form or a ``div.sidebar-left``."""
         unseen = takewhile(lambda outer: outer not in self._around_article, container.lineage())
-        self._around_article.update(outer for outer in unseen if not outer.kind.startswith("header"))
+        self._around_article.update(each for each in unseen if not each.kind.startswith("header"))

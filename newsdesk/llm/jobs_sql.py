@@ -45,7 +45,8 @@ WITH worded AS (
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -197,7 +197,8 @@ def _needed_tokens(
     def tokens(column: pa.Array, offsets: pa.Array, ends: pa.Array) -> tuple:
         hashed = shingle_hashes(column.to_pylist(), search.shingle_words)
         ranges = zip(hashed, offsets.to_pylist(), ends.to_pylist())
-        return ([(own[start:end] >> 32).astype(SHORT_TOKEN).tobytes() for own, start, end in ranges],)
+        halves = (own[start:end] >> 32 for own, start, end in ranges)
+        return ([half.astype(SHORT_TOKEN).tobytes() for half in halves],)
 
     inputs = [F.col("text"), F.col("offset"), F.col("end")]
     involved = texts.join(broadcast_if_small(needed), "doc_id")

@@ -80,5 +80,6 @@ def _sample(
         n_fitting = min(int((np.cumsum(sizes["size"].to_numpy()) <= max_bytes).sum()), max_rows)
         if n_fitting < len(sizes):
             sample = sample.where(F.col("draw") < sizes["draw"][n_fitting].as_py())
-        rows = sample.toArrow().sort_by([(name, "ascending") for name in ("draw", "target", "text")])
+        rows = sample.toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("draw", "target", "text")])
     return rows["text"].to_pylist(), rows["target"].to_numpy()

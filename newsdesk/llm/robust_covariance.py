@@ -5,8 +5,8 @@ found by concentration steps (Rousseeuw and Van Driessen, 1999): measure each ro
 the present estimate, and refit on the nearest share, until the determinant stops falling.
 
 A step is one aggregation. Rows add their moments to narrow bins of distance, and a group's bins are
-then taken in order until the share is full, the last of them in part. So a group of any size shrinks
-to a bounded number of rows before the shuffle.
+then taken in order until the share is full, the last of them in part. So a group of any size
+shrinks to a bounded number of rows before the shuffle.
 """
 
 from collections.abc import Sequence

@@ -112,7 +112,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _free_positions(max_distance: int) -> list[tuple[int, ...]]:
-    """Few sets of ``max_distance + 2`` byte positions, such that any ``max_distance`` lie in one."""
+    """Few sets of ``max_distance + 2`` positions, such that any ``max_distance`` lie in one."""
     uncovered, chosen = set(combinations(range(N_BYTES), max_distance)), []
     while uncovered:
         best = max(

@@ -36,7 +36,7 @@ def word_bytes(normalized: bytes) -> np.ndarray:
 
 
 def character_spans(text: bytes, normal_bytes: bytes, word_spans: Iterable[Span]) -> list[Span]:
-    """The code points that ranges of words cover in UTF-8 ``text``, split after this translation."""
+    """The code points that ranges of words cover; ``normal_bytes`` maps separators to spaces."""
     continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
     words = word_bytes(text.translate(normal_bytes))
     covered = (words[start:end] for start, end in word_spans)

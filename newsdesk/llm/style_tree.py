@@ -52,8 +52,8 @@ def extract_main_text(
 
     A node's text goes if its importance is below ``min_importance`` times that of its host's main
     node; a branch with no better node in it thus goes whole. Of the rest, the branch under the
-    headline stays. Up to ``max_broadcast_nodes`` unimportant nodes are broadcast, so that no page is
-    shuffled; more are joined to their pages.
+    headline stays. Up to ``max_broadcast_nodes`` unimportant nodes are broadcast, so that no page
+    is shuffled; more are joined to their pages.
 
     Null, empty and textless pages give an empty text. Pages whose ``url`` is null or names no host
     form one site. Repeated rows get equal results, and a host that has only copies of one page
@@ -87,12 +87,12 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 def style_tree(nodes: DataFrame, store: Store) -> DataFrame:
     """Per node: its pages ``n_rows``, both entropies, its ``importance`` and ``main_importance``.
 
-    The latter is that of the site's main node, whose importance times its amount of text is highest.
+    The latter is that of the site's main node: the highest by importance times amount of text.
     """
-    count = F.col("count")
+    count, sums = F.col("count"), (F.sum(name).alias(name) for name in ("prose", "length"))
     layouts = (
         nodes.groupBy("site", "node", "layout")
-        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in ("prose", "length")))
+        .agg(F.count("*").alias("count"), *sums)
         .groupBy("site", "node")
         .agg(
             F.sum(count).alias("n_rows"),

@@ -51,7 +51,8 @@ def items(spark):
 @pytest.mark.parametrize("max_pattern_bytes", [10**6, 2500])
 def test_matches_brute_force_in_one_part_or_several(spark, items, max_pattern_bytes):
     docs = documents(spark, TEXTS).withColumn("n_hit", F.lit("old"))
-    found = rows_of(find_contamination(docs.union(docs), items, max_pattern_bytes=max_pattern_bytes))
+    twice = docs.union(docs)
+    found = rows_of(find_contamination(twice, items, max_pattern_bytes=max_pattern_bytes))
     assert len(found) == 2 * len(TEXTS)
     for row in found:
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == brute_force(row["text"])

@@ -53,12 +53,14 @@ def test_random_strings_of_pieces_equal_the_librarys_though_moves_are_forgotten(
 @given(st.text("abc", max_size=14))
 def test_a_unigram_model_gets_the_likeliest_pieces(text):
     def best(text):
-        heads = [text[:1], *(piece for piece in SCORES if text.startswith(piece) and piece[1:])]
-        return text and max(SCORES.get(h, UNKNOWN_SCORE) + (best(text[len(h) :]) or 0) for h in heads)
+        if not text:
+            return 0
+        heads = {text[0], *filter(text.startswith, SCORES)}
+        return max(SCORES.get(head, UNKNOWN_SCORE) + best(text[len(head) :]) for head in heads)
 
     path = list(Viterbi(SCORES, by_likelihood(SCORES, UNKNOWN_SCORE)).read(text, is_end=True))
     assert "".join(path) == text
-    assert sum(SCORES.get(piece, UNKNOWN_SCORE) for piece in path) == pytest.approx(best(text) or 0)
+    assert sum(SCORES.get(piece, UNKNOWN_SCORE) for piece in path) == pytest.approx(best(text))
 
 
 def test_pieces_are_committed_while_the_text_goes_on():
@@ -71,6 +73,7 @@ def test_pieces_are_committed_while_the_text_goes_on():
 
 def test_odd_ids(spark):
     lists = [None, [], [1, 272, None, 2], [-1, 10**6], [3 + 0xE2]]
-    decoded = by_id(decode_pieces(small_table(spark, enumerate(lists), "n int, ids array<int>")), "n")
+    rows = small_table(spark, enumerate(lists), "doc_id int, ids array<int>")
+    decoded = by_id(decode_pieces(rows))
     assert [decoded[n]["decoded"] for n in range(5)] == [None, "", "the", "⁇  ⁇ ", "�"]
     assert rows_of(decode_pieces(encode_pieces(documents(spark, [])))) == []

@@ -35,7 +35,8 @@ def counts_by_hand(text: str) -> dict:
 
 
 def test_statistics_match_a_count_by_hand(spark):
-    texts = [*ODD_TEXTS, "a b", "c a b", "c", "x\n\n \nx\nx \n \nx", "a b c | a b c", prose(1, 200_000)]
+    texts = [*ODD_TEXTS, "a b", "c a b", "c", "x\n\n \nx\nx \n \nx", "a b c | a b c"]
+    texts.append(prose(1, 200_000))
     for row in rows_of(with_text_statistics(documents(spark, texts))):
         expected = counts_by_hand(row["text"] or "")
         assert {name: row[name] for name in expected} == expected
@@ -67,7 +68,8 @@ def test_outliers_are_judged_within_their_language_and_source(spark):
     cases += [(as_table(n), "aa", None, True) for n in range(12)]
     cases += [(as_table(n), "aa", "news", False) for n in range(5)]
     cases += [(prose(1, 99).upper(), "aa", "news", False), (prose(2, 9000), "aa", "news", True)]
-    cases += [(prose(3, 80), None, "alone", True), *((text, "aa", "x", False) for text in ODD_TEXTS)]
+    cases += [(prose(3, 80), None, "alone", True)]
+    cases += [(text, "aa", "x", False) for text in ODD_TEXTS]
     rows = [(doc_id, *case[:3]) for doc_id, case in enumerate(cases)]
     docs = small_table(spark, [*rows, rows[0]], DOCUMENTS).withColumn("group", F.lit("extra"))
     judged = rows_of(apply_quality_rules(docs))

@@ -52,7 +52,7 @@ def test_only_the_article_stays(spark, max_broadcast_nodes):
         ("http://named.test", '<div class="ad-free"><h1>Title</h1>Body</div>', "Title\nBody"),
         ("http://masthead.test", "<header><h1>Site</h1>Motto</header>", ""),
         ("http://replies.test", UNNAMED_COMMENTS, "Title\nThe whole story"),
-        ("http://sections.test", "<section><h1>T</h1>Longer</section><section>End", "T\nLonger\nEnd"),
+        ("http://parts.test", "<section><h1>T</h1>Longer</section><section>End", "T\nLonger\nEnd"),
         (None, "No markup", "No markup"),
         ("no address", None, ""),
         ("", "", ""),
@@ -70,7 +70,8 @@ def test_adverts_that_rotate_are_found_by_their_entropy_alone(spark):
         return f"<div>{prose(('advert', n % 10), 12)}</div><div>{prose(n, 12)}</div>"
 
     pages = small_table(spark, [(n, "http://a.test", page(n)) for n in range(30)], PAGES)
-    assert all(row["text"] == prose(row["page_id"], 12) for row in rows_of(extract_main_text(pages)))
+    for row in rows_of(extract_main_text(pages)):
+        assert row["text"] == prose(row["page_id"], 12)
 
 
 def test_entropies_by_hand(spark):
