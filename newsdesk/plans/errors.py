@@ -223,7 +223,7 @@ def _for_export(wrong: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _rejected_scores(stored: DataFrame, test: DataFrame) -> DataFrame:
-    """Only ids are matched with the articles, and only rejected rows are shuffled with their logits."""
+    """Only ids are matched with the articles; only rejected rows are shuffled with logits."""
     reason = F.when(~is_valid_label(base=0), "bad_label").when(~are_usable_logits(), "bad_logits")
     marked = stored.withColumn("reason", reason)
     stray_ids = materialize(stored.select("row_id").distinct().join(test, "row_id", "left_anti"))

@@ -180,8 +180,8 @@ def encode_with_fitted_vocab(
     encoder = Encoder(read_vocabulary(spark, vocabulary_dir))
     feed = read_corpus(spark, data_dir, "news_feed")
     # The encoder needs a unique row_id, which an article with several messages is not.
-    messages = feed.selectExpr("message_id AS row_id", "row_id AS article", "description").distinct()
-    encoded = encoder.transform(with_tokens(messages))
+    messages = feed.selectExpr("message_id AS row_id", "row_id AS article", "description")
+    encoded = encoder.transform(with_tokens(messages.distinct()))
     return encoded.select("row_id", "article", "token_ids", _n_unknown(encoder)).toDF(
         "message_id", "row_id", "token_ids", "n_unknown"
     )

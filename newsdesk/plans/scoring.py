@@ -73,8 +73,8 @@ def misclassified_samples(
 ) -> DataFrame:
     """Draw a sample of a saved model's test errors, with class names and raw text.
 
-    A null, zero or negative ``n_samples`` gives all errors. Before text is attached, the predictions
-    must line up with the labelled test articles. Writes CSV to ``errors`` and the table ``sample``.
+    A null, zero or negative ``n_samples`` gives all errors. Text is attached only if the
+    predictions line up with the labelled test articles. Writes ``errors`` as CSV, and ``sample``.
     """
     test, text = inputs.articles(spark, data_dir, "test"), text_column if include_text else None
     require_columns(test, *filter(None, [text]))
@@ -89,7 +89,8 @@ def misclassified_samples(
         return number_rows(drawn, ["pos"], name="sample_no")
 
     guards = [lambda: errors.require_aligned(predictions, scorable)] if text else []
-    sample, n_errors, *_ = concurrently(spark, draw, errors.misclassified(predictions).count, *guards)
+    count_errors = errors.misclassified(predictions).count
+    sample, n_errors, *_ = concurrently(spark, draw, count_errors, *guards)
     sample = sample.select(
         (F.col("sample_no") + 1).cast("int").alias("sample_no"),
         F.lit(n_errors).cast("long").alias("n_errors"),

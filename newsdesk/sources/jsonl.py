@@ -20,7 +20,7 @@ from newsdesk.operators.records import parse_records
 
 RENAMING_THREADS = 16
 
-# Joined gzip members are one valid gzip file. A member of less than 2**24 bytes ends in a zero byte,
+# Joined gzip members are one valid gzip file. A member of under 2**24 bytes ends in a zero byte,
 # so Spark's text writer can join members as rows that it ends with that byte.
 MEMBER_BYTES = 2**23
 
@@ -59,8 +59,8 @@ def read_jsonl(spark: SparkSession, paths: Mapping[str, str], strict: bool = Fal
 def write_line_files(lines: DataFrame, folder: str) -> None:
     """Unpack ``file_name, line_no, line`` rows into files of those names, gzipped if ``*.gz``.
 
-    Ranges of lines are sorted and compressed in parallel, however large a file is. One task per file
-    then only joins their bytes, and the files are renamed into place.
+    Ranges of lines are sorted and compressed in parallel, however large a file is. One task per
+    file then only joins their bytes, and the files are renamed into place.
     """
     spark = lines.sparkSession
     staging = files.OwnFolder(spark, files.join(folder, "_unpacking"))
@@ -102,7 +102,7 @@ def _read_lines(
     spark: SparkSession, paths: Mapping[str, str], prepare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    scans = (prepare(reader.text(paths[split])).withColumn("split", F.lit(split)) for split in paths)
+    scans = (prepare(reader.text(paths[name])).withColumn("split", F.lit(name)) for name in paths)
     lines = reduce(DataFrame.unionByName, scans)
     return lines.withColumn("line", F.rtrim("value", F.lit("\r"))).drop("value")
 

@@ -14,7 +14,7 @@ from newsdesk.sources.tables import with_description
 # Spark reads a quoted empty field as null unless null has another spelling, so it gets one that no
 # text has: a noncharacter. A field with nothing in it is null all the same.
 READ_OPTIONS = {
-    "csv": CSV_OPTIONS | {"multiLine": True, "nullValue": "￿", "enforceSchema": False}
+    "csv": CSV_OPTIONS | {"multiLine": True, "nullValue": "\uffff", "enforceSchema": False}
 }
 
 
@@ -24,8 +24,8 @@ def load_splits(
     """One corpus from a path per split, such as ``{"train": ..., "test": ...}``, in any format.
 
     ``pos`` is a record's place in its split, by file name and then by place in the file, and
-    ``row_id`` counts on through the splits in the order given. So a rerun gives the same ids, and no
-    text is shuffled. Every record stays, whatever its label. A split without a label column or
+    ``row_id`` counts on through the splits in the order given. So a rerun gives the same ids, and
+    no text is shuffled. Every record stays, whatever its label. A split without a label column or
     without a text column fails the job.
     """
     reader = spark.read.format(file_format).options(**READ_OPTIONS.get(file_format, {}) | options)

@@ -39,8 +39,8 @@ def stream_misclassified(
 ) -> DataFrame:
     """Add each arriving error once, with its article's raw text, to the table ``errors``.
 
-    The texts are copied into buckets by id, once for each state of the corpus, so that a batch reads
-    only the buckets of its own articles. Every batch is appended as a folder of its own and
+    The texts are copied into buckets by id, once for each state of the corpus, so that a batch
+    reads only the buckets of its own articles. Every batch is appended as a folder of its own and
     committed with its number, so one that is replayed after a stop is not added twice.
     """
     root = job_folder(spark, output_dir)
@@ -55,7 +55,8 @@ def stream_misclassified(
             if (latest and batch_id <= latest.notes["batch_id"]) or fresh.isEmpty():
                 return
             nearby = _texts_by_id(spark, data_dir, root).read(near=fresh)
-            texts = nearby.join(fresh, "row_id", "left_semi").withColumn("article_found", F.lit(True))
+            texts = nearby.join(fresh, "row_id", "left_semi")
+            texts = texts.withColumn("article_found", F.lit(True))
             described = fresh.join(texts, "row_id", "left").select(
                 *SCORE_KEY, "scored_at", *outcome_names(), "article_found", "description"
             )

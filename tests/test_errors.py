@@ -134,7 +134,8 @@ def test_a_saved_models_errors_can_all_be_listed_with_any_text_or_none(spark, od
 
 
 def test_no_text_is_attached_when_ids_repeat(spark, odd_tables, tmp_path):
-    data_dir = write_tables(tmp_path, odd_tables | {"news_articles": odd_tables["news_articles"] * 2})
+    doubled = {"news_articles": odd_tables["news_articles"] * 2}
+    data_dir = write_tables(tmp_path, odd_tables | doubled)
     with pytest.raises(ValueError, match="not aligned"):
         scoring.misclassified_samples(spark, data_dir)
 
@@ -149,7 +150,8 @@ def test_only_models_that_line_up_get_text(spark, odd_tables, tmp_path):
     scores = [score | {"logits": [1, 0, 0, 0]} for score in scores]
     data_dir = write_tables(tmp_path / "data", odd_tables | {"model_scores": scores})
     rows = jobs.guarded_error_report(spark, data_dir, tmp_path, n_samples=3).collect()
-    assert Counter((r.model, r.with_text) for r in rows) == {("whole", True): 3, ("partial", False): 3}
+    sizes = Counter((row.model, row.with_text) for row in rows)
+    assert sizes == {("whole", True): 3, ("partial", False): 3}
     assert all(row.row_index == ids[row.pos] for row in rows if row.with_text)
     short = "pos,true_label,predicted_label"
     long = {f"{short},row_index,title"}

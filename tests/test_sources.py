@@ -156,7 +156,8 @@ def test_splits_are_loaded_from_their_own_paths(spark, tmp_path):
 
 
 def test_csv_records_keep_their_texts_and_their_order(spark, tmp_path):
-    records = [(n or None, text, text) for n, text in enumerate([None, *ODD_TEXTS, "a\r\nb\r", "#"])]
+    texts = [None, *ODD_TEXTS, "a\r\nb\r", "#"]
+    records = [(n or None, text, text) for n, text in enumerate(texts)]
     for number, start in enumerate(range(0, len(records), 4)):
         with (tmp_path / f"{number:02}.csv").open("w", newline="", encoding="utf-8") as file:
             writer = csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator="\n")

@@ -59,7 +59,8 @@ def test_migrated_networks_keep_the_vectors_of_kept_tokens(spark, odd_dir, odd_t
             text = article["description"]
             known = [(word in old.ids, word in new.ids) for word in brute_force.tokens(text)[:128]]
             counts = known.count((False, True)), known.count((True, False))
-            expected.append((kind, article["row_id"], old.predict(text), new.predict(text), *counts))
+            predictions = old.predict(text), new.predict(text)
+            expected.append((kind, article["row_id"], *predictions, *counts))
     assert sorted(rows) == sorted(expected)
     assert any(row.n_dropped for row in rows)
     assert all(row.old_prediction == row.new_prediction for row in rows if not row.n_dropped)
@@ -69,10 +70,10 @@ def test_retraining_compares_both_models_on_the_merged_texts(spark, odd_dir, tmp
     rows = rows_of(upkeep.retrain_after_updates(spark, odd_dir, tmp_path, epochs=2, batch_size=16))
     folder = Path(current_folder(spark, tmp_path))
     merged = run_sql(corpus_sql.MERGED_CORPUS, odd_dir).to_pylist()
-    test, n_labelled = brute_force.labelled(merged, "test"), len(brute_force.labelled(merged, "train"))
+    train, test = brute_force.labelled(merged, "train"), brute_force.labelled(merged, "test")
     models = {"old": StoredModel(odd_dir, "cnn"), "new": StoredModel(folder / "model", "cnn")}
     expected = [{"row_id": a["row_id"], "label": a["label"] - 1} for a in test]
-    figures = {"n_train": n_labelled * 9 // 10}
+    figures = {"n_train": len(train) * 9 // 10}
     for name, model in models.items():
         for row, article in zip(expected, test):
             row[f"{name}_prediction"] = model.predict(article["description"])
