@@ -97,14 +97,14 @@ def similar_passages(
             continue
         start, end = int(runs[0, 0]), int(runs[-1, 1])
         matched = places[start:end][places[start:end] >= 0]
-        ours = set(tokens[start:end].tolist())
-        theirs = set(source[matched.min() : matched.max() + 1].tolist())
+        counterpart = source[matched.min() : matched.max() + 1]
         mostly_shared = len(matched) >= similarity * (end - start)
-        if mostly_shared and len(ours & theirs) >= similarity * len(ours | theirs):
+        if mostly_shared and _jaccard(tokens[start:end], counterpart) >= similarity:
             yield start, end
         elif len(runs) > 1:
-            cut = int((runs[1:, 0] - runs[:-1, 1]).argmax()) + 1
-            pending += [runs[:cut], runs[cut:]]
+            gaps = runs[1:, 0] - runs[:-1, 1]
+            widest = np.flatnonzero(gaps == gaps.max())
+            pending += np.split(runs, [widest[len(widest) // 2] + 1])
 
 
 def positions_in(values: np.ndarray, source: np.ndarray) -> np.ndarray:
@@ -116,6 +116,12 @@ def positions_in(values: np.ndarray, source: np.ndarray) -> np.ndarray:
     return np.where(source[nearest] == values, nearest, -1)
 
 
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    ours, theirs = set(left.tolist()), set(right.tolist())
+    n_shared = len(ours & theirs)
+    return n_shared / (len(ours) + len(theirs) - n_shared)
+
+
 def _word_hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Per word, the sum of its 8-byte blocks, each hashed together with its place."""
     n_blocks = (ends - starts + 7) >> 3

@@ -3,10 +3,10 @@
 1. Under each hash function, Cartesian trees group a document's passages into compact windows.
 2. An interval join intersects the windows of the hash functions of a band and combines their
    signatures. Passages with an equal signature agree in all min-hashes of that band.
-3. Each candidate is verified against the first document with its signature. So a passage that a
+3. Each candidate is verified against the first window with its signature. So a passage that a
    million documents share costs a million comparisons, not all pairs.
-4. Candidates that this first document doesn't hold word for word are then compared among
-   themselves by an exact hash, so that a merely similar first document hides no exact repeat.
+4. Candidates that this first window doesn't hold word for word are then compared among
+   themselves by an exact hash, so that a merely similar first window hides no exact repeat.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,9 +36,12 @@ from newsdesk.llm.spans import character_spans, merge_spans, true_runs
 # Half of a shingle's hash is enough to compare two passages.
 SHORT_TOKEN = np.dtype("<u4")
 
+# A region is compared with at most about this many more tokens of its source than it has itself.
+MAX_DRIFT = 512
+
 SPANS = "array<struct<start: long, end: long>>"
-# The extent covers all of a document's windows with the signature: first * 2**32 + last.
-WINDOWS = "doc_id long, signature long, first int, last int, extent long"
+# The origin is the document's first window with the same signature, as first * 2**32 + last.
+WINDOWS = "doc_id long, signature long, first int, last int, origin long"
 VERDICTS = f"repeats {SPANS}, open_starts array<int>, open_hashes array<long>"
 
 
@@ -106,20 +109,22 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
 
 def _candidates(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """The windows whose signature an earlier document has, with the first such as their source."""
+    """Of each signature that documents share, all windows but the first, which is their source."""
     windows = store(texts.mapInArrow(partial(_windows, search, arrow_schema(WINDOWS)), WINDOWS))
-    sources = _first_holders(windows, "signature", F.min_by("extent", "doc_id").alias("extent"))
-    shared = join_skewed(windows.drop("extent"), store(sources), "signature")
-    return shared.where("source_id < doc_id")
+    sources = _first_holders(windows, "signature", F.min_by("origin", "doc_id").alias("origin"))
+    return (
+        join_skewed(windows.drop("origin"), store(sources), "signature")
+        .withColumn("source_first", F.shiftright("origin", 32).cast("int"))
+        .withColumn("source_last", (F.col("origin") % 2**32).cast("int"))
+        .where("source_id < doc_id OR source_first < first")
+    )
 
 
 def _first_holders(rows: DataFrame, key: str, *details: Column) -> DataFrame:
-    """The keys that occur more than once, with their ``n_rows`` and their first document."""
-    return (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("source_id"), *details)
-        .where("n_rows > 1")
-    )
+    """The keys that several documents have, with their ``n_rows`` and their first document."""
+    holders = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    counted = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *holders, *details)
+    return counted.where("source_id < last_id").drop("last_id")
 
 
 def _windows(
@@ -134,33 +139,27 @@ def _windows(
             first, last, signature = reduce(intersect, trees)
             text = np.searchsorted(bounds, first, "right") - 1
             first, last = first - bounds[text], last - bounds[text]
-            extent = _extents(permute(text, -1) ^ signature, first, last)
+            alike = np.unique_all(permute(text, -1) ^ signature)
+            origin = (first << 32 | last)[alike.indices][alike.inverse_indices]
             doc_id = part["doc_id"].to_numpy()[text]
-            yield pa.record_batch([doc_id, signature.view(np.int64), first, last, extent], schema)
-
-
-def _extents(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    _, earliest, group = np.unique(keys, return_index=True, return_inverse=True)
-    latest = np.zeros(len(earliest), int)
-    np.maximum.at(latest, group, last)
-    return (first[earliest] << 32 | latest)[group]
+            yield pa.record_batch([doc_id, signature.view(np.int64), first, last, origin], schema)
 
 
 def _regions(candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """Merge a document's candidates that overlap and have the same source."""
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy("first", "last")
+    """Merge a document's overlapping candidates that point to nearby places in one source."""
+    pairing = ["doc_id", "source_id", "shift"]
+    in_order = Window.partitionBy(pairing).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        candidates.withColumn("after_gap", F.col("first") > reached + search.width)
+        candidates.withColumn("shift", F.expr(f"int(rint((source_first - first) / {MAX_DRIFT}))"))
+        .withColumn("after_gap", F.col("first") > reached + search.width)
         .withColumn("region", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "source_id", "region")
+        .groupBy(*pairing, "region")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min(F.shiftright("extent", 32)).cast("int").alias("source_first"),
-            F.max(F.col("extent") % 2**32).cast("int").alias("source_last"),
+            *(F.min(name).alias(name) for name in ("first", "source_first")),
+            *(F.max(name).alias(name) for name in ("last", "source_last")),
         )
-        .drop("region")
+        .drop("shift", "region")
     )
 
 
@@ -173,10 +172,12 @@ def _verify(regions: DataFrame, texts: DataFrame, search: PassageSearch, store:
         length = (F.col(last) - F.col(first) + search.width) * SHORT_TOKEN.itemsize
         return F.substring("tokens", start + 1, length)
 
+    # A document repeats nothing by quoting itself, so such a region has all its passages left open.
+    source = F.when(F.col("source_id") < F.col("doc_id"), excerpt("source_first", "source_last"))
     # A much-quoted source is a hot key of this plain join, which adaptive execution splits.
     pairs = (
         regions.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
-        .select("doc_id", "first", "last", excerpt("source_first", "source_last").alias("source"))
+        .select("doc_id", "first", "last", source.alias("source"))
         .join(tokens, "doc_id")
     )
     inputs = [F.col("first"), excerpt("first", "last"), F.col("source")]
@@ -206,9 +207,9 @@ def _needed_tokens(
     return hashed.select("doc_id", "offset", "tokens")
 
 
-def _compare(search: PassageSearch, first: int, region: bytes, source: bytes) -> tuple:
+def _compare(search: PassageSearch, first: int, region: bytes, source: bytes | None) -> tuple:
     """The repeated ranges of words, and the passages that the source doesn't hold exactly."""
-    ours, theirs = np.frombuffer(region, SHORT_TOKEN), np.frombuffer(source, SHORT_TOKEN)
+    ours, theirs = np.frombuffer(region, SHORT_TOKEN), np.frombuffer(source or b"", SHORT_TOKEN)
     if region == source:
         return [(first, first + len(ours) + search.shingle_words - 1)], [], []
     hashes = passage_hashes(ours, search.width)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import small_table
-from newsdesk.llm import shuffles
+from newsdesk.llm import passages, shuffles
 from newsdesk.llm.compact_windows import compact_windows, intersect, permute, similar_passages
 from newsdesk.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.comparing import rows_of
@@ -70,17 +70,31 @@ def test_near_repeats_go_but_short_or_distant_ones_stay(spark):
     def changed(passage, every):
         return [f"x{n}" if n % every == every // 2 else word for n, word in enumerate(passage)]
 
-    passages = [words(number, 120) for number in range(30)]
-    texts = [" ".join(passage) for passage in passages]
-    texts += [around(n, changed(passages[n], 60)) for n in range(10)]
-    texts += [around(n, changed(passages[n], 12)) for n in range(10, 20)]
-    texts += [around(n, passages[n][:49]) for n in range(20, 30)]
+    sources = [words(number, 120) for number in range(30)]
+    texts = [" ".join(passage) for passage in sources]
+    texts += [around(n, changed(sources[n], 60)) for n in range(10)]
+    texts += [around(n, changed(sources[n], 12)) for n in range(10, 20)]
+    texts += [around(n, sources[n][:49]) for n in range(20, 30)]
     found = repeated_words(find_repeated_passages(documents(spark, texts)))
     assert sorted(found) == list(range(30, 40))
     assert all(marked <= set(range(40, 160)) for marked in found.values())
     assert sum(map(len, found.values())) >= 0.95 * 10 * 120
 
 
+def test_a_long_source_is_not_sent_whole_to_each_short_quotation(spark, monkeypatch):
+    compare, line = passages._compare, words("line", 70)
+
+    def compare_short_ranges(search, first, region, source):
+        assert len(source or b"") < 4 * 1000
+        return compare(search, first, region, source)
+
+    monkeypatch.setattr(passages, "_compare", compare_short_ranges)
+    texts = [line[:48] + words("long", 20_000) + line]
+    texts += [words(n, 20) + line[:50] for n in range(5)]
+    found = repeated_words(find_repeated_passages(documents(spark, map(" ".join, texts))))
+    assert found == {doc_id: set(range(20, 70)) for doc_id in range(1, 6)}
+
+
 def test_later_occurrences_are_cut_and_odd_rows_stay(spark):
     passage, long_text = prose("shared", 60), prose("long", 200_000)
     quoting = "É🙂 before\n" + re.sub(r"\s", "  ", passage).upper() + "\tafter"
