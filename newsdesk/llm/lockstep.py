@@ -20,7 +20,9 @@ CODE_BITS = 21
 
 LONG_WORD_CHARS = 64
 BLOCK_CHARS = 2**18
-MAX_MOVES = 400_000
+
+# A move takes about 70 bytes. The hash table that finds it stays two thirds empty.
+MAX_MOVES = 2**20
 SLOT_BITS = 22
 SLOT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,7 +38,7 @@ class Lockstep:
         """The ids of the words between ``bounds`` in ``codes``, and the bounds within the ids."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, int)]
         for words in blocks_by_weight(np.diff(bounds), BLOCK_CHARS):
-            if max(len(self._keys), len(self._ids) // 16) > MAX_MOVES:
+            if max(len(self._keys), len(self._ids) // 4) > MAX_MOVES:
                 self._forget()
             edges = bounds[words.start : words.stop + 1]
             block = np.insert(codes[edges[0] : edges[-1]], edges[1:] - edges[0], END_OF_WORD)
@@ -54,8 +56,7 @@ class Lockstep:
         self._windows, self._window_numbers = [""], {"": 0}
         self._keys, self._next_windows = array("q", [-1]), array("i", [0])
         self._ids, self._id_bounds = array("i"), array("i", [0, 0])
-        self._moves: dict[int, int] = {}
-        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+        self._slots = array("i", [0]) * 2**SLOT_BITS
 
     def _walk(self, codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The move at each code. A long word is searched by itself and is one move."""
@@ -76,19 +77,25 @@ class Lockstep:
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         slots = (keys.view(np.uint64) * SLOT_MULTIPLIER >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-        moves = self._slots[slots].astype(np.intp)
+        moves = _view(self._slots)[slots].astype(np.intp)
         missed = np.flatnonzero(_view(self._keys)[moves] != keys)
-        moves[missed] = [self._moves.get(key) or self._make(key) for key in keys[missed].tolist()]
-        self._slots[slots[missed]] = moves[missed]
+        moves[missed] = list(map(self._probe, keys[missed].tolist(), slots[missed].tolist()))
         return moves
 
+    def _probe(self, key: int, slot: int) -> int:
+        """Find a move whose slot an earlier one has taken, or make it if it is new."""
+        while (move := self._slots[slot]) and self._keys[move] != key:
+            slot = (slot + 1) % len(self._slots)
+        if not move:
+            move = self._slots[slot] = self._make(key)
+        return move
+
     def _make(self, key: int) -> int:
         window, code = divmod(key, 2**CODE_BITS)
         is_end = code == END_OF_WORD
         text = self._windows[window] + ("" if is_end else chr(code))
         pieces = list(self._search.read(text, is_end))
-        self._moves[key] = self._record(key, pieces, text[sum(map(len, pieces)) :])
-        return self._moves[key]
+        return self._record(key, pieces, text[sum(map(len, pieces)) :])
 
     def _record(self, key: int, pieces: Iterable[str], window: str) -> int:
         if window not in self._window_numbers:
