@@ -1,7 +1,7 @@
 """Connected components of a graph that is spread over the cluster.
 
 Alternates the large-star and small-star steps of Kiveris et al. (2014), which end after a
-logarithmic number of rounds in practice. Between rounds, each task contracts the links it holds.
+logarithmic number of passes in practice. Between passes, each task contracts the links it holds.
 """
 
 from collections.abc import Iterable, Iterator
