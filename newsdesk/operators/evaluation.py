@@ -37,16 +37,25 @@ _N_CORRECT = "aggregate(classes.n_correct, 0L, (total, n) -> total + n)"
 _N_COUNTED = "aggregate(flatten(counts), 0L, (total, n) -> total + n)"
 
 
-def usable_predictions(scores: DataFrame, *extras: Column | str) -> DataFrame:
+def is_usable_score(n_classes: int) -> Column:
+    """Whether a score has a true class and one finite logit per class."""
+    return is_valid_label("label", n_classes, base=0) & are_usable_logits("logits", n_classes)
+
+
+def usable_predictions(
+    scores: DataFrame, *extras: Column | str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """``model, row_id, label, prediction`` and ``extras`` of the scores that are complete."""
-    return scores.where(is_valid_label(base=0) & are_usable_logits()).select(
+    return scores.where(is_usable_score(n_classes)).select(
         "model", "row_id", "label", argmax("logits").alias("prediction"), *extras
     )
 
 
-def stored_predictions(scores: DataFrame, *extras: Column | str) -> DataFrame:
+def stored_predictions(
+    scores: DataFrame, *extras: Column | str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Usable predictions without retried writes. The logits are gone before the shuffle."""
-    return usable_predictions(scores, *extras).distinct()
+    return usable_predictions(scores, *extras, n_classes=n_classes).distinct()
 
 
 def evaluate(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from newsdesk import files
 from newsdesk.cluster import collect_bounded, concurrently, frees_scratch, materialize, spread
-from newsdesk.defaults import SEED
-from newsdesk.functions.labels import class_name, is_valid_label
+from newsdesk.defaults import N_CLASSES, SEED
+from newsdesk.functions.labels import class_name, is_valid_label, numbered_names
 from newsdesk.functions.scores import are_usable_logits, argmax
 from newsdesk.operators import errors, evaluation
 from newsdesk.operators.convergence import MAX_ITERATIONS
@@ -27,6 +27,7 @@ def publish_results(
     output_dir: str | None = None,
     n_samples: int = 10,
     seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Turn stored test scores into a results folder with metrics, a winner and error samples.
 
@@ -36,10 +37,13 @@ def publish_results(
     test = inputs.articles(spark, data_dir, "test")
 
     def report(folder: str) -> DataFrame:
-        kept = materialize(evaluation.stored_predictions(stored).join(test, "row_id", "left_semi"))
+        usable = evaluation.stored_predictions(stored, n_classes=n_classes)
+        kept = materialize(usable.join(test, "row_id", "left_semi"))
         drawn = errors.sample_per_model(errors.misclassified(kept), n_samples, seed)
         scoreboard, samples = concurrently(
-            spark, lambda: Scoreboard(kept), lambda: materialize(_for_export(drawn, test))
+            spark,
+            lambda: Scoreboard(kept, class_names=numbered_names(n_classes)),
+            lambda: materialize(_for_export(drawn, test, n_classes)),
         )
         scoreboard.write(folder, samples)
         sizes = samples.groupBy("model").agg(F.count("*").cast("int").alias("n_sampled"))
@@ -50,27 +54,27 @@ def publish_results(
         summary, _ = concurrently(
             spark,
             lambda: report(folder),
-            lambda: write_table(_rejected_scores(stored, test), folder, "quarantine"),
+            lambda: write_table(_rejected_scores(stored, test, n_classes), folder, "quarantine"),
         )
     return summary
 
 
 @frees_scratch
 def export_misclassified(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = N_CLASSES
 ) -> DataFrame:
     """Write every model's complete list of test errors, with class names and raw text, as CSV.
 
     The files are in ``errors``, a header alone for a model without any, and the same rows in the
     table ``error_list``. Errors that belong to no test article go to ``quarantine``.
     """
-    wrong = errors.misclassified(inputs.predictions(spark, data_dir))
+    wrong = errors.misclassified(inputs.predictions(spark, data_dir, n_classes))
     test = inputs.articles(spark, data_dir, "test")
 
     def export(folder: str) -> DataFrame:
         models = read_table(spark, data_dir, "model_scores").select("model").distinct()
         names = collect_bounded(models, MAX_MODELS, "models")["model"].to_pylist()
-        listed = write_table(_for_export(wrong, test), folder, "error_list")
+        listed = write_table(_for_export(wrong, test, n_classes), folder, "error_list")
         reports.write_errors_csv(listed, files.join(folder, "errors"), names)
         return listed
 
@@ -92,6 +96,7 @@ def guarded_error_report(
     text_column: str = "title",
     include_text: bool = True,
     strict: bool = False,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Report every model's errors, with text only if its scores line up with the test split.
 
@@ -102,7 +107,7 @@ def guarded_error_report(
     test = inputs.articles(spark, data_dir, "test")
     if include_text:
         require_columns(test, text_column)
-    usable = is_valid_label(base=0) & are_usable_logits()
+    usable = evaluation.is_usable_score(n_classes)
     prediction = F.when(usable, argmax("logits")).alias("prediction")
     stored = read_table(spark, data_dir, "model_scores")
     once = materialize(stored.select("model", "row_id", "label", prediction).distinct())
@@ -114,7 +119,7 @@ def guarded_error_report(
     wrong = errors.misclassified(number_rows(once, ["row_id"], ["model"]))
     drawn = errors.sample_per_model(wrong, n_samples, seed)
     with_text = F.col("model").isin(sorted(given)).alias("with_text")
-    shown = ["model", "pos", *evaluation.outcome_names(), with_text]
+    shown = ["model", "pos", *evaluation.outcome_names(numbered_names(n_classes)), with_text]
     listed = drawn.where(~with_text).select(*shown)
     if include_text:
         texts = test.select(F.col("row_id").alias("row_index"), F.col(text_column).alias("_text"))
@@ -131,12 +136,16 @@ def guarded_error_report(
 
 
 def sample_errors(
-    spark: SparkSession, data_dir: str, n_samples: int = 10, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    n_samples: int = 10,
+    seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Draw a repeatable uniform sample of each model's errors."""
     if n_samples < 1:
         raise ValueError("n_samples must be at least 1; export_misclassified lists all errors.")
-    wrong = errors.misclassified(inputs.predictions(spark, data_dir))
+    wrong = errors.misclassified(inputs.predictions(spark, data_dir, n_classes))
     totals = wrong.groupBy("model").agg(F.count("*").alias("n_errors"))
     sample_no = F.row_number().over(Window.partitionBy("model").orderBy("row_id"))
     return (
@@ -147,18 +156,21 @@ def sample_errors(
     )
 
 
-def check_score_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_score_alignment(
+    spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Verify that each model's scores line up with the test split before they are trusted."""
     test = inputs.articles(spark, data_dir, "test")
-    return errors.score_alignment(read_table(spark, data_dir, "model_scores"), test)
+    return errors.score_alignment(read_table(spark, data_dir, "model_scores"), test, n_classes)
 
 
-def hard_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_articles(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Find the articles that several models scored and most of them got wrong."""
-    hard = errors.verdicts_per_article(inputs.predictions(spark, data_dir)).where(
+    predictions = inputs.predictions(spark, data_dir, n_classes)
+    hard = errors.verdicts_per_article(predictions, n_classes).where(
         (F.col("n_models") >= 2) & (2 * F.col("n_wrong") > F.col("n_models"))
     )
-    predicted_label = class_name("prediction").alias("predicted_label")
+    predicted_label = class_name("prediction", numbered_names(n_classes)).alias("predicted_label")
     return (
         materialize(hard)
         .join(inputs.articles(spark, data_dir), "row_id")
@@ -166,24 +178,28 @@ def hard_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def worst_errors(
+    spark: SparkSession, data_dir: str, k: int = 20, n_classes: int = N_CLASSES
+) -> DataFrame:
     """List each model's most confident mistakes on test articles, with their raw text."""
     margin = (F.array_max("logits") - F.get("logits", "label")).alias("margin")
-    predictions = evaluation.stored_predictions(read_table(spark, data_dir, "model_scores"), margin)
+    stored = read_table(spark, data_dir, "model_scores")
+    predictions = evaluation.stored_predictions(stored, margin, n_classes=n_classes)
     test = inputs.articles(spark, data_dir, "test").select("row_id", "description")
     wrong = errors.misclassified(predictions).join(test, "row_id", "left_semi")
+    outcome = evaluation.outcome_names(numbered_names(n_classes))
     return (
         materialize(top_per_group(wrong, ["model"], [F.desc("margin"), "row_id"], k))
         .join(test, "row_id")
-        .select("model", "place", "row_id", *evaluation.outcome_names(), "margin", "description")
+        .select("model", "place", "row_id", *outcome, "margin", "description")
     )
 
 
 def error_category_tokens(
-    spark: SparkSession, data_dir: str, k: int = 10, min_errors: int = 3
+    spark: SparkSession, data_dir: str, k: int = 10, min_errors: int = 3, n_classes: int = N_CLASSES
 ) -> DataFrame:
     """List the words that mark each kind of confusion, as material for error categories."""
-    wrong = errors.misclassified(inputs.predictions(spark, data_dir))
+    wrong = errors.misclassified(inputs.predictions(spark, data_dir, n_classes))
     return errors.confusion_markers(wrong, inputs.documents(spark, data_dir, "test"), k, min_errors)
 
 
@@ -194,6 +210,7 @@ def discover_error_categories(
     seed: int = SEED,
     max_tokens: int | None = None,
     max_iterations: int = MAX_ITERATIONS,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Group every article that some model got wrong into themes of similar wording.
 
@@ -201,8 +218,8 @@ def discover_error_categories(
     the true class and the commonest wrong one. Theme -1 holds the articles without telling words.
     All words count unless ``max_tokens`` limits them, and the themes are refined until they settle.
     """
-    predictions = inputs.predictions(spark, data_dir)
-    failed = materialize(errors.verdicts_per_article(predictions).where(F.col("n_wrong") > 0))
+    predictions = inputs.predictions(spark, data_dir, n_classes)
+    failed = materialize(errors.verdicts_per_article(predictions, n_classes).where("n_wrong > 0"))
     texts = spread(inputs.articles(spark, data_dir), "row_id").select("row_id", "description")
     documents = with_tokens(texts.join(failed, "row_id")).drop("description")
     limits = {"max_tokens": max_tokens, "max_iterations": max_iterations}
@@ -213,18 +230,19 @@ def discover_error_categories(
         "theme_articles",
         "n_models",
         "n_wrong",
-        *evaluation.outcome_names(),
+        *evaluation.outcome_names(numbered_names(n_classes)),
     )
 
 
-def _for_export(wrong: DataFrame, test: DataFrame) -> DataFrame:
-    described = errors.describe_errors(wrong, test).fillna({"description": ""})
-    return described.select("model", *errors.report_columns())
+def _for_export(wrong: DataFrame, test: DataFrame, n_classes: int) -> DataFrame:
+    described = errors.describe_errors(wrong, test, names=numbered_names(n_classes))
+    return described.fillna({"description": ""}).select("model", *errors.report_columns())
 
 
-def _rejected_scores(stored: DataFrame, test: DataFrame) -> DataFrame:
+def _rejected_scores(stored: DataFrame, test: DataFrame, n_classes: int) -> DataFrame:
     """Only ids are matched with the articles; only rejected rows are shuffled with logits."""
-    reason = F.when(~is_valid_label(base=0), "bad_label").when(~are_usable_logits(), "bad_logits")
+    reason = F.when(~is_valid_label("label", n_classes, base=0), "bad_label")
+    reason = reason.when(~are_usable_logits("logits", n_classes), "bad_logits")
     marked = stored.withColumn("reason", reason)
     stray_ids = materialize(stored.select("row_id").distinct().join(test, "row_id", "left_anti"))
     stray = marked.where("reason IS NULL").join(stray_ids, "row_id", "left_semi")

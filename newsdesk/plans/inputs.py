@@ -30,6 +30,6 @@ def as_documents(corpus: DataFrame) -> DataFrame:
     return with_tokens(spread(corpus, "row_id"))
 
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """What earlier models predicted, once per model and article."""
-    return stored_predictions(read_table(spark, data_dir, "model_scores"))
+    return stored_predictions(read_table(spark, data_dir, "model_scores"), n_classes=n_classes)

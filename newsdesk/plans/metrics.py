@@ -7,9 +7,9 @@ written more than once counts once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.defaults import SEED
+from newsdesk.defaults import N_CLASSES, SEED
 from newsdesk.functions import scores
-from newsdesk.functions.labels import class_name, is_valid_label
+from newsdesk.functions.labels import class_name, is_valid_label, numbered_names
 from newsdesk.functions.text import length_band
 from newsdesk.operators import comparison, evaluation
 from newsdesk.operators.joins import narrow_to
@@ -17,45 +17,51 @@ from newsdesk.plans import inputs
 from newsdesk.sources.tables import read_table
 
 
-def predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_classes(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Turn stored logits into named classes. Unusable logits give a null prediction."""
-    prediction = F.when(scores.are_usable_logits(), scores.argmax("logits"))
-    is_correct = F.when(is_valid_label(base=0), F.col("prediction") == F.col("label"))
+    prediction = F.when(scores.are_usable_logits("logits", n_classes), scores.argmax("logits"))
+    name = class_name("prediction", numbered_names(n_classes))
+    has_class = is_valid_label("label", n_classes, base=0)
+    is_correct = F.when(has_class, F.col("prediction") == F.col("label"))
     return (
         read_table(spark, data_dir, "model_scores")
         .select("model", "row_id", "label", prediction.alias("prediction"))
         .distinct()
-        .withColumns({"class_name": class_name("prediction"), "is_correct": is_correct})
+        .withColumns({"class_name": name, "is_correct": is_correct})
         .drop("label")
     )
 
 
-def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_models(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Compute accuracy and macro F1 for every model and pick the best."""
-    ranked = evaluation.with_places(_metrics(spark, data_dir))
+    ranked = evaluation.with_places(_metrics(spark, data_dir, n_classes))
     return ranked.select("model", "n_rows", "accuracy", "macro_f1", "place", "is_best")
 
 
-def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_class_metrics(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Give precision, recall and F1 per model and class, the figures behind macro F1."""
-    return evaluation.class_metrics(_metrics(spark, data_dir))
+    return evaluation.class_metrics(_metrics(spark, data_dir, n_classes), numbered_names(n_classes))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Count true against predicted classes for each model, empty cells included."""
-    return evaluation.confusion_cells(_metrics(spark, data_dir)).drop("share")
+    return evaluation.confusion_cells(_metrics(spark, data_dir, n_classes)).drop("share")
 
 
-def confusion_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_normalized(
+    spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Give each confusion cell as a share of its true class, with class names."""
-    return evaluation.normalized_confusion(_metrics(spark, data_dir))
+    metrics = _metrics(spark, data_dir, n_classes)
+    return evaluation.normalized_confusion(metrics, numbered_names(n_classes))
 
 
-def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_entropy(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Compute each model's mean and largest softmax cross-entropy."""
     stored = read_table(spark, data_dir, "model_scores")
+    loss = scores.cross_entropy(n_classes=n_classes).alias("loss")
     return (
-        evaluation.stored_predictions(stored, scores.cross_entropy().alias("loss"))
+        evaluation.stored_predictions(stored, loss, n_classes=n_classes)
         .groupBy("model")
         .agg(
             F.count("*").alias("n_rows"),
@@ -66,35 +72,41 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_intervals(
-    spark: SparkSession, data_dir: str, level: float = 0.95, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    level: float = 0.95,
+    seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Put bootstrap intervals on accuracy and macro F1, to see whether a model's lead is real."""
     figures = (name + end for name in ("accuracy", "macro_f1") for end in ("", "_low", "_high"))
-    bounded = comparison.with_intervals(_metrics(spark, data_dir), level, seed)
+    bounded = comparison.with_intervals(_metrics(spark, data_dir, n_classes), level, seed)
     return bounded.select("model", "n_rows", *figures)
 
 
-def compare_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_pairs(
+    spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES
+) -> DataFrame:
     """Compare every two models on the articles that both scored."""
-    return comparison.compare_models(inputs.predictions(spark, data_dir))
+    return comparison.compare_models(inputs.predictions(spark, data_dir, n_classes))
 
 
-def metrics_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_outlet(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Break each model's accuracy and macro F1 down by publisher."""
     outlets = inputs.articles(spark, data_dir).select("row_id", "outlet")
-    predictions = inputs.predictions(spark, data_dir).join(outlets, "row_id")
-    metrics = evaluation.evaluate(predictions, ["model", "outlet"])
+    predictions = inputs.predictions(spark, data_dir, n_classes).join(outlets, "row_id")
+    metrics = evaluation.evaluate(predictions, ["model", "outlet"], n_classes)
     return metrics.select("model", "outlet", "n_rows", "accuracy", "macro_f1")
 
 
-def accuracy_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_length(spark: SparkSession, data_dir: str, n_classes: int = N_CLASSES) -> DataFrame:
     """Show how each model does on empty, short, long and truncated texts."""
     stored = read_table(spark, data_dir, "model_scores")
     scored = narrow_to(inputs.documents(spark, data_dir), stored, "row_id")
     lengths = scored.select("row_id", F.size("tokens").alias("length"))
     wrong = F.col("prediction") != F.col("label")
     return (
-        evaluation.stored_predictions(stored)
+        evaluation.stored_predictions(stored, n_classes=n_classes)
         .join(lengths, "row_id")
         .groupBy("model", length_band(F.col("length")).alias("min_tokens"))
         .agg(
@@ -105,5 +117,5 @@ def accuracy_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.evaluate(inputs.predictions(spark, data_dir))
+def _metrics(spark: SparkSession, data_dir: str, n_classes: int) -> DataFrame:
+    return evaluation.evaluate(inputs.predictions(spark, data_dir, n_classes), n_classes=n_classes)

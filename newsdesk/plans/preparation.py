@@ -119,19 +119,28 @@ def prepare_training_data(
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, dev_share: float = splitting.DEV_SHARE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    dev_share: float = splitting.DEV_SHARE,
+    seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Split the labelled training articles into train and dev with exact class proportions."""
-    rows = _labelled_train(spark, data_dir)
+    rows = _labelled_train(spark, data_dir, n_classes)
     dev_split = splitting.fit_dev_split(rows, dev_share, seed)
     return rows.select("*", dev_split.quota.alias("class_dev_rows"), dev_split.side.alias("split"))
 
 
 def epoch_batches(
-    spark: SparkSession, data_dir: str, epochs: int = 2, batch_size: int = 256, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 2,
+    batch_size: int = 256,
+    seed: int = SEED,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Give each labelled training article a batch and a slot, drawn anew for each epoch."""
-    ids = _labelled_train(spark, data_dir).select("row_id")
+    ids = _labelled_train(spark, data_dir, n_classes).select("row_id")
     return splitting.assign_batches(ids, range(1, epochs + 1), batch_size, seed)
 
 
@@ -221,6 +230,6 @@ def _n_unknown(encoder: Encoder) -> Column:
     return (F.size("token_ids") - F.size(others)).alias("n_unknown")
 
 
-def _labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = inputs.articles(spark, data_dir, "train").where(is_valid_label())
+def _labelled_train(spark: SparkSession, data_dir: str, n_classes: int) -> DataFrame:
+    train = inputs.articles(spark, data_dir, "train").where(is_valid_label("label", n_classes))
     return train.select("row_id", F.col("label").cast("int"))

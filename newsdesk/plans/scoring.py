@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk import files
@@ -84,9 +84,11 @@ def misclassified_samples(
     predictions = materialize(scored.select("row_id", "label", "prediction"))
 
     def draw() -> DataFrame:
-        names = model.class_names
+        names, in_order = model.class_names, Window.orderBy("pos")
         drawn = errors.sample_misclassified(predictions, test, n_samples, seed, text, names)
-        return number_rows(drawn, ["pos"], name="sample_no")
+        if n_samples is None or n_samples <= 0:
+            return number_rows(drawn, ["pos"], name="sample_no")
+        return drawn.limit(n_samples).withColumn("sample_no", F.rank().over(in_order) - 1)
 
     guards = [lambda: errors.require_aligned(predictions, scorable)] if text else []
     count_errors = errors.misclassified(predictions).count

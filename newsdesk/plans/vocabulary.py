@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize, spread
-from newsdesk.defaults import EXPERIMENT_MAX_TOKENS
+from newsdesk.defaults import EXPERIMENT_MAX_TOKENS, N_CLASSES
 from newsdesk.operators import sketches, vocabulary
 from newsdesk.operators.corpus import in_split, newest_messages, with_tokens
 from newsdesk.plans import inputs
@@ -104,9 +104,12 @@ def unknown_tokens_by_outlet(spark: SparkSession, data_dir: str, k: int = 5) ->
     return top.select("outlet", "place", "token", "n", share)
 
 
-def top_tokens_per_class(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+def top_tokens_per_class(
+    spark: SparkSession, data_dir: str, k: int = 50, n_classes: int = N_CLASSES
+) -> DataFrame:
     """List the training words that most mark each class, as a check on labels and features."""
-    return vocabulary.class_markers(inputs.labelled_documents(spark, data_dir, "train"), k)
+    train = inputs.labelled_documents(spark, data_dir, "train", n_classes)
+    return vocabulary.class_markers(train, k, n_classes)
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

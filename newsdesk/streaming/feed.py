@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import collect_bounded, shuffle_tasks
-from newsdesk.defaults import MAX_LENGTH
+from newsdesk.defaults import MAX_LENGTH, N_CLASSES
 from newsdesk.functions.dates import utc_date
 from newsdesk.functions.labels import class_name, class_of
 from newsdesk.kernels.lookup import TokenLookup
@@ -18,7 +18,7 @@ from newsdesk.streaming import runner
 
 
 def stream_ingest_corpus(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = N_CLASSES
 ) -> DataFrame:
     """Append corpus lines to the validated corpus as their files arrive.
 
@@ -27,22 +27,27 @@ def stream_ingest_corpus(
     """
     part = F.when(F.col("reason").isNull(), "corpus").otherwise("quarantine")
     arriving = runner.read_stream(spark, data_dir, "news_lines")
-    lines = triage_lines(arriving).withColumn("part", part)
+    lines = triage_lines(arriving, n_classes).withColumn("part", part)
     table = runner.append_to_table(lines, job_folder(spark, output_dir), "lines", ["part", "split"])
     accepted = table.where(F.col("part") == "corpus")
     return accepted.select("file_name", "line_no", "split", "label", "description")
 
 
 def stream_encode_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_classes: int = N_CLASSES,
 ) -> DataFrame:
     """Encode each arriving message once, with the saved vocabulary, into the table ``encoded``.
 
     ``model_dir`` is a saved model, or the output of a job that fitted a vocabulary.
     """
     token_ids = encode_tokens(_saved_lookup(spark, model_dir or data_dir), MAX_LENGTH)
+    label = class_of("label", n_classes).alias("label")
     encoded = _messages(spark, data_dir, "row_id", "label").select(
-        "message_id", "row_id", class_of().alias("label"), token_ids.alias("token_ids")
+        "message_id", "row_id", label, token_ids.alias("token_ids")
     )
     return runner.append_to_table(encoded, job_folder(spark, output_dir), "encoded")
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from newsdesk import files
 from newsdesk.cluster import estimated_bytes, staged
-from newsdesk.defaults import PATIENCE
+from newsdesk.defaults import N_CLASSES, PATIENCE
 from newsdesk.functions.dates import utc_date
+from newsdesk.functions.labels import numbered_names
 from newsdesk.operators import history
 from newsdesk.operators.errors import misclassified
 from newsdesk.operators.evaluation import evaluate, outcome_names, usable_predictions
@@ -23,19 +24,20 @@ ERROR_SCHEMA = (
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = N_CLASSES
 ) -> DataFrame:
     """Keep each model's accuracy and macro F1 per UTC day current in ``daily_metrics``."""
     key = ["model", "scored_day"]
     scores = runner.read_stream(spark, data_dir, "model_scores")
-    predictions = usable_predictions(scores, utc_date("scored_at").alias("scored_day"))
-    metrics = evaluate(runner.once_each(predictions, SCORE_KEY), key)
+    day = utc_date("scored_at").alias("scored_day")
+    predictions = usable_predictions(scores, day, n_classes=n_classes)
+    metrics = evaluate(runner.once_each(predictions, SCORE_KEY), key, n_classes)
     days = metrics.select(*key, "n_rows", "accuracy", "macro_f1")
     return runner.upsert_into_table(days, job_folder(spark, output_dir), "daily_metrics", key)
 
 
 def stream_misclassified(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = N_CLASSES
 ) -> DataFrame:
     """Add each arriving error once, with its article's raw text, to the table ``errors``.
 
@@ -45,7 +47,9 @@ def stream_misclassified(
     """
     root = job_folder(spark, output_dir)
     scores = runner.read_stream(spark, data_dir, "model_scores")
-    wrong = runner.once_each(misclassified(usable_predictions(scores, "scored_at")), SCORE_KEY)
+    predictions = usable_predictions(scores, "scored_at", n_classes=n_classes)
+    wrong = runner.once_each(misclassified(predictions), SCORE_KEY)
+    outcome = outcome_names(numbered_names(n_classes))
     batches = Versions(spark, files.join(root, "errors"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +62,7 @@ def stream_misclassified(
             texts = nearby.join(fresh, "row_id", "left_semi")
             texts = texts.withColumn("article_found", F.lit(True))
             described = fresh.join(texts, "row_id", "left").select(
-                *SCORE_KEY, "scored_at", *outcome_names(), "article_found", "description"
+                *SCORE_KEY, "scored_at", *outcome, "article_found", "description"
             )
             with batches.publish({"batch_id": batch_id}) as folder:
                 write_table(described.fillna({"article_found": False}), folder, "rows")

@@ -124,7 +124,7 @@ def test_arriving_lines_are_parsed_where_they_are_read(spark, odd_dir, monkeypat
 
 def test_scores_are_filtered_before_their_logits_are_shuffled(spark, odd_dir):
     stored = spark.read.parquet(f"{odd_dir}/model_scores.parquet")
-    plan = final_plan(errors._rejected_scores(stored, inputs.articles(spark, odd_dir, "test")))
+    plan = final_plan(errors._rejected_scores(stored, inputs.articles(spark, odd_dir, "test"), 4))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") < plan.index("Filter")
 
