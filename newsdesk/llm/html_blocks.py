@@ -20,14 +20,12 @@ CONTAINERS = frozenset(
     " ol section table td ul".split()
 )
 PARAGRAPHS = frozenset("address blockquote p pre".split())
-OTHER_BLOCKS = frozenset(
-    "caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li summary tbody tfoot th thead"
-    " tr".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+ITEMS = frozenset("caption dd dt figcaption legend li summary tbody tfoot th thead tr".split())
 CONTROLS = frozenset("audio button canvas datalist object select svg template video".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 LINE_BREAKS = frozenset(["br", "hr"])
-STRUCTURAL = CONTAINERS | PARAGRAPHS | OTHER_BLOCKS | CONTROLS
+STRUCTURAL = CONTAINERS | PARAGRAPHS | HEADINGS | ITEMS | CONTROLS
 
 # The open elements that a start tag ends, because their end tags are optional.
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
@@ -41,6 +39,7 @@ FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies reply share sidebar"
     " social sponsor sponsored subscribe".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)>?"
@@ -150,6 +149,13 @@ def _naming_words(attributes: str) -> tuple[list[str], bool]:
     return sorted(set(words)), is_hidden
 
 
+def _names_furniture(name: str, words: list[str], parent: Container) -> bool:
+    """A header is the site's unless it is an article's, and a heading is never furniture itself."""
+    if name == "header" or "header" in words:
+        return not parent.in_article and ARTICLE_WORDS.isdisjoint([*words, *parent.kind.split(".")])
+    return name in FURNITURE_TAGS or not (name in HEADINGS or FURNITURE_WORDS.isdisjoint(words))
+
+
 class _Reader:
     def __init__(self):
         self.in_link = False
@@ -180,12 +186,10 @@ class _Reader:
                 self.close(self._open[-1][0])
         container = self._open[-1][1]
         words, is_hidden = _naming_words(attributes)
-        is_header = (name == "header" or "header" in words) and not container.in_article
-        is_marked = is_hidden or is_header or name in FURNITURE_TAGS
-        is_marked |= name[0] != "h" and not FURNITURE_WORDS.isdisjoint(words)
-
+        is_marked = is_hidden or _names_furniture(name, words, container)
+        is_data_cell = name == "td" and container.in_article
         container.layout.append(kind := ".".join([name, *words]))
-        if name in CONTAINERS or is_marked or (name in PARAGRAPHS and words):
+        if is_marked or (name in CONTAINERS and not is_data_cell) or (name in PARAGRAPHS and words):
             container.n_children[kind] = place = container.n_children.get(kind, 0) + 1
             path = xxh3_64_intdigest(f"{kind}#{place}".encode(), container.path)
             in_article = container.in_article or name in ("article", "main")

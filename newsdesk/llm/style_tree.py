@@ -48,7 +48,7 @@ def extract_main_text(
     min_importance: float = MIN_IMPORTANCE,
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
-    """Add the main ``text`` of each page's ``html``, a block per line, and its ``n_chars``.
+    """Add the main ``text`` of each ``page_id, url, html``, a block per line, and its ``n_chars``.
 
     A node's text goes if its importance is below ``min_importance`` times that of its host's main
     node; a branch with no better node in it thus goes whole. Of the rest, the branch under the

@@ -96,3 +96,10 @@ def test_no_pages(spark):
 )
 def test_broken_markup(page):
     assert [block.text for block in read_blocks(page)] == ["x"]
+
+
+def test_an_articles_own_header_and_table_cells_are_its_content():
+    site, title = read_blocks('<div id="header">Site</div><div class="post"><header><h1>Title')
+    assert site.container.is_furniture and not title.container.is_furniture
+    cells = read_blocks("<article><table><tr><td>1<td>2<tr><td>3</table>")
+    assert len(cells) == 3 and len({cell.container for cell in cells}) == 1
