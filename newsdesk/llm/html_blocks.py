@@ -50,6 +50,7 @@ _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's state or topic, not its role.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -87,7 +88,7 @@ def read_blocks(page: str) -> list[Block]:
     reader = _Reader()
     for text, closing, name, attributes in _tags(page.removeprefix("\ufeff")):
         if text:
-            reader.add_text(html.unescape(text))
+            reader.add_text(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
         if name == "a":
             reader.in_link = not closing and "href" in attributes.lower()
         elif name in LINE_BREAKS:
@@ -209,7 +210,7 @@ class _Reader:
             self._n_open[self._open.pop()[0]] -= 1
 
     def finish(self) -> list[Block]:
-        """Furniture is what is marked so, and all outside the article if there is one with text."""
+        """Furniture is what is marked so, and all outside a declared article that is no teaser."""
         self.end_block()
         holders = [block.container for block in self._blocks]
         self._spread_marks()
@@ -219,7 +220,10 @@ class _Reader:
                 if block.is_headline and block.container in following.container.lineage():
                     self._note_article_in(block.container)
             self._spread_marks()
-        if any(holder.in_article and not holder.is_furniture for holder in holders):
+        content = [block for block in self._blocks if not block.container.is_furniture]
+        inside = [block for block in content if block.container.in_article]
+        n_inside, n_content = (sum(len(block.text) for block in part) for part in (inside, content))
+        if 2 * n_inside > n_content or any(block.is_headline for block in inside):
             for holder in holders:
                 holder.is_furniture |= not holder.in_article
         return self._blocks

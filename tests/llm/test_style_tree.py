@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import small_table
-from newsdesk.llm.html_blocks import read_blocks
+from newsdesk.llm.html_blocks import main_branch, read_blocks
 from newsdesk.llm.shuffles import intermediate_tables
 from newsdesk.llm.style_tree import extract_main_text, page_nodes, style_tree
 from tests.comparing import rows_of
@@ -103,3 +103,13 @@ def test_an_articles_own_header_and_table_cells_are_its_content():
     assert site.container.is_furniture and not title.container.is_furniture
     cells = read_blocks("<article><table><tr><td>1<td>2<tr><td>3</table>")
     assert len(cells) == 3 and len({cell.container for cell in cells}) == 1
+
+
+def test_a_teaser_marked_as_an_article_does_not_displace_the_content():
+    blocks = read_blocks("<div><h1>Title</h1>The whole story</div><article>Teaser</article>")
+    assert not any(block.container.is_furniture for block in blocks)
+    assert [block.text for block in main_branch(blocks)] == ["Title", "The whole story"]
+
+
+def test_an_absurd_character_reference():
+    assert read_blocks("&#" + "9" * 5000 + ";")[0].text == "\ufffd"
