@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -50,11 +51,11 @@ JOB_MODULES = (
 KEYWORDS = {"settings": TRAINING_SETTINGS, "baseline_settings": tuple(asdict(BaselineSettings()))}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need nothing but a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -62,8 +63,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job, settings = jobs[arguments.job], dict(arguments.set)
