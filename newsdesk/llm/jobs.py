@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import spread
+from newsdesk.llm.chat import format_conversations
 from newsdesk.llm.decontamination import find_contamination
 from newsdesk.llm.language import fit_language_model, identify_language
 from newsdesk.llm.passages import remove_repeated_passages
@@ -12,17 +13,24 @@ from newsdesk.llm.quality_classifier import fit_quality_model, score_quality
 from newsdesk.llm.quality_rules import apply_quality_rules
 from newsdesk.llm.simhash import near_duplicates
 from newsdesk.llm.style_tree import extract_main_text
+from newsdesk.llm.token_trees import count_tokens
 from newsdesk.sources.tables import read_table
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its number of BPE tokens, and the trees that let edits update it."""
+    return count_tokens(_documents(spark, data_dir))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as token ids, with a loss mask over what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it quotes the benchmark, which items, and where."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return find_contamination(read_documents(spark, data_dir), benchmark).select(
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -35,13 +43,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its near-duplicate group."""
-    groups = near_duplicates(read_documents(spark, data_dir))
+    groups = near_duplicates(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 or more words that an earlier one has."""
-    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    return remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are ordinary for its language and source."""
-    return apply_quality_rules(read_documents(spark, data_dir)).select(
+    return apply_quality_rules(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -67,14 +75,14 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never sees a fifth of them."""
-    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by a network that never sees a third of them."""
-    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
     weights = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_quality(docs, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -82,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir))).select(
+    return decode_pieces(encode_pieces(_documents(spark, data_dir))).select(
         "doc_id",
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_ids"),
@@ -90,5 +98,9 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
