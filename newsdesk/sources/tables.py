@@ -50,7 +50,8 @@ def write_table(
     """Write a new table and return it as stored, so that later steps don't compute it again."""
     path = table_path(folder, name)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def with_description(corpus: DataFrame) -> DataFrame:
