@@ -1,5 +1,7 @@
 """Encoding texts as SentencePiece ids by streaming Viterbi search, and decoding them."""
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,6 +58,8 @@ class PieceEncoder:
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._normalize, self._unknown_id = model.normalize, model.unk_id()
         self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
+        self._joins_next = _as_table("".join(piece[:-1] for piece in self._ids))
+        self._joins_previous = _as_table("".join(piece[1:] for piece in self._ids))
 
         # A BPE model scores its pieces by their rank, a unigram model by their log probability.
         scores = dict(zip(self._ids, model.get_score(ordinary)))
@@ -76,11 +80,12 @@ class PieceEncoder:
         return ([self._fuse_unknown(row) if is_valid else None for row, is_valid in rows],)
 
     def _word_bounds(self, codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Where all paths are sure to meet: before each word, unless some piece spans two."""
+        """Where all paths must meet: around words and characters that no piece reaches over."""
         is_bound = np.zeros(len(codes) + 1, bool)
+        is_bound[1:-1] = ~(self._joins_next.take(codes[:-1]) & self._joins_previous.take(codes[1:]))
         if not self._pieces_span_words:
             is_space = codes == ord(SPACE)
-            is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+            is_bound[1:-1] |= is_space[1:] & ~is_space[:-1]
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
 
@@ -123,3 +128,9 @@ class PieceDecoder:
 
     def _text(self, joined: bytes) -> str:
         return joined.removeprefix(self._prefix).decode(errors="replace")
+
+
+def _as_table(characters: str) -> np.ndarray:
+    table = np.zeros(sys.maxunicode + 1, bool)
+    table[list(map(ord, set(characters)))] = True
+    return table
