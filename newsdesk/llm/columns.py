@@ -1,5 +1,8 @@
 """Adding columns that Python computes, a bounded slice of rows at a time."""
 
+import ctypes
+import gc
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -66,12 +69,14 @@ def add_columns(
     fields = list(arrow_schema(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gc.collect()
         function = start()
         for batch in batches:
             for part in slices(batch):
                 results = zip(function(*part.flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        _return_free_memory()
 
     # Without this mark, a later filter on a new column would compute all of them a second time.
     once = F.arrow_udf(compute, StructType.fromDDL(schema)).asNondeterministic()
@@ -114,3 +119,10 @@ def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[[DataF
     """
     aside = [name if name in needed else unused_name() for name in rows.columns]
     return rows.toDF(*aside), lambda result: result.select(aside).toDF(*rows.columns)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak of every stage."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -1,6 +1,7 @@
 """Encoding texts as SentencePiece ids by streaming Viterbi search, and decoding them."""
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,20 +55,20 @@ class PieceEncoder:
         numbers = list(range(len(model)))
         kinds = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = np.flatnonzero(~np.any([kind(numbers) for kind in kinds], axis=0)).tolist()
-        self._ids = dict(zip(model.id_to_piece(ordinary), ordinary))
-        self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        ids = dict(zip(model.id_to_piece(ordinary), ordinary))
+        byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._normalize, self._unknown_id = model.normalize, model.unk_id()
-        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._joins_next = _as_table("".join(piece[:-1] for piece in self._ids))
-        self._joins_previous = _as_table("".join(piece[1:] for piece in self._ids))
+        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
+        self._joins_next = _as_table("".join(piece[:-1] for piece in ids))
+        self._joins_previous = _as_table("".join(piece[1:] for piece in ids))
 
         # A BPE model scores its pieces by their rank, a unigram model by their log probability.
-        scores = dict(zip(self._ids, model.get_score(ordinary)))
+        scores = dict(zip(ids, model.get_score(ordinary)))
         if all(score.is_integer() for score in scores.values()):
             choose = by_merges(scores)
         else:
             choose = by_likelihood(scores, min(scores.values()) - UNKNOWN_PENALTY)
-        self._search = Lockstep(Viterbi(scores, choose), self._ids_of)
+        self._search = Lockstep(Viterbi(scores, choose), partial(_ids_of, ids, byte_ids))
 
     def __call__(self, column: pa.Array) -> tuple:
         texts = [self._normalize(text or "") for text in column.to_pylist()]
@@ -89,11 +90,6 @@ class PieceEncoder:
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self._ids:
-            return [self._ids[piece]]
-        return [self._byte_ids[byte] for byte in piece.encode()]
-
     def _fuse_unknown(self, ids: np.ndarray) -> np.ndarray:
         unknown = ids == self._unknown_id
         return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
@@ -134,3 +130,7 @@ def _as_table(characters: str) -> np.ndarray:
     table = np.zeros(sys.maxunicode + 1, bool)
     table[list(map(ord, set(characters)))] = True
     return table
+
+
+def _ids_of(ids: dict[str, int], byte_ids: list[int], piece: str) -> list[int]:
+    return [ids[piece]] if piece in ids else [byte_ids[byte] for byte in piece.encode()]
