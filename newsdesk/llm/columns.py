@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 # Work arrays are many times larger than their text, and are fastest while they fit the cache.
 SLICE_BYTES = 2**20
 
+BATCH_BYTES = 2 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Built = TypeVar("Built")
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 SliceFunction = Callable[..., Sequence]
@@ -37,6 +40,16 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    By default a batch takes up to 64 MB of text, which each task holds several times outside the
+    heap. The setting stays, because Spark reads it only when the caller runs the result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(rows: Rows) -> Iterator[Rows]:
     """Halve ``rows`` until each part is a single row or at most ``SLICE_BYTES`` long."""
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
@@ -66,6 +79,7 @@ def add_columns(
     ``start`` runs once per task. It returns the function that gets a slice of each input as an
     Arrow array, and gives a sequence of values for each new column.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = list(arrow_schema(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

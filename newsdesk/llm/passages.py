@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize
-from newsdesk.llm.columns import add_columns, arrow_schema, row_by_row, slices, unused_name, utf8
+from newsdesk.llm.columns import (
+    add_columns,
+    arrow_schema,
+    prefer_small_batches,
+    row_by_row,
+    slices,
+    unused_name,
+    utf8,
+)
 from newsdesk.llm.compact_windows import (
     NORMAL_BYTES,
     compact_windows,
@@ -97,6 +105,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The ``doc_id`` and the ``word_spans``, which may overlap, of each document with repeats."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
     with intermediate_tables(docs) as store:
         with intermediate_tables(docs) as store_briefly:

@@ -67,3 +67,22 @@ def test_broken_utf8_fails_nothing(spark, operator):
     # Corrupted on purpose for the test.
     raw = small_table(spark, [(b"caf\xc3 \xff\xfe end",)], "bytes binary")
     assert operator(raw.select(F.col("bytes").cast("string").alias("text"))).drop("text").first()
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def sizes(texts):
+        return [len(text) for text in texts.to_pylist()], [texts.nbytes] * len(texts)
+
+    monkeypatch.setattr(columns, "slices", lambda rows: [rows])
+    spark.conf.unset(columns.BATCH_BYTES_SETTING)
+    length, schema = columns.BATCH_BYTES // 4, "length long, batch_bytes long"
+    docs = spark.range(40, numPartitions=1).withColumn("text", F.rpad("id", length, "x"))
+    found = rows_of(columns.add_columns(docs, [F.col("text")], schema, lambda: sizes).drop("text"))
+    assert [row["length"] for row in found] == [length] * 40
+    assert max(row["batch_bytes"] for row in found) < 2 * columns.BATCH_BYTES
+
+
+def test_a_batch_size_that_the_session_names_stays(spark):
+    with session_settings(spark, {columns.BATCH_BYTES_SETTING: "32m"}):
+        with_text_statistics(documents(spark, ["one"]))
+        assert spark.conf.get(columns.BATCH_BYTES_SETTING) == "32m"
