@@ -38,7 +38,13 @@ from newsdesk.llm.compact_windows import (
     shingle_hashes,
     similar_passages,
 )
-from newsdesk.llm.shuffles import Store, broadcast_if_small, intermediate_tables, join_skewed
+from newsdesk.llm.shuffles import (
+    Store,
+    broadcast_if_small,
+    intermediate_tables,
+    join_salted,
+    join_skewed,
+)
 from newsdesk.llm.spans import character_spans, merge_spans, true_runs
 
 # Half of a shingle's hash is enough to compare two passages.
@@ -183,9 +189,8 @@ def _verify(regions: DataFrame, texts: DataFrame, search: PassageSearch, store:
 
     # A document repeats nothing by quoting itself, so such a region has all its passages left open.
     source = F.when(F.col("source_id") < F.col("doc_id"), excerpt("source_first", "source_last"))
-    # A much-quoted source is a hot key of this plain join, which adaptive execution splits.
     pairs = (
-        regions.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
+        join_salted(regions, tokens.withColumnRenamed("doc_id", "source_id"), "source_id", store)
         .select("doc_id", "first", "last", source.alias("source"))
         .join(tokens, "doc_id")
     )

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import estimated_bytes, staged
 from newsdesk.operators.joins import MAX_BROADCAST_BYTES
 
 HOT_KEYS = 10_000
+ROWS_PER_SALT = 2_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -44,3 +45,23 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     hot = rows.join(F.broadcast(hottest), key)
     others = rows.join(F.broadcast(hottest.select(key)), key, "left_anti")
     return hot.unionByName(others.join(table.drop("n_rows"), key, how))
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, store: Store) -> DataFrame:
+    """Join stored ``rows`` to a table whose one row per key may be too long to broadcast.
+
+    The ``HOT_KEYS`` most frequent keys get a salt per ``ROWS_PER_SALT`` rows, and their long row is
+    repeated for each. Adaptive execution would overlook such a key, because it weighs the short
+    rows that go into the join and not the long ones that come out.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
+    hottest = store(counts.where("n_salts > 1").orderBy(F.desc("n_salts"), key).limit(HOT_KEYS))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hottest), key, "left").withColumn("salt", salt).drop("n_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # Broadcasting the short rows would bring all salts of a key back to the task of its long row.
+    return dealt.join(repeated.hint("merge"), [key, "salt"]).drop("salt")

@@ -45,6 +45,19 @@ def test_rows_of_a_hot_key_stay_in_their_partitions(spark, monkeypatch):
     assert sizes.total() == 9000 and max(sizes.values()) < 1000
 
 
+def test_rows_of_a_hot_key_are_dealt_among_its_salts(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_SALT", 30)
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(8000).selectExpr("id AS key", "-id AS value")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, unmerged), shuffles.intermediate_tables(rows) as store:
+        joined = shuffles.join_salted(rows, table, "key", store)
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    expected = [(n, -n if n % 3 else 0) for n in range(9000) if n < 8000 or n % 3 == 0]
+    assert sorted((row["id"], row["value"]) for row in found) == expected
+    assert max(Counter(row["task"] for row in found if row["key"] == 0).values()) < 1000
+
+
 def test_a_third_of_copies_is_deduplicated_though_tasks_fail(spark, monkeypatch):
     def fail_once(rows):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
