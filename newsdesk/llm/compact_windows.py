@@ -96,10 +96,7 @@ def similar_passages(
         if not len(runs) or runs[-1, 1] - runs[0, 0] < width:
             continue
         start, end = int(runs[0, 0]), int(runs[-1, 1])
-        matched = places[start:end][places[start:end] >= 0]
-        counterpart = source[matched.min() : matched.max() + 1]
-        mostly_shared = len(matched) >= similarity * (end - start)
-        if mostly_shared and _jaccard(tokens[start:end], counterpart) >= similarity:
+        if is_similar(tokens[start:end], places[start:end], source, similarity):
             yield start, end
         elif len(runs) > 1:
             gaps = runs[1:, 0] - runs[:-1, 1]
@@ -107,6 +104,15 @@ def similar_passages(
             pending += np.split(runs, [widest[len(widest) // 2] + 1])
 
 
+def is_similar(
+    tokens: np.ndarray, places: np.ndarray, source: np.ndarray, similarity: float
+) -> bool:
+    """Whether ``tokens`` repeat the range of ``source`` that their ``places`` there span."""
+    matched = places[places >= 0]
+    counterpart = source[matched.min() : matched.max() + 1]
+    return len(matched) >= similarity * len(tokens) and _jaccard(tokens, counterpart) >= similarity
+
+
 def positions_in(values: np.ndarray, source: np.ndarray) -> np.ndarray:
     """Where each value first occurs in ``source``, or -1."""
     if not len(source):

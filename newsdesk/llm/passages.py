@@ -7,18 +7,23 @@
    million documents share costs a million comparisons, not all pairs.
 4. Candidates that this first window doesn't hold word for word are then compared among
    themselves by an exact hash, so that a merely similar first window hides no exact repeat.
+5. A window that still has uncut words is verified against all distinct earlier windows with its
+   signature, so that the first window hides no near repeat either.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import materialize
+from newsdesk.cluster import materialize, shuffle_tasks
 from newsdesk.llm.columns import (
     add_columns,
     arrow_schema,
@@ -46,6 +51,7 @@ from newsdesk.llm.shuffles import (
     join_skewed,
 )
 from newsdesk.llm.spans import character_spans, merge_spans, true_runs
+from newsdesk.llm.window_index import OpenWindow, WindowIndex
 
 # Half of a shingle's hash is enough to compare two passages.
 SHORT_TOKEN = np.dtype("<u4")
@@ -53,10 +59,14 @@ SHORT_TOKEN = np.dtype("<u4")
 # A region is compared with at most about this many more tokens of its source than it has itself.
 MAX_DRIFT = 512
 
+# A signature with more windows is divided into blocks of about this many, which meet in pairs.
+BLOCK_WINDOWS = 1_000
+
 SPANS = "array<struct<start: long, end: long>>"
 # The origin is the document's first window with the same signature, as first * 2**32 + last.
 WINDOWS = "doc_id long, signature long, first int, last int, origin long"
 VERDICTS = f"repeats {SPANS}, open_starts array<int>, open_hashes array<long>"
+REPEATS = "doc_id long, span struct<start: long, end: long>"
 
 
 @dataclass(frozen=True)
@@ -115,23 +125,43 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
     with intermediate_tables(docs) as store:
         with intermediate_tables(docs) as store_briefly:
-            regions = store(_regions(_candidates(texts, search, store_briefly), search))
+            windows = store(_shared_windows(texts, search, store_briefly))
         with intermediate_tables(docs) as store_briefly:
-            verdicts = store(_verify(regions, texts, search, store_briefly))
-        verified = verdicts.select("doc_id", F.explode("repeats").alias("span"))
-        spans = verified.union(_repeats_among_open(verdicts, search, store))
-        return materialize(spans.groupBy("doc_id").agg(F.collect_set("span").alias("word_spans")))
+            candidates = windows.where("source_id < doc_id OR source_first < first")
+            regions = store_briefly(_regions(candidates, search))
+            tokens = store(_needed_tokens(regions, texts, search, store_briefly))
+            verdicts = store_briefly(_verify(regions, tokens, search, store_briefly))
+            verified = verdicts.select("doc_id", F.explode("repeats").alias("span"))
+            exact = _repeats_among_open(verdicts, search, store_briefly)
+            found = store(_merged(_per_document(verified.union(exact))))
+        further = _repeats_of_other_holders(windows, found, tokens, search, store)
+        spans = found.select("doc_id", F.explode("word_spans").alias("span")).union(further)
+        return materialize(_per_document(spans))
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.collect_set("span").alias("word_spans"))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    def merge(starts: list[int], ends: list[int]) -> tuple:
+        return (merge_spans(zip(starts, ends)),)
+
+    inputs = [F.col("word_spans.start"), F.col("word_spans.end")]
+    return add_columns(found, inputs, f"word_spans {SPANS}", lambda: row_by_row(merge))
 
 
-def _candidates(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """Of each signature that documents share, all windows but the first, which is their source."""
+def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """The ``n_windows`` windows of each signature that documents share; the first is the source."""
     windows = store(texts.mapInArrow(partial(_windows, search, arrow_schema(WINDOWS)), WINDOWS))
-    sources = _first_holders(windows, "signature", F.min_by("origin", "doc_id").alias("origin"))
+    origin = F.min_by("origin", "doc_id").alias("origin")
+    sources = store(_first_holders(windows, "signature", origin))
+    counted = sources.withColumn("n_windows", F.col("n_rows"))
     return (
-        join_skewed(windows.drop("origin"), store(sources), "signature")
+        join_skewed(windows.drop("origin"), counted, "signature")
         .withColumn("source_first", F.shiftright("origin", 32).cast("int"))
         .withColumn("source_last", (F.col("origin") % 2**32).cast("int"))
-        .where("source_id < doc_id OR source_first < first")
+        .drop("origin")
     )
 
 
@@ -178,9 +208,10 @@ def _regions(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _verify(regions: DataFrame, texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+def _verify(
+    regions: DataFrame, tokens: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
     """Compare each region with its source. Only the tokens of the two ranges meet in a row."""
-    tokens = store(_needed_tokens(regions, texts, search, store))
 
     def excerpt(first: str, last: str) -> Column:
         start = (F.col(first) - F.col("offset")) * SHORT_TOKEN.itemsize
@@ -246,6 +277,142 @@ def _repeats_among_open(verdicts: DataFrame, search: PassageSearch, store: Store
     )
 
 
+def _repeats_of_other_holders(
+    windows: DataFrame, found: DataFrame, tokens: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """What windows repeat of any earlier one with their signature, beyond the spans ``found``."""
+    # The two windows of a signature that has no others have met already.
+    sides = store(_open_and_earlier(windows.where("n_windows > 2"), found, tokens, search, store))
+    sizes = sides.groupBy("signature").count()
+    crowded = broadcast_if_small(store(sizes.where(F.col("count") > BLOCK_WINDOWS)))
+    whole = sides.join(crowded, "signature", "left_anti").withColumn("cell", F.lit(0))
+    crowds = sides.join(crowded, "signature", "left_semi")
+    sources = crowds.where("own IS NULL")
+    promising = store(_promising(crowds, search))
+    return (
+        whole.unionByName(_in_cells(sources.unionByName(promising), store))
+        .repartition(shuffle_tasks(windows.sparkSession), "signature", "cell")
+        .sortWithinPartitions("signature", "cell", "doc_id")
+        .mapInArrow(partial(_search_cells, search, arrow_schema(REPEATS)), REPEATS)
+    )
+
+
+def _open_and_earlier(
+    windows: DataFrame, found: DataFrame, tokens: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """The ``tokens`` of the windows with uncut words, and of the distinct windows before them.
+
+    Only the former have ``own``: where they begin, and which spans are ``cut`` from them so far.
+    """
+    start, end = F.col("first"), F.col("last") + search.min_words
+    cut = F.filter("word_spans", lambda span: (span["start"] < end) & (start < span["end"]))
+    is_cut = F.exists("word_spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
+    own = F.struct("doc_id", "first", cut.alias("cut")).alias("own")
+    unsettled = store(
+        windows.where("source_id < doc_id")
+        .join(found, "doc_id", "left")
+        .where(~is_cut.eqNullSafe(True))
+        .select("doc_id", "signature", "first", "last", "n_windows", own)
+    )
+    wanted = unsettled.groupBy("signature").agg(
+        F.max("n_windows").alias("n_rows"), F.max("doc_id").alias("last_id")
+    )
+    earlier = join_skewed(windows, store(wanted), "signature").where("doc_id < last_id")
+    held = (
+        unsettled.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("signature", "first", "last", "own")).alias("held"))
+        .join(tokens, "doc_id")
+    )
+
+    def excerpts(whole: bytes, offset: int, firsts: list[int], lasts: list[int]) -> tuple:
+        size = SHORT_TOKEN.itemsize
+        ranges = ((low - offset, high - offset + search.width) for low, high in zip(firsts, lasts))
+        return ([whole[low * size : high * size] for low, high in ranges],)
+
+    inputs = [F.col(name) for name in ("tokens", "offset", "held.first", "held.last")]
+    return (
+        add_columns(held, inputs, "tokens array<binary>", lambda: row_by_row(excerpts))
+        .select("doc_id", F.inline(F.arrays_zip("held", "tokens")))
+        .select("doc_id", "held.signature", "held.own", "tokens")
+        .groupBy("signature", "tokens", "own")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+
+
+def _promising(sides: DataFrame, search: PassageSearch) -> DataFrame:
+    """The open windows for which the earlier ones, all taken together, have enough tokens.
+
+    No single source can settle any other, such as a much-quoted line amid text of its own.
+    """
+    size = SHORT_TOKEN.itemsize
+    places = F.sequence(F.lit(1), F.length("tokens"), F.lit(size))
+    introduced = (
+        sides.withColumn("place", F.explode(places))
+        .groupBy("signature", F.substring("tokens", F.col("place"), size).alias("token"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("signature", "doc_id")
+        .agg(F.collect_list("token").alias("new"))
+    )
+
+    def could_gain(tokens: bytes, own: dict, new: list[bytes] | None) -> tuple:
+        window = _open_window(search, tokens, own)
+        is_old = positions_in(window.tokens, np.frombuffer(b"".join(new or []), SHORT_TOKEN)) < 0
+        return (bool(window.could_gain(is_old)),)
+
+    unsettled = sides.where("own IS NOT NULL").join(introduced, ["signature", "doc_id"], "left")
+    inputs = [F.col("tokens"), F.col("own"), F.col("new")]
+    judged = add_columns(unsettled, inputs, "could_gain boolean", lambda: row_by_row(could_gain))
+    return judged.where("could_gain").select(sides.columns)
+
+
+def _in_cells(sides: DataFrame, store: Store) -> DataFrame:
+    """Repeat windows so that each block of open ones meets each block of sources in a ``cell``."""
+    is_open = F.col("own").isNotNull()
+    grids = sides.groupBy("signature").agg(
+        F.ceil(F.count_if(is_open) / BLOCK_WINDOWS).alias("n_open"),
+        F.ceil(F.count_if(~is_open) / BLOCK_WINDOWS).alias("n_sources"),
+    )
+    n_open, n_sources, other = F.col("n_open"), F.col("n_sources"), F.col("other")
+    block = F.pmod(F.xxhash64("tokens", "own"), F.when(is_open, n_open).otherwise(n_sources))
+    others = F.sequence(F.lit(0), F.when(is_open, n_sources).otherwise(n_open) - 1)
+    cell = F.when(is_open, block * n_sources + other).otherwise(other * n_sources + block)
+    return (
+        sides.join(broadcast_if_small(store(grids.where("n_open > 0"))), "signature")
+        .withColumn("other", F.explode(others))
+        .select(*sides.columns, cell.alias("cell"))
+    )
+
+
+def _search_cells(
+    search: PassageSearch, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for part in slices(batch) for row in part.to_pylist())
+    for _, cell in groupby(rows, itemgetter("signature", "cell")):
+        if repeats := list(_search_cell(search, list(cell))):
+            yield pa.RecordBatch.from_pylist(repeats, schema)
+
+
+def _search_cell(search: PassageSearch, rows: list[dict]) -> Iterator[dict]:
+    sources = [row for row in rows if not row["own"]]
+    if not sources:
+        return
+    index = WindowIndex([np.frombuffer(row["tokens"], SHORT_TOKEN) for row in sources])
+    for row in filter(itemgetter("own"), rows):
+        window, first = _open_window(search, row["tokens"], row["own"]), row["own"]["first"]
+        n_earlier = bisect_left(sources, row["doc_id"], key=itemgetter("doc_id"))
+        for start, end in index.repeats(window, n_earlier):
+            span = {"start": first + start, "end": first + end + search.shingle_words - 1}
+            yield {"doc_id": row["doc_id"], "span": span}
+
+
+def _open_window(search: PassageSearch, tokens: bytes, own: dict) -> OpenWindow:
+    """A token is settled once all words of its shingle are cut."""
+    first, overlap = own["first"], search.shingle_words - 1
+    settled = ((span["start"] - first, span["end"] - first - overlap) for span in own["cut"] or [])
+    return OpenWindow(np.frombuffer(tokens, SHORT_TOKEN), settled, search.width, search.similarity)
+
+
 def _cut(text: bytes | None, repeats: list[dict] | None) -> tuple:
     if not repeats:
         return None, 0, []

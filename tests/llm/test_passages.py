@@ -2,13 +2,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import small_table
 from newsdesk.llm import passages, shuffles
+from newsdesk.llm.columns import arrow_schema
 from newsdesk.llm.compact_windows import compact_windows, intersect, permute, similar_passages
 from newsdesk.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
+from newsdesk.llm.window_index import OpenWindow, WindowIndex
 from tests.comparing import rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, words
 
@@ -82,6 +85,67 @@ def test_near_repeats_go_but_short_or_distant_ones_stay(spark):
     assert sum(map(len, found.values())) >= 0.95 * 10 * 120
 
 
+def near_repeats_by_brute_force(texts) -> set[tuple[int, int]]:
+    """The words of all 50-word passages, shared at both ends, that are 0.8 like an earlier one."""
+    earlier, repeated = set(), set()
+    for doc_id, text in enumerate(texts):
+        shingles = [" ".join(text[n : n + 5]) for n in range(len(text) - 4)]
+        own = [frozenset(shingles[n : n + 46]) for n in range(len(text) - 49)]
+        for start, ours in enumerate(own):
+            ends = {shingles[start], shingles[start + 45]}
+            if any(ends <= old and len(ours & old) >= 0.8 * len(ours | old) for old in earlier):
+                repeated.update((doc_id, n) for n in range(start, start + 50))
+        earlier.update(own)
+    return repeated
+
+
+def signatures(text: list[str]) -> set[int]:
+    batch = pa.record_batch({"doc_id": [0], "text": [" ".join(text).encode()]})
+    bands = passages._windows(PassageSearch(), arrow_schema(passages.WINDOWS), [batch])
+    return {signature for band in bands for signature in band["signature"].to_pylist()}
+
+
+@pytest.mark.parametrize("block_windows", [1000, 4])
+def test_quotations_and_templates_hide_no_near_repeat(spark, monkeypatch, block_windows):
+    monkeypatch.setattr(passages, "BLOCK_WINDOWS", block_windows)
+
+    def filled(passage, slots, value):
+        return [f"{value}-{n}" if n in slots else word for n, word in enumerate(passage)]
+
+    # The passages and their altered words are made up for the test.
+    texts = []
+    for number in range(20):
+        passage = words(("passage", number), 60)
+        if number % 2:
+            decoys = [passage[start : start + 40] for start in range(0, 21, 2)]
+        else:
+            decoys = [filled(passage, (10 + n, 30, 40 + n), n) for n in range(10)]
+        for part in [*decoys, passage, filled(passage, [30], "changed")]:
+            edge = [f"edge{len(texts)}"]
+            texts.append(words(len(texts), 15) + edge + part + edge + words(-len(texts), 15))
+    found = repeated_words(find_repeated_passages(documents(spark, map(" ".join, texts))))
+    marked = {(doc_id, n) for doc_id, places in found.items() for n in places}
+    expected = near_repeats_by_brute_force(texts)
+    assert len(marked & expected) >= 0.95 * len(expected) >= 0.95 * 20 * 60
+    assert marked <= expected
+    for missed in {doc_id for doc_id, _ in expected} - set(found):
+        assert not signatures(texts[missed]) & signatures(texts[missed - 1])
+
+
+def test_the_index_settles_what_comparing_every_pair_does():
+    rng = np.random.default_rng(0)
+    altered = np.where(rng.random((120, 30)) < 0.2, rng.integers(30, 40, (120, 30)), np.arange(30))
+    sources, n_settled = list(altered.astype(np.uint32)), 0
+    index = WindowIndex(sources)
+    for number, tokens in enumerate(sources):
+        indexed, plain = (OpenWindow(tokens, [(-3, number % 20)], 16, 0.8) for _ in range(2))
+        n_settled += len(list(index.repeats(indexed, number)))
+        for source in sources[:number]:
+            plain.settle(source)
+        assert indexed.is_open.tolist() == plain.is_open.tolist()
+    assert n_settled > 50
+
+
 def test_a_long_source_is_not_sent_whole_to_each_short_quotation(spark, monkeypatch):
     compare, line = passages._compare, words("line", 70)
 
