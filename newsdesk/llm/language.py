@@ -3,13 +3,14 @@
 The blended-spectrum presence kernel of two texts counts the character n-grams, of every length up
 to a maximum, that occur in both, scaled so that a text has 1 with itself. The Nyström method
 restricts the regression to the kernel values with a few landmark texts; each language has one
-column of coefficients, fitted against the rest. N-grams are hashed into a fixed number of buckets,
-so a batch of texts is a presence matrix, and kernels and scores are matrix products.
+column of coefficients, fitted against the rest. A text's distinct n-grams, as 64-bit hashes, are
+looked up among those of the landmarks, so no text resembles a language merely by being long.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,49 +27,68 @@ MAX_LANGUAGES = 256
 # Even one word of a known language scores above this, and text in another script below it.
 MIN_SCORE = 0.2
 
-BATCH_TEXTS = 16
+BATCH_NGRAMS = 2**15
 PIECE_CHARS = 2**20
-HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The lower-cased n-grams of 1 to ``max_length`` characters, in ``2**bits`` buckets."""
+    """The lower-cased n-grams of 1 to ``max_length`` characters."""
 
     max_length: int = 4
-    bits: int = 15
-
-    def presence(self, texts: Sequence[str]) -> np.ndarray:
-        """A row per text that tells which buckets its n-grams fall into."""
-        present = np.zeros((len(texts), 2**self.bits), bool)
-        for row, text in zip(present, texts):
-            padded = f" {text.lower()} "
-            for start in range(0, len(padded), PIECE_CHARS):
-                piece = padded[start : start + PIECE_CHARS + self.max_length - 1]
-                characters = np.frombuffer(piece.encode("utf-32-le"), "<u4")
-                hashes = np.ones(len(characters) + 1, np.uint32)
-                for length in range(self.max_length):
-                    hashes = (hashes[:-1] + characters[length:]) * HASH_MULTIPLIER
-                    row[(hashes >> (32 - self.bits)).astype(np.intp)] = True
-        return present
-
-    def project(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
-        """The unit-length presence rows of ``texts``, multiplied by ``matrix`` in batches."""
-        product = np.empty((len(texts), matrix.shape[1]))
-        for start in range(0, len(texts), BATCH_TEXTS):
-            batch = slice(start, start + BATCH_TEXTS)
-            present = self.presence(texts[batch])
-            product[batch] = present.astype(matrix.dtype) @ matrix / _norms(present)
-        return product
+
+    def ngrams(self, text: str) -> np.ndarray:
+        """The sorted hashes of the distinct n-grams of the whole text."""
+        padded, found = f" {text.lower()} ", np.zeros(0, np.uint64)
+        for start in range(0, len(padded), PIECE_CHARS):
+            piece = padded[start : start + PIECE_CHARS + self.max_length - 1]
+            characters = np.frombuffer(piece.encode("utf-32-le"), "<u4")
+            hashes, parts = np.ones(len(characters) + 1, np.uint64), [found]
+            for length in range(self.max_length):
+                hashes = (hashes[:-1] + characters[length:]) * HASH_MULTIPLIER
+                parts.append(hashes)
+            found = _distinct(parts)
+        return found
+
+
+class Landmarks(NamedTuple):
+    """The landmarks' sorted ``ngrams``, a bit per n-gram and holder, and how many each holds."""
+
+    ngrams: np.ndarray
+    holders: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, spectra: Sequence[np.ndarray]) -> "Landmarks":
+        ngrams = _distinct([np.zeros(0, np.uint64), *spectra])
+        holders = np.zeros((len(ngrams), (len(spectra) + 7) // 8), np.uint8)
+        for number, own in enumerate(spectra):
+            holders[ngrams.searchsorted(own), number // 8] |= 128 >> number % 8
+        return cls(ngrams, holders, np.array([len(own) for own in spectra]))
+
+    def spectra(self) -> Iterator[np.ndarray]:
+        for number in range(len(self.sizes)):
+            yield self.ngrams[(self.holders[:, number // 8] & (128 >> number % 8)) > 0]
+
+    def kernel(self, ngrams: np.ndarray) -> np.ndarray:
+        """The kernel value of each landmark with the text that has these distinct ``ngrams``."""
+        places = self.ngrams.searchsorted(ngrams)
+        known = places[self.ngrams.take(places, mode="clip") == ngrams]
+        n_shared = np.zeros(len(self.sizes))
+        for start in range(0, len(known), BATCH_NGRAMS):
+            bits = np.unpackbits(self.holders.take(known[start : start + BATCH_NGRAMS], 0), axis=1)
+            n_shared += bits.sum(axis=0, dtype=np.uint16)[: len(self.sizes)]
+        return n_shared / np.sqrt(len(ngrams) * self.sizes)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The landmarks as packed presence bits, and a coefficient per landmark and language."""
+    """The n-grams of the landmarks, and a coefficient per landmark and language."""
 
     spectrum: Spectrum
     languages: tuple[str, ...]
-    landmarks: np.ndarray
+    landmarks: Landmarks
     coefficients: np.ndarray
 
 
@@ -90,15 +110,15 @@ def fit_language_model(
     with staged(_training_sample(docs, rows_per_language)) as sample:
         languages = tuple(sorted(sample.select("lang").distinct().toArrow()["lang"].to_pylist()))
         if not languages:
-            no_landmarks = np.zeros((0, 2**spectrum.bits // 8), np.uint8)
-            return LanguageModel(spectrum, (), no_landmarks, np.zeros((0, 0)))
+            return LanguageModel(spectrum, (), Landmarks.of([]), np.zeros((0, 0)))
         landmarks = _landmarks(sample, max(n_landmarks // len(languages), 1), spectrum)
-        size = len(landmarks)
+        size = len(landmarks.sizes)
         summarize = partial(_normal_equations, spectrum, languages)
         result_bytes = 8 * size * (size + len(languages))
-        sums = sum_over_tasks(sample, count_tasks(sample), landmarks, summarize, result_bytes)
-    columns = _landmark_columns(landmarks)
-    system = sums["gram"].reshape(size, size) + ridge * (columns.T @ columns)
+        n_tasks = count_tasks(sample)
+        sums = sum_over_tasks(sample, n_tasks, tuple(landmarks), summarize, result_bytes)
+    among_landmarks = np.array([landmarks.kernel(own) for own in landmarks.spectra()])
+    system = sums["gram"].reshape(size, size) + ridge * among_landmarks
     coefficients = np.linalg.lstsq(system, sums["targets"].reshape(size, -1), rcond=1e-12)[0]
     return LanguageModel(spectrum, languages, landmarks, coefficients)
 
@@ -111,26 +131,29 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language get ``und`` and 0. Ties go to the first language in alphabetical order.
     Repeated rows each get their result. Nothing is shuffled.
     """
-    # (presence @ landmarks) @ coefficients, with the second product taken once beforehand.
-    weights = _landmark_columns(model.landmarks) @ model.coefficients
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    # Only plain arrays can be read by executors that don't have this package.
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.landmarks), model.coefficients))
     predict = partial(_predict, model.spectrum, model.languages)
     schema = "lang_pred string, score double"
-    return add_columns(docs, [valid_text("text")], schema, lambda: partial(predict, shared.value))
+    return add_columns(docs, [valid_text("text")], schema, lambda: partial(predict, *shared.value))
 
 
 def _predict(
-    spectrum: Spectrum, languages: Sequence[str], weights: np.ndarray, column: pa.Array
+    spectrum: Spectrum,
+    languages: Sequence[str],
+    landmark_arrays: Sequence[np.ndarray],
+    coefficients: np.ndarray,
+    column: pa.Array,
 ) -> tuple:
-    texts = column.to_pylist()
+    texts, landmarks = column.to_pylist(), Landmarks(*landmark_arrays)
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    rows = [row for row, text in enumerate(texts) if text and any(map(str.isalpha, text))]
-    if rows and languages:
-        # Rounding hides that the last digits of a matrix product depend on the batch's shape.
-        values = spectrum.project([texts[row] for row in rows], weights).round(9)
-        names[rows] = np.array(languages, object)[values.argmax(axis=1)]
-        scores[rows] = values.max(axis=1).clip(0, 1)
-    return names, scores
+    for row, text in enumerate(texts):
+        if languages and text and any(map(str.isalpha, text)):
+            kernel = landmarks.kernel(spectrum.ngrams(text))
+            # Rounding hides that the last digits of a matrix product depend on the machine.
+            values = (kernel @ coefficients).round(9)
+            names[row], scores[row] = languages[values.argmax()], values.max()
+    return names, scores.clip(0, 1)
 
 
 def _training_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
@@ -148,36 +171,35 @@ def _training_sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     return drawn.where(F.col("text").rlike(r"\p{L}"))
 
 
-def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> np.ndarray:
+def _landmarks(sample: DataFrame, per_language: int, spectrum: Spectrum) -> Landmarks:
     def packed(text: str) -> tuple:
-        return (np.packbits(spectrum.presence([text])).tobytes(),)
+        return (spectrum.ngrams(text).tobytes(),)
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     chosen = sample.withColumn("place", place).where(F.col("place") <= per_language)
-    bits = add_columns(chosen, [F.col("text")], "bits binary", lambda: row_by_row(packed))
-    distinct = sorted(set(bits.select("bits").toArrow()["bits"].to_pylist()))
-    return np.frombuffer(b"".join(distinct), np.uint8).reshape(len(distinct), -1)
-
-
-def _norms(present: np.ndarray) -> np.ndarray:
-    return np.sqrt([np.count_nonzero(row) for row in present])[:, None]
+    hashed = add_columns(chosen, [F.col("text")], "ngrams binary", lambda: row_by_row(packed))
+    distinct = sorted(set(hashed.select("ngrams").toArrow()["ngrams"].to_pylist()))
+    return Landmarks.of([np.frombuffer(ngrams, np.uint64) for ngrams in distinct])
 
 
-def _landmark_columns(landmarks: np.ndarray) -> np.ndarray:
-    present = np.unpackbits(landmarks, axis=1)
-    return (present / _norms(present).astype(np.float32)).T
+def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.concatenate(parts)
+    hashes.sort()
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
 def _normal_equations(
     spectrum: Spectrum,
     languages: Sequence[str],
-    landmarks: np.ndarray,
+    landmark_arrays: Sequence[np.ndarray],
     batches: Iterator[pa.RecordBatch],
 ) -> dict[str, np.ndarray]:
-    columns, size = _landmark_columns(landmarks), len(landmarks)
+    landmarks = Landmarks(*landmark_arrays)
+    size = len(landmarks.sizes)
     gram, targets = np.zeros((size, size)), np.zeros((size, len(languages)))
     for part in (part for batch in batches for part in slices(batch)):
-        kernel = spectrum.project(part["text"].to_pylist(), columns)
+        spectra = map(spectrum.ngrams, part["text"].to_pylist())
+        kernel = np.array([landmarks.kernel(own) for own in spectra])
         gram += kernel.T @ kernel
         targets += kernel.T @ np.equal.outer(part["lang"].to_pylist(), languages)
     return {"gram": gram, "targets": targets}
