@@ -2,7 +2,7 @@
 
 The pages of a host are merged into one tree, with a node for each place in their layout. What a
 template fills is alike from page to page, and what an author writes differs, so entropy tells them
-apart. For a node that has text on ``m`` pages:
+apart. For a node that has text on ``m`` distinct pages:
 
 - *presentation* is the entropy, to the base ``m + 1``, of the layouts that its children have there;
 - *content* is ``exp(-H)``, where ``H`` is the entropy with which a text is spread over those pages,
@@ -56,8 +56,8 @@ def extract_main_text(
     is shuffled; more are joined to their pages.
 
     Null, empty and textless pages give an empty text. Pages whose ``url`` is null or names no host
-    form one site. Repeated rows get equal results, and a host that has only copies of one page
-    keeps its article.
+    form one site. Repeated rows get equal results. Pages of a host with the same ``html`` count as
+    one, so storing a page again changes no text.
     """
     with intermediate_tables(pages) as store:
         nodes = store(page_nodes(pages))
@@ -79,8 +79,9 @@ def page_nodes(pages: DataFrame) -> DataFrame:
     inputs = [_host(), valid_text("html")]
     parsed = add_columns(pages, inputs, PAGE_NODES, lambda: row_by_row(_describe_nodes))
     site = F.xxhash64(_host()).alias("site")
-    return parsed.select(_page_key().alias("page"), site, "nodes").select(
-        "page", "site", F.inline("nodes")
+    markup = F.xxhash64("html").alias("markup")
+    return parsed.select(_page_key().alias("page"), site, markup, "nodes").select(
+        "page", "site", "markup", F.inline("nodes")
     )
 
 
@@ -88,27 +89,31 @@ def style_tree(nodes: DataFrame, store: Store) -> DataFrame:
     """Per node: its pages ``n_rows``, both entropies, its ``importance`` and ``main_importance``.
 
     The latter is that of the site's main node: the highest by importance times amount of text.
+    Only ``n_rows`` counts the copies of a page; all else takes each distinct page once.
     """
+    alike = ["site", "markup", "node", "layout", "texts", "length", "prose"]
+    distinct = store(nodes.groupBy(alike).agg(F.count("*").alias("n_rows")).drop("markup"))
     count, sums = F.col("count"), (F.sum(name).alias(name) for name in ("prose", "length"))
     layouts = (
-        nodes.groupBy("site", "node", "layout")
-        .agg(F.count("*").alias("count"), *sums)
+        distinct.groupBy("site", "node", "layout")
+        .agg(F.count("*").alias("count"), F.sum("n_rows").alias("n_rows"), *sums)
         .groupBy("site", "node")
         .agg(
-            F.sum(count).alias("n_rows"),
+            F.sum(count).alias("n_distinct"),
+            F.sum("n_rows").alias("n_rows"),
             F.sum("length").alias("length"),
             (F.sum("prose") / F.sum(count)).alias("prose"),
             (F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)).alias("of_layouts"),
         )
     )
     texts = (
-        nodes.select("node", F.explode("texts").alias("text"))
+        distinct.select("node", F.explode("texts").alias("text"))
         .groupBy("node", "text")
         .count()
         .groupBy("node")
         .agg(F.avg(F.log(count)).alias("of_texts"))
     )
-    presentation = F.col("of_layouts") / F.log1p("n_rows")
+    presentation = F.col("of_layouts") / F.log1p("n_distinct")
     content = F.exp(-F.col("of_texts"))
     variety = content + (1 - content) * PRESENTATION_WEIGHT * presentation
     scored = store(

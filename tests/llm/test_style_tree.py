@@ -74,6 +74,20 @@ def test_adverts_that_rotate_are_found_by_their_entropy_alone(spark):
         assert row["text"] == prose(row["page_id"], 12)
 
 
+@pytest.mark.parametrize("max_broadcast_nodes", [1000, 0])
+def test_a_page_stored_twice_keeps_its_own_list(spark, max_broadcast_nodes):
+    def page(n, more=""):
+        return f"<div>Welcome to our site</div><article><p>{prose(n, 12)}</p>{more}</article>"
+
+    cases = [(page(n), prose(n, 12)) for n in range(6)]
+    cases += [(page(6, "<ul><li>Flour<li>Salt</ul>"), prose(6, 12) + "\nFlour\nSalt")] * 2
+    rows = [(n, f"http://a.test/{n}", html) for n, (html, _) in enumerate(cases)]
+    pages = small_table(spark, rows, PAGES)
+    found = rows_of(extract_main_text(pages, max_broadcast_nodes=max_broadcast_nodes))
+    expected = {n: text for n, (_, text) in enumerate(cases)}
+    assert {row["page_id"]: row["text"] for row in found} == expected
+
+
 def test_entropies_by_hand(spark):
     bodies = ["<p>same<p>one", "<p>same<p>two", "<p>same"]
     pages = small_table(spark, [(n, "http://a.test", body) for n, body in enumerate(bodies)], PAGES)
