@@ -57,6 +57,15 @@ def test_each_epoch_deals_every_row_once_into_new_batches(examples, rows, tmp_pa
     assert not any(sorted(batch) in map(sorted, first) for batch in second)
 
 
+@pytest.mark.parametrize("probe_rows", [5, N_ROWS])
+def test_the_schedule_sets_the_size_of_the_probe(examples, tmp_path, probe_rows):
+    sections = Sections(examples, tmp_path, replace(SCHEDULE, probe_rows=probe_rows))
+    for section in sections.deal(1):
+        assert section.probe.count() == min(probe_rows, section.n_rows)
+    with pytest.raises(ValueError, match="probe_rows"):
+        Schedule(probe_rows=0)
+
+
 @pytest.mark.parametrize("shards", [1, 3])
 @pytest.mark.parametrize("kind", ["cnn", "lstm"])
 def test_training_equals_a_plain_loop_over_its_batches(examples, rows, tmp_path, kind, shards):
