@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from unittest.mock import patch
 
 
 def run_each(action: Callable, jobs: Iterable[Callable]) -> dict[Callable, Future]:
@@ -25,3 +26,17 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def collected_bytes(spark):
+    """The sizes of the Arrow tables that are collected during a block."""
+    frame, sizes = type(spark.range(0)), []
+
+    def collect_and_weigh(rows, collect=frame.toArrow):
+        table = collect(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    with patch.object(frame, "toArrow", collect_and_weigh):
+        yield sizes

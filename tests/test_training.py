@@ -1,22 +1,26 @@
 """The training operators, on tiny networks."""
 
+import time
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import SparkContext, TaskContext
 
+from newsdesk import files
 from newsdesk.cluster import small_table
 from newsdesk.kernels import adam
 from newsdesk.kernels.combining import combine
 from newsdesk.kernels.network import Network
 from newsdesk.operators import summation, training
+from newsdesk.operators.iteration import latest_table, loop_session
 from newsdesk.operators.sections import Sections
 from newsdesk.operators.training import train_network
 from newsdesk.operators.training_run import Schedule
 from tests import brute_force
-from tests.running import session_settings
+from tests.running import collected_bytes, session_settings
 
 NETWORK = Network("cnn", n_tokens=12, embed_dim=4, hidden=6, n_classes=3, max_length=9)
 SCHEDULE = Schedule(epochs=2, batch_size=8, sync_steps=3, learning_rate=0.01, shards=2)
@@ -178,3 +182,33 @@ def test_sums_are_the_same_wherever_they_are_added_up(spark, monkeypatch, inbox_
     assert sums["scaled"].tolist() == (shared * 4950).tolist()
     assert sums["scaled"].dtype == np.float32
     assert sums["tasks"].tolist() == [5]
+
+
+@pytest.mark.parametrize("inbox_bytes", [2**27, 2_000])
+def test_the_state_is_collected_once_per_epoch(examples, monkeypatch, inbox_bytes):
+    monkeypatch.setattr(summation, "MAX_INBOX_BYTES", inbox_bytes)
+    with collected_bytes(examples.sparkSession) as sizes:
+        run = train_network(NETWORK, examples, None, replace(SCHEDULE, epochs=1))
+    assert (run.history[0].n_rows, run.steps) == (N_ROWS, 8)
+    assert run.optimizer.nbytes < sum(sizes) < 2 * run.optimizer.nbytes
+
+
+def test_a_loop_keeps_only_its_latest_table_and_no_shuffle_files(spark):
+    def shuffle_files():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = (Path(folder.getPath()) for folder in manager.localDirs())
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    settings, earlier, session = spark.conf.getAll, shuffle_files(), loop_session(spark)
+    with latest_table() as store:
+        first = store(session.range(10).repartition(2))
+        paths = first.inputFiles()
+        second = store(first.repartition(3))
+        assert len(second.collect()) == 10
+        assert not any(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in second.inputFiles())
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert spark.conf.getAll == settings
