@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.cluster import materialize
 from newsdesk.defaults import SEED
-from newsdesk.operators.convergence import MAX_ITERATIONS, report_if_cut
+from newsdesk.operators.convergence import MAX_ITERATIONS
+from newsdesk.operators.k_means import assign_clusters, fit_centers
 from newsdesk.operators.tfidf import TfIdf
 from newsdesk.operators.vocabulary import MAX_BROADCAST_TOKENS
 
@@ -37,11 +37,9 @@ def find_themes(
     wordy = vectors.where(has_words)
     clustered, words = vectors.where(~has_words).withColumn("cluster", F.lit(NO_THEME)), []
     if not wordy.isEmpty():
-        k_means = KMeans(k=n_themes, seed=seed, predictionCol="cluster", distanceMeasure="cosine")
-        model = k_means.setMaxIter(max_iterations).fit(wordy)
-        report_if_cut("K-means", model.summary.numIter, max_iterations)
-        clustered = clustered.unionByName(model.transform(wordy))
-        words = _telling_words(np.array(model.clusterCenters()), tfidf.tokens, n_words)
+        centers = fit_centers(wordy, n_themes, seed, max_iterations)
+        clustered = clustered.unionByName(assign_clusters(wordy, centers))
+        words = _telling_words(centers, tfidf.tokens, n_words)
 
     clustered = materialize(clustered.drop("features"))
     has_theme = F.col("cluster") != NO_THEME

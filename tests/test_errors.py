@@ -1,20 +1,25 @@
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from newsdesk.cluster import small_table
+from newsdesk.cluster import materialize, small_table
 from newsdesk.operators import errors, ranking
 from newsdesk.operators.convergence import ConvergenceWarning
 from newsdesk.operators.corpus import with_tokens
+from newsdesk.operators.k_means import assign_clusters, fit_centers
 from newsdesk.operators.themes import NO_THEME, find_themes
+from newsdesk.operators.tfidf import TfIdf
 from newsdesk.plans import errors as jobs
 from newsdesk.plans import scoring
 from newsdesk.plans.errors_sql import ALL_ERRORS, TEST_ERRORS
 from newsdesk.sources.versions import current_folder
 from tests.comparing import per_model, read_csv, read_json_lines, rows_of, run_sql
-from tests.running import session_settings
+from tests.running import collected_bytes, session_settings
 from tests.sample_data import read_rows, write_tables
 
 
@@ -202,6 +207,25 @@ def test_themes_recover_planted_topics(spark):
     assert words == {0: ["goal", "match"], 1: ["bank", "rate"], NO_THEME: []}
 
 
+def test_themes_equal_mllibs_without_collecting_whole_centers(spark):
+    chance = random.Random(0)
+    texts = [
+        " ".join([*(f"w{chance.randrange(30)}" for _ in range(12)), *(f"r{n}x{m}" for m in "abcd")])
+        for n in range(400)
+    ]
+    corpus = small_table(spark, enumerate(texts), "row_id long, description string")
+    documents = with_tokens(corpus.coalesce(1))
+    vectors = materialize(documents.select(TfIdf.fit(documents).vectors().alias("features")))
+    model = KMeans(k=8, seed=1, maxIter=100, distanceMeasure="cosine").fit(vectors)
+    with collected_bytes(spark) as sizes:
+        centers = fit_centers(vectors, 8, 1, 100)
+    np.testing.assert_allclose(centers, model.clusterCenters(), atol=1e-12)
+    assert len(sizes) == model.summary.numIter > 3
+    assert sum(sizes) < 2 * centers.nbytes
+    both = assign_clusters(model.transform(vectors), centers)
+    assert both.where("cluster = prediction").count() == len(texts)
+
+
 @pytest.mark.parametrize("job", [jobs.sample_errors, jobs.discover_error_categories])
 def test_no_scores_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
