@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk import files
 from newsdesk.cluster import small_table
 from newsdesk.llm import passages, shuffles
 from newsdesk.llm.columns import arrow_schema
@@ -179,3 +180,27 @@ def test_later_occurrences_are_cut_and_odd_rows_stay(spark):
 
 def test_no_documents(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
+
+
+def test_the_bands_are_shuffled_in_turn_and_freed_before_the_last_search(spark, monkeypatch):
+    first_holders, promising, sizes, paths = passages._first_holders, passages._promising, [], []
+
+    def count_rows(rows, key, *details):
+        if key == "signature":
+            sizes.append(rows.count())
+        return first_holders(rows, key, *details)
+
+    def note_files(regions, tokens, *others, verify=passages._verify):
+        paths.extend(tokens.inputFiles())
+        return verify(regions, tokens, *others)
+
+    def require_freed(*arguments):
+        assert paths and not any(files.exists(spark, path) for path in paths)
+        return promising(*arguments)
+
+    monkeypatch.setattr(passages, "_first_holders", count_rows)
+    monkeypatch.setattr(passages, "_verify", note_files)
+    monkeypatch.setattr(passages, "_promising", require_freed)
+    docs = documents(spark, [" ".join(words("twice", 2000))] * 2)
+    assert repeated_words(find_repeated_passages(docs)) == {1: set(range(2000))}
+    assert max(sizes) < 0.4 * sum(sizes)
