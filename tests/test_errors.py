@@ -209,9 +209,9 @@ def test_themes_recover_planted_topics(spark):
 
 def test_themes_equal_mllibs_without_collecting_whole_centers(spark):
     chance = random.Random(0)
+    common = [f"w{n}" for n in range(30)]
     texts = [
-        " ".join([*(f"w{chance.randrange(30)}" for _ in range(12)), *(f"r{n}x{m}" for m in "abcd")])
-        for n in range(400)
+        " ".join(chance.sample(common, 6) * 10 + [f"r{n}x{m}" for m in "abcd"]) for n in range(400)
     ]
     corpus = small_table(spark, enumerate(texts), "row_id long, description string")
     documents = with_tokens(corpus.coalesce(1))
