@@ -179,3 +179,18 @@ def test_a_window_far_into_a_long_row_takes_its_gradient():
     gradient = np.zeros_like(weights)
     network.backpropagate(weights, np.array([[1] * 300 + [2] + [0] * 4]), np.array([0]), gradient)
     assert np.flatnonzero(gradient[:3]).tolist() == [2]
+
+
+def test_the_recurrent_product_already_holds_the_input_of_the_padding(monkeypatch):
+    network, products, matmul = NETWORKS["lstm"], [], np.matmul
+    weights, full = examples(network)[0], [0] * network.max_length
+    ids = np.array([full, [network.pad_id] * len(full)])
+
+    def multiply_and_note(first, second, out):
+        products.append(matmul(first, second, out=out).copy())
+        return out
+
+    monkeypatch.setattr(np, "matmul", multiply_and_note)
+    np.testing.assert_allclose(network.logits(weights, ids), slow_logits(network, weights, ids))
+    assert len(products) == 4 * network.max_length
+    assert products[0].any(axis=1).tolist() == [False, True]
