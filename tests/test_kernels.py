@@ -194,3 +194,23 @@ def test_the_recurrent_product_already_holds_the_input_of_the_padding(monkeypatc
     np.testing.assert_allclose(network.logits(weights, ids), slow_logits(network, weights, ids))
     assert len(products) == 4 * network.max_length
     assert products[0].any(axis=1).tolist() == [False, True]
+
+
+@pytest.mark.parametrize("masked", [False, True])
+def test_the_recurrent_gradient_is_scaled_once_per_change_of_its_unit(monkeypatch, masked):
+    network, shapes, multiply = replace(NETWORKS["lstm"], masked=masked), [], np.multiply
+    weights, ids, labels = examples(network)
+    # With fewer than 16 rows, no array of a step has the shape of the recurrent weights.
+    ids, labels = ids[:15], labels[:15]
+    grouped, stepwise = np.zeros_like(weights), np.zeros_like(weights)
+
+    def note_and_multiply(first, second, out):
+        shapes.append(out.shape)
+        return multiply(first, second, out=out)
+
+    monkeypatch.setattr(np, "multiply", note_and_multiply)
+    network.backpropagate(weights, ids, labels, grouped)
+    assert shapes.count(network.shapes["weight_hh"]) == 2
+    monkeypatch.setattr(lstm, "STEPS_PER_RESCALING", 1)
+    network.backpropagate(weights, ids, labels, stepwise)
+    np.testing.assert_allclose(grouped, stepwise, rtol=1e-12)
