@@ -214,3 +214,59 @@ def test_the_recurrent_gradient_is_scaled_once_per_change_of_its_unit(monkeypatc
     monkeypatch.setattr(lstm, "STEPS_PER_RESCALING", 1)
     network.backpropagate(weights, ids, labels, stepwise)
     np.testing.assert_allclose(grouped, stepwise, rtol=1e-12)
+
+
+def long_padding(dtype, forget_bias=0):
+    """An LSTM of 128 steps, and rows of which all but two are mostly padding."""
+    network, chance = Network("lstm", n_tokens=9, embed_dim=3, hidden=16), np.random.default_rng(8)
+    lengths = np.array([128, 120, *chance.integers(21, size=38)])
+    ids = chance.integers(1, 9, (len(lengths), 128))
+    # The last token occurs only in short rows, so that all of its gradient crosses the padding.
+    ids[:2] = np.minimum(ids[:2], 7)
+    ids[np.arange(128) >= lengths[:, None]] = network.pad_id
+    weights = network.initial_weights(0).astype(dtype)
+    as_tensors(weights, network.shapes)["bias_ih"][16:32] += forget_bias
+    return network, weights, ids, chance.integers(network.n_classes, size=len(ids))
+
+
+def count_product_rows(monkeypatch):
+    """A list that gets the number of rows of each product with a state or with its slope."""
+    counts, matmul = [], np.matmul
+
+    def note_and_multiply(first, second, out):
+        counts.append(len(first) if first.strides[0] >= first.strides[1] else len(second))
+        return matmul(first, second, out=out)
+
+    monkeypatch.setattr(np, "matmul", note_and_multiply)
+    return counts
+
+
+@pytest.mark.parametrize(("dtype", "share"), [(np.float32, 0.5), (np.float64, 0.9)])
+def test_rows_whose_states_have_met_share_their_steps_and_lose_nothing(monkeypatch, dtype, share):
+    network, weights, ids, labels = long_padding(dtype)
+    exact, rounding = weights.astype(float), 100 * np.finfo(dtype).eps
+    alone, together = np.zeros_like(exact), np.zeros_like(weights)
+    for row in range(len(ids)):
+        network.backpropagate(exact, ids[[row]], labels[[row]], alone)
+
+    counts = count_product_rows(monkeypatch)
+    network.backpropagate(weights, ids, labels, together)
+    assert sum(counts) < share * 6 * ids.size
+    found, wanted = (as_tensors(gradient, network.shapes) for gradient in (together, alone))
+    assert 0 < np.abs(wanted["embedding"][8]).max() < 1e-14
+    faded = found["embedding"][8], wanted["embedding"][8]
+    for one, other in [*zip(found.values(), wanted.values()), faded]:
+        np.testing.assert_allclose(one, other, rtol=0, atol=rounding * np.abs(other).max())
+
+    counts.clear()
+    logits = network.logits(weights, ids)
+    assert sum(counts) < share * 4 * ids.size
+    np.testing.assert_allclose(logits, slow_logits(network, exact, ids), rtol=0, atol=rounding)
+
+
+def test_rows_that_the_network_remembers_take_all_their_own_steps(monkeypatch):
+    network, weights, ids, _ = long_padding(np.float32, forget_bias=6)
+    counts = count_product_rows(monkeypatch)
+    logits = network.logits(weights, ids)
+    assert sum(counts) == 4 * ids.size
+    np.testing.assert_allclose(logits, slow_logits(network, weights.astype(float), ids), atol=1e-5)
