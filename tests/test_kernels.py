@@ -1,4 +1,5 @@
 import sys
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from newsdesk.kernels import adam, cnn, lstm
 from newsdesk.kernels.layers import as_tensors, distinct_tokens
 from newsdesk.kernels.network import KERNELS, Network
+from newsdesk.kernels.workspace import Workspace
 from tests import brute_force
 
 CNN = Network("cnn", n_tokens=7, embed_dim=3, hidden=4, n_classes=3, max_length=12, pad_id=2)
@@ -294,3 +296,45 @@ def test_more_rows_in_a_batch_take_no_more_lines_of_python():
     (few, once), (many, often) = map(lines_and_gradient, (1, 9))
     assert 0 < few == many
     np.testing.assert_allclose(often, 9 * once, atol=1e-12)
+
+
+def test_a_second_batch_records_its_steps_in_the_memory_of_the_first():
+    network, weights, ids, labels = long_padding(np.float32, forget_bias=6)
+    workspace, peaks = Workspace(), []
+    for _ in range(2):
+        tracemalloc.start()
+        try:
+            network.backpropagate(weights, ids, labels, np.zeros_like(weights), workspace)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[0] > 7 * network.hidden * ids.size * weights.itemsize > 3 * peaks[1]
+
+
+@pytest.mark.parametrize("masked", [False, True])
+def test_what_earlier_batches_left_in_a_workspace_changes_no_bit(masked):
+    network, workspace = replace(NETWORKS["lstm"], masked=masked), Workspace()
+    weights, ids, labels = examples(network)
+    for n, dtype in [(3, np.float32), (26, np.float32), (9, np.float32), (9, np.float64)]:
+        fresh, reused = np.zeros((2, len(weights)), dtype)
+        loss = network.backpropagate(weights, ids[:n], labels[:n], fresh)
+        assert network.backpropagate(weights, ids[:n], labels[:n], reused, workspace) == loss
+        assert np.array_equal(fresh, reused)
+
+
+def test_the_product_for_the_recurrent_gradient_also_sums_that_of_the_padding(monkeypatch):
+    # So few steps that all of their slopes have the same unit.
+    network = replace(NETWORKS["lstm"], max_length=lstm.STEPS_PER_RESCALING)
+    columns, matmul = [], np.matmul
+    weights, ids = examples(network)[0], np.full((2, network.max_length), network.pad_id)
+
+    def multiply_and_note(first, second, out):
+        if matmul(first, second, out=out).shape == (4 * network.hidden, network.hidden + 1):
+            columns.append(out[:, -1].copy())
+        return out
+
+    monkeypatch.setattr(np, "matmul", multiply_and_note)
+    gradient = np.zeros_like(weights)
+    network.backpropagate(weights, ids, np.array([0, 1]), gradient)
+    assert len(columns) == network.max_length
+    np.testing.assert_allclose(sum(columns), as_tensors(gradient, network.shapes)["bias_ih"])

@@ -11,7 +11,7 @@ from pyspark import SparkContext, TaskContext
 
 from newsdesk import files
 from newsdesk.cluster import small_table
-from newsdesk.kernels import adam
+from newsdesk.kernels import adam, lstm
 from newsdesk.kernels.combining import combine
 from newsdesk.kernels.network import Network
 from newsdesk.operators import summation, training
@@ -123,6 +123,20 @@ def test_a_retried_task_changes_no_weight(examples, monkeypatch):
     assert np.array_equal(retried.optimizer, undisturbed.optimizer)
 
 
+def test_the_batches_of_a_shard_record_their_steps_in_the_same_memory(examples, monkeypatch):
+    gate_slopes, owners = lstm._gate_slopes, []
+
+    def require_one_owner(step, *rest):
+        owners.append(step.gates.base)
+        if owners[-1] is not owners[0]:
+            raise MemoryError("A later batch took new memory.")
+        return gate_slopes(step, *rest)
+
+    monkeypatch.setattr(lstm, "_gate_slopes", require_one_owner)
+    run = train_network(replace(NETWORK, kind="lstm"), examples, None, replace(SCHEDULE, epochs=1))
+    assert (run.history[0].n_rows, run.steps) == (N_ROWS, 8)
+
+
 def test_the_best_epochs_weights_are_kept(examples):
     misleading = examples.withColumn("label", (examples.label + 1) % 3)
     schedule = replace(SCHEDULE, epochs=30, patience=2, sync_steps=64)
